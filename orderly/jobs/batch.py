@@ -25,29 +25,9 @@ from orderly.functions.quality import row_filter as row_filter_step
 from orderly.jobs.model import SalesModel
 from orderly.plans import analytics, audits, gold, silver
 from orderly.sources.bronze import NATURAL_KEYS
+from orderly.sources.metrics import record_metrics
 from orderly.sources.storage import TableStore
 
-METRICS_TABLE = "expectation_metrics"
-
-
-def _store(spark: SparkSession) -> TableStore:
-    return TableStore.in_session(spark)
-
-
-def record_metrics(
-    store: TableStore, table: str, batch: str, rules: list[Rule], counts: dict[str, int]
-) -> DataFrame:
-    """Store violation counts of one (table, batch), replacing earlier
-    counts of the same batch."""
-    rows = [(table, batch, r.name, r.action, int(counts[r.name])) for r in rules]
-    df = store.spark.createDataFrame(
-        rows, "table_name string, batch string, rule string, action string, violations long"
-    )
-    return store.write(
-        df, METRICS_TABLE, mode="overwrite", partition_by=["table_name", "batch"], dynamic=True
-    )
-
-
 def write_with_expectations(
     store: TableStore, table: str, plan_with_observation, rules: list[Rule], batch: str = "full"
 ) -> DataFrame:

@@ -1,0 +1,117 @@
+"""Merging micro-batches into stored tables without a MERGE statement.
+
+Stored tables are Parquet partitioned by ``bucket = pmod(xxhash64(keys),
+n)``. Each batch touches only the buckets of its keys: the stored rows of
+those buckets are read, combined with the batch, reduced, checkpointed to
+the shared folder (cutting the lineage to the files about to be replaced)
+and written back with dynamic partition overwrite. All reductions here are
+idempotent (greatest version wins; one history row per (key, sequence)),
+so replaying a batch changes nothing. Limits: one writer per table, and a
+batch touching most keys rewrites most buckets.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderly.functions.cleaning import AUDIT_COLUMN
+from orderly.functions.quality import Rule
+from orderly.operators.dedupe import latest_by_key
+from orderly.operators.history import IS_CURRENT, VALID_FROM, VALID_TO, scd2_history
+from orderly.plans.silver import CUSTOMER_RULES, CUSTOMER_TIE_COLUMNS, customer_refined
+from orderly.session import shared_dir
+from orderly.sources.metrics import record_metrics
+from orderly.sources.storage import TableStore
+
+BUCKET = "bucket"
+DEFAULT_BUCKETS = 64
+
+
+def with_bucket(df: DataFrame, keys: Sequence[str], n_buckets: int) -> DataFrame:
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int"))
+
+
+def merge_buckets(
+    store: TableStore,
+    table: str,
+    batch_rows: DataFrame,
+    keys: Sequence[str],
+    merge: Callable[[DataFrame], DataFrame],
+    n_buckets: int = DEFAULT_BUCKETS,
+    prepare: Callable[[DataFrame], DataFrame] = lambda df: df,
+) -> None:
+    """Merge ``batch_rows`` into ``table``: ``prepare`` brings stored and
+    batch rows to one shape, and ``merge`` reduces their union (without the
+    bucket column) to the new contents of the touched buckets."""
+    rows = with_bucket(batch_rows, keys, n_buckets)
+    touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]  # at most n_buckets ints
+    if not touched:
+        return
+    combined = prepare(rows.drop(BUCKET))
+    if store.exists(table):
+        stored = store.read(table).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+        combined = prepare(stored).unionByName(combined)
+    shared_dir(store.spark)
+    merged = with_bucket(merge(combined), keys, n_buckets).checkpoint(eager=True)
+    store.write(merged, table, mode="overwrite", partition_by=[BUCKET], dynamic=True)
+
+
+def read_merged(store: TableStore, table: str) -> DataFrame:
+    return store.read(table).drop(BUCKET)
+
+
+# -- customers ---------------------------------------------------------------------
+
+HISTORY_KEYS = ("customerid",)
+HISTORY_TIES = (*CUSTOMER_TIE_COLUMNS, "customer_sk")
+
+
+def history_payload(df: DataFrame) -> DataFrame:
+    return df.drop(VALID_FROM, VALID_TO, IS_CURRENT, AUDIT_COLUMN)
+
+
+def merge_customer_history(combined: DataFrame) -> DataFrame:
+    return scd2_history(combined, HISTORY_KEYS, "modifieddate", HISTORY_TIES)
+
+
+def merge_customer_current(combined: DataFrame) -> DataFrame:
+    return latest_by_key(combined, HISTORY_KEYS, ["modifieddate", *CUSTOMER_TIE_COLUMNS])
+
+
+def customer_upsert_handler(
+    store: TableStore, table: str, merge: Callable[[DataFrame], DataFrame], n_buckets: int = DEFAULT_BUCKETS
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function merging cleaned customer batches."""
+    sequence_rule = Rule("modifieddate_not_null", "modifieddate IS NOT NULL")
+    rules = [*CUSTOMER_RULES, sequence_rule]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        counts = batch.agg(
+            F.count(F.lit(1)).alias("input_rows"),
+            *[F.count_if(r.fails()).alias(r.name) for r in rules],
+        ).first().asDict()
+        refined = customer_refined(batch).where(F.col("modifieddate").isNotNull())
+        merge_buckets(store, table, refined, HISTORY_KEYS, merge, n_buckets, prepare=history_payload)
+        record_metrics(store, table, str(batch_id), rules, counts)
+        batch.unpersist()
+
+    return handle
+
+
+# -- order headers ---------------------------------------------------------------------
+
+def merge_latest_headers(combined: DataFrame) -> DataFrame:
+    return latest_by_key(
+        combined, ["salesorderid"], ["revisionnumber", "modifieddate", "rowguid"], exclude_from_ties=[AUDIT_COLUMN]
+    )
+
+
+def header_upsert_handler(store: TableStore, table: str, n_buckets: int = DEFAULT_BUCKETS):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        merge_buckets(store, table, batch, ["salesorderid"], merge_latest_headers, n_buckets)
+
+    return handle
