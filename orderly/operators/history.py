@@ -8,7 +8,7 @@ sequence value resolve to the greatest struct of the tie columns (NULL
 lowest), so the result depends neither on arrival order nor on batch
 boundaries, and recomputing from (old history + new rows) equals
 recomputing from all rows -- which is what the incremental maintenance in
-``orderly.streaming.history`` relies on.
+``orderly.streaming.upserts`` relies on.
 
 The "next value within a key" step is skew-safe: rows are ordered within
 (key, time bucket) groups, and only the small per-bucket summary is ordered
@@ -57,7 +57,9 @@ def next_in_key(
     local = with_bucket.withColumn(local_next, F.lead(sequence).over(within))
 
     # One row per (key, bucket): bounded by the time span, not the data size.
-    buckets = with_bucket.groupBy(*keys, bucket).agg(F.min(sequence).alias(first))
+    # Derived from the windowed rows, which are already partitioned by
+    # (key, bucket), so the input is scanned and shuffled only once.
+    buckets = local.groupBy(*keys, bucket).agg(F.min(sequence).alias(first))
     across = Window.partitionBy(*keys).orderBy(bucket)
     buckets = buckets.withColumn(following, F.lead(first).over(across)).drop(first)
 
