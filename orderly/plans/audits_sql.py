@@ -112,3 +112,57 @@ def _duplicate_profile(table: str, keys: list[str]) -> str:
 
 
 ENTITY_DUPLICATE_PROFILE_SQL = "\nUNION ALL\n".join(_duplicate_profile(t, k) for t, k in _KEYS.items())
+
+# Columns of the bronze tables, as (name, is_text), in source order.
+BRONZE_COLUMNS = {
+    "bronze_productcategory": [
+        ("ProductCategoryID", False), ("ParentProductCategoryID", False), ("Name", True),
+        ("rowguid", True), ("ModifiedDate", False)],
+    "bronze_product": [
+        ("ProductID", False), ("Name", True), ("ProductNumber", True), ("Color", True),
+        ("StandardCost", False), ("ListPrice", False), ("Size", True), ("Weight", False),
+        ("ProductCategoryID", False), ("SellStartDate", False), ("SellEndDate", False),
+        ("rowguid", True), ("ModifiedDate", False)],
+    "bronze_customer": [
+        ("CustomerID", False), ("Title", True), ("FirstName", True), ("MiddleName", True),
+        ("LastName", True), ("CompanyName", True), ("EmailAddress", True), ("Phone", True),
+        ("rowguid", True), ("ModifiedDate", False)],
+    "bronze_address": [
+        ("AddressID", False), ("AddressLine1", True), ("AddressLine2", True), ("City", True),
+        ("StateProvince", True), ("CountryRegion", True), ("PostalCode", True), ("rowguid", True),
+        ("ModifiedDate", False)],
+    "bronze_customeraddress": [
+        ("CustomerID", False), ("AddressID", False), ("AddressType", True), ("rowguid", True),
+        ("ModifiedDate", False)],
+    "bronze_orderheader": [
+        ("SalesOrderID", False), ("RevisionNumber", False), ("OrderDate", False), ("DueDate", False),
+        ("ShipDate", True), ("Status", False), ("OnlineOrderFlag", False), ("SalesOrderNumber", True),
+        ("PurchaseOrderNumber", True), ("AccountNumber", True), ("CustomerID", False),
+        ("ShipToAddressID", False), ("BillToAddressID", False), ("ShipMethod", True),
+        ("SubTotal", False), ("TaxAmt", False), ("Freight", False), ("TotalDue", False),
+        ("Comment", True), ("rowguid", True), ("ModifiedDate", False)],
+    "bronze_orderdetail": [
+        ("SalesOrderID", False), ("SalesOrderDetailID", False), ("OrderQty", False),
+        ("ProductID", False), ("UnitPrice", False), ("UnitPriceDiscount", False),
+        ("LineTotal", False), ("rowguid", True), ("ModifiedDate", False)],
+}
+
+
+def _column_profile(table: str, column: str, is_text: bool) -> str:
+    if is_text:
+        text = (
+            f"count(*) FILTER (WHERE \"{column}\" = '') AS empty_count, "
+            f"count(*) FILTER (WHERE \"{column}\" <> '' AND trim(\"{column}\", ' ') = '') AS blank_count, "
+            f"count(*) FILTER (WHERE starts_with(\"{column}\", ' ') OR ends_with(\"{column}\", ' ')) AS padded_count"
+        )
+    else:
+        text = "CAST(NULL AS BIGINT) AS empty_count, CAST(NULL AS BIGINT) AS blank_count, CAST(NULL AS BIGINT) AS padded_count"
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS total_rows, "
+        f"count(*) FILTER (WHERE \"{column}\" IS NULL) AS null_count, {text} FROM {table}"
+    )
+
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    _column_profile(t, c, text) for t, cols in BRONZE_COLUMNS.items() for c, text in cols
+)
