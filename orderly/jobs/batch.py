@@ -198,6 +198,9 @@ def customer_sales_profile_latest(spark, source_dir):
 
 def revenue_reconciliation(spark, source_dir):
     m = SalesModel(spark, source_dir)
+    # Every gold table is built from the same fact and dimensions; store
+    # them once instead of recomputing them under each total.
+    m.materialize(_store(spark), "order_product_fact", "customer_refined", "customer_address", "product_dim")
     return gold.revenue_reconciliation(
         m.order_product_fact, m.daily_sales, m.sales_by_product, m.sales_by_category,
         m.revenue_by_region, m.customer_sales_profile,

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from orderly.plans import analytics, gold, silver
 from orderly.sources.bronze import ENTITIES, BronzeSource
+from orderly.sources.storage import TableStore
 
 
 class SalesModel:
@@ -24,6 +25,14 @@ class SalesModel:
         self.processed_at = processed_at
         self._clean: dict[str, DataFrame] = {}
 
+    def materialize(self, store: TableStore, *names: str) -> None:
+        """Write the named tables once and let every later plan of this
+        model read the stored copy: shared inputs are computed once and
+        lineage stays short. Call before touching dependent tables."""
+        for name in names:
+            plan = getattr(self, name)
+            self.__dict__[name] = store.write(plan, f"_model_{name}")
+
     def bronze(self, entity: str) -> DataFrame:
         return self.source.table(entity)
 
