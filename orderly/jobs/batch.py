@@ -406,3 +406,22 @@ def order_fact_quality_report(spark, source_dir):
 
 def bronze_high_water_marks(spark, source_dir):
     return audits.high_water_marks(SalesModel(spark, source_dir).bronze_tables())
+
+
+# -- revision-free and point-in-time views ----------------------------------------------
+
+def daily_sales_latest(spark, source_dir):
+    return analytics.daily_sales_latest(SalesModel(spark, source_dir).order_product_fact_latest)
+
+
+def product_price_as_of_order(spark, source_dir):
+    m = SalesModel(spark, source_dir)
+    return analytics.product_price_as_of_order(
+        m.order_product_fact_latest, silver.product_price_history(m.clean("product"))
+    )
+
+
+def category_revenue_latest(spark, source_dir):
+    m = SalesModel(spark, source_dir)
+    categories = analytics.current_product_categories(m.clean("product"), m.clean("productcategory"))
+    return analytics.category_revenue_latest(m.order_product_fact_latest, categories)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderly.functions.dates import months_between_dates, utc_date, utc_instant, utc_month
 from orderly.operators.components import bipartite_components
+from orderly.operators.dedupe import latest_by_key
 from orderly.operators.hierarchy import walk_to_root
 from orderly.operators.history import as_of_join, versions_as_of
 from orderly.operators.ranking import ntile_scores
@@ -249,3 +250,61 @@ def approx_order_value_percentiles(latest_headers: DataFrame, accuracy: int = 10
 def approx_product_heavy_hitters(clean_detail: DataFrame) -> DataFrame:
     """Products with at least 1% of order lines, from a one-pass sketch."""
     return heavy_hitters(clean_detail, "productid", support=0.01, error=0.005, name="approx_lines")
+
+
+# -- revision-free and point-in-time views -----------------------------------------------
+
+def daily_sales_latest(fact_latest: DataFrame) -> DataFrame:
+    """Daily KPIs per UTC day from the revision-free fact, so revenue adds
+    up to what the latest order revisions say."""
+    return fact_latest.groupBy(utc_date(F.col("orderdate")).alias("order_day")).agg(
+        revenue().alias("daily_revenue"),
+        F.sum("orderqty").cast("bigint").alias("total_quantity_sold"),
+        orders().alias("total_orders"),
+    )
+
+
+def product_price_as_of_order(fact_latest: DataFrame, price_history: DataFrame) -> DataFrame:
+    """Each revision-free order line with the list price valid when the
+    order was placed, and how far the charged unit price is below it
+    (NULL when the order predates the product's first version)."""
+    priced = as_of_join(fact_latest, price_history, "productid", "orderdate", "productid", ["listprice"])
+    return priced.select(
+        "salesorderid", "productid", "orderdate", "unitprice", "listprice",
+        (F.col("listprice") - F.col("unitprice")).alias("price_gap"),
+    )
+
+
+def current_product_categories(clean_product: DataFrame, clean_category: DataFrame) -> DataFrame:
+    """One row per product: its current category id and that category's
+    current name (latest rows; ties as in the price history)."""
+    products = latest_by_key(
+        clean_product.where(F.col("productid").isNotNull()).select(
+            "productid", "modifieddate", "listprice", "standardcost", "name", "rowguid", "productcategoryid"
+        ),
+        ["productid"],
+        ["modifieddate", "listprice", "standardcost", "name", "rowguid"],
+    )
+    names = latest_by_key(
+        clean_category.where(F.col("productcategoryid").isNotNull()).select(
+            "productcategoryid", "modifieddate", "name", "rowguid"
+        ),
+        ["productcategoryid"],
+        ["modifieddate", "name", "rowguid"],
+    ).select(F.col("productcategoryid").alias("__c_id"), F.col("name").alias("category_name"))
+    return products.join(names, F.col("productcategoryid") == F.col("__c_id"), "left").select(
+        "productid", "productcategoryid", "category_name"
+    )
+
+
+def category_revenue_latest(fact_latest: DataFrame, categories: DataFrame) -> DataFrame:
+    """Revenue per current category: one category per product, so the
+    totals add up exactly to the revision-free fact's revenue."""
+    orders_ = per_order(fact_latest, "productid")
+    c = categories.withColumnRenamed("productid", "__p_id")
+    joined = orders_.join(c, orders_["productid"] == F.col("__p_id"), "left")
+    return joined.groupBy("productcategoryid", "category_name").agg(
+        F.sum("rev").cast(MONEY).alias("revenue"),
+        F.sum("qty").cast("bigint").alias("quantity"),
+        orders().alias("orders"),
+    )

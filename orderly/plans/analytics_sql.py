@@ -136,3 +136,41 @@ reach AS (
 comp AS (SELECT src AS customerid, min(dst) AS household_id FROM reach GROUP BY src)
 SELECT customerid, household_id, count(*) OVER (PARTITION BY household_id) AS household_size FROM comp
 """)
+
+DAILY_SALES_LATEST_SQL = _with("""
+SELECT CAST(timezone('UTC', orderdate) AS DATE) AS order_day, CAST(sum(linetotal) AS DECIMAL(28,4)) AS daily_revenue,
+       CAST(sum(orderqty) AS BIGINT) AS total_quantity_sold, count(DISTINCT salesorderid) AS total_orders
+FROM order_product_fact_latest GROUP BY 1""")
+
+PRODUCT_PRICE_AS_OF_ORDER_SQL = _with("""
+, price_history AS (
+  SELECT productid, listprice, modifieddate AS valid_from,
+         lead(modifieddate) OVER (PARTITION BY productid ORDER BY modifieddate) AS valid_to
+  FROM (
+    SELECT * EXCLUDE (rn) FROM (
+      SELECT *, row_number() OVER (PARTITION BY productid, modifieddate ORDER BY
+               listprice DESC NULLS LAST, standardcost DESC NULLS LAST, name DESC NULLS LAST,
+               rowguid DESC NULLS LAST) AS rn
+      FROM clean_product WHERE productid IS NOT NULL AND modifieddate IS NOT NULL) WHERE rn = 1))
+SELECT f.salesorderid, f.productid, f.orderdate, f.unitprice, p.listprice, p.listprice - f.unitprice AS price_gap
+FROM order_product_fact_latest f LEFT JOIN price_history p
+  ON f.productid = p.productid AND p.valid_from <= f.orderdate AND (p.valid_to IS NULL OR f.orderdate < p.valid_to)""")
+
+CATEGORY_REVENUE_LATEST_SQL = _with("""
+, current_product AS (
+  SELECT productid, productcategoryid FROM (
+    SELECT *, row_number() OVER (PARTITION BY productid ORDER BY modifieddate DESC NULLS LAST,
+             listprice DESC NULLS LAST, standardcost DESC NULLS LAST, name DESC NULLS LAST,
+             rowguid DESC NULLS LAST) AS rn
+    FROM clean_product WHERE productid IS NOT NULL) WHERE rn = 1),
+current_category AS (
+  SELECT productcategoryid, name AS category_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY productcategoryid ORDER BY modifieddate DESC NULLS LAST,
+             name DESC NULLS LAST, rowguid DESC NULLS LAST) AS rn
+    FROM clean_productcategory WHERE productcategoryid IS NOT NULL) WHERE rn = 1)
+SELECT p.productcategoryid, c.category_name, CAST(sum(f.linetotal) AS DECIMAL(28,4)) AS revenue,
+       CAST(sum(f.orderqty) AS BIGINT) AS quantity, count(DISTINCT f.salesorderid) AS orders
+FROM order_product_fact_latest f
+LEFT JOIN current_product p ON f.productid = p.productid
+LEFT JOIN current_category c ON p.productcategoryid = c.productcategoryid
+GROUP BY 1, 2""")
