@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderly.session import shared_dir
+
 
 def heavy_hitters(
     df: DataFrame, column: str, support: float = 0.01, error: float = 0.005, name: str = "approx_count"
@@ -48,9 +50,13 @@ def heavy_hitters(
         )
         yield pd.DataFrame({"value": [None], "cnt": [0], "part_n": [n]}).astype({"cnt": "int64", "part_n": "int64"})
 
+    # The candidates are small (at most 1/error + 1 rows per partition);
+    # checkpointing them keeps the scan of the input to a single pass while
+    # both the total and the estimates are read from them.
+    shared_dir(df.sparkSession)
     candidates = values.mapInPandas(
         local_counts, schema=f"value {value_type}, cnt long, part_n long"
-    )
+    ).checkpoint(eager=True)
     total = candidates.agg(F.sum("part_n")).scalar()
     estimates = (
         candidates.where(F.col("part_n") == 0)
