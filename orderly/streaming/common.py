@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderly.functions.quality import Rule
-from orderly.sources.metrics import record_metrics
+from orderly.sources.metrics import has_metrics, record_metrics
 from orderly.sources.storage import TableStore
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,13 +36,19 @@ def record_observed_metrics(
     table: str,
     observation_name: str,
     rules: Sequence[Rule],
-    only_batch: int | None = None,
 ) -> None:
     """Store the expectation counts a query observed, per (table, batch,
-    rule); a replayed batch replaces its earlier rows."""
+    rule); a replayed batch replaces its earlier rows.
+
+    When a restart replays a batch that the sink had already committed,
+    Spark skips executing it and reports no input rows; the counts stored
+    for that batch are then kept instead of being replaced by zeros.
+    """
     for progress in query.recentProgress:
-        if only_batch is not None and progress.batchId != only_batch:
-            continue
         observed = (progress.observedMetrics or {}).get(observation_name)
-        if observed is not None:
-            record_metrics(store, table, str(progress.batchId), rules, observed.asDict())
+        if observed is None:
+            continue
+        batch = str(progress.batchId)
+        if progress.numInputRows == 0 and has_metrics(store, table, batch):
+            continue
+        record_metrics(store, table, batch, rules, observed.asDict())
