@@ -62,3 +62,42 @@ class TableStore:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.save(self.path(table))
         return self.read(table)
+
+
+class CatalogStore:
+    """Named tables in the session catalog (``database.table``), for
+    deployments where a metastore names the datasets. Same interface as
+    ``TableStore``; a dynamic overwrite of an existing table replaces only
+    the partitions present in the written rows."""
+
+    def __init__(self, spark: SparkSession, database: str = "default", fmt: str = "parquet"):
+        self.spark = spark
+        self.database = database
+        self.fmt = fmt
+
+    def path(self, table: str) -> str:
+        return f"{self.database}.{table}"
+
+    def exists(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.path(table))
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.table(self.path(table))
+
+    def write(
+        self,
+        df: DataFrame,
+        table: str,
+        mode: str = "overwrite",
+        partition_by: list[str] | None = None,
+        dynamic: bool = False,
+    ) -> DataFrame:
+        if dynamic and self.exists(table):
+            writer = df.write.option("partitionOverwriteMode", "dynamic")
+            writer.insertInto(self.path(table), overwrite=True)
+            return self.read(table)
+        writer = df.write.format(self.fmt).mode(mode)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(self.path(table))
+        return self.read(table)

@@ -40,7 +40,8 @@ def spark():
     checkpoints = tempfile.mkdtemp(prefix="orderly-tests-")
     session = build_session(
         "local[*]", app_name="orderly-tests", shuffle_partitions=8,
-        conf={"spark.checkpoint.dir": checkpoints},
+        conf={"spark.checkpoint.dir": checkpoints, "spark.sql.warehouse.dir": f"{checkpoints}/warehouse",
+              "spark.ui.showConsoleProgress": "false"},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
