@@ -12,7 +12,7 @@ at the fixed point every node carries the least left id of its component.
 Aggregates combine map-side, so an address shared by a third of all
 customers is reduced on every partition before the shuffle. Each round is
 checkpointed to the shared folder, and only the number of changed labels
-reaches the driver.
+reaches Spark's driver.
 """
 
 from __future__ import annotations

@@ -8,11 +8,12 @@ from collections import Counter
 
 import pytest
 
+from orderly.session import build_session
+
+# Collected timestamps are converted to the local zone of this process.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from orderly.session import build_session  # noqa: E402
-
 BRONZE_TABLES = (
     "bronze_productcategory", "bronze_product", "bronze_customer", "bronze_address",
     "bronze_customeraddress", "bronze_orderheader", "bronze_orderdetail",
