@@ -74,10 +74,21 @@ def generic_clean(
     df: DataFrame,
     processed_at: Column | None = None,
     date_columns: list[str] | None = None,
+    cluster_by: list[str] | None = None,
 ) -> DataFrame:
     """The silver recipe: lower-case names, drop exact duplicates, '' to
     NULL, parse date text, stamp the processing time -- in that order, so
-    rows differing only by '' versus NULL both survive deduplication."""
+    rows differing only by '' versus NULL both survive deduplication.
+
+    ``cluster_by`` hash-partitions rows by a join key before deduplicating:
+    the deduplication then needs no shuffle of its own and a later join on
+    that key reuses the partitioning, saving one full shuffle per side.
+    Use it only for keys without hot values -- every row of one key lands
+    in one task, which adaptive execution cannot split. By default rows are
+    deduplicated on a hash of all columns, which spreads any hot key.
+    """
+    if cluster_by:
+        df = df.repartition(*[F.col(c) for c in cluster_by])
     df = dedupe_exact(lowercase_names(df))
     df = empty_to_null(df)
     df = parse_date_columns(df, date_columns)

@@ -123,3 +123,25 @@ def test_require_parent_key_never_multiplies(spark):
     products = spark.createDataFrame([(10,), (10,), (11,)], "productid int")
     got = sorted(r.line for r in require_parent_key(lines, products, "productid").collect())
     assert got == [1, 2]
+
+
+def test_clustered_cleaning_keeps_rows_and_saves_a_shuffle(spark):
+    stamp = F.lit(dt.datetime(2024, 1, 1))
+    rows = [(i % 7, i % 3, "x" if i % 2 else "") for i in range(60)] * 2
+    df = spark.createDataFrame(rows, "K int, V int, S string")
+    other = spark.createDataFrame([(k, k * 10) for k in range(7)] * 2, "K int, W int")
+    plain = generic_clean(df, processed_at=stamp)
+    clustered = generic_clean(df, processed_at=stamp, cluster_by=["K"])
+    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, clustered.collect()), key=repr)
+
+    def exchanges(cluster):
+        a = generic_clean(df, processed_at=stamp, cluster_by=cluster)
+        b = generic_clean(other, processed_at=stamp, cluster_by=cluster).drop("silver_processed_ts")
+        plan = a.join(b, "k")._jdf.queryExecution().executedPlan().toString()
+        return plan.count("Exchange hashpartitioning")
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert (exchanges(None), exchanges(["K"])) == (4, 2)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
