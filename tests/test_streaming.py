@@ -164,3 +164,30 @@ def test_dedupe_within_watermark_and_bounded_join(spark):
                                      read_stream(spark, ws.path("d"), d.schema), bound="400 days")
     run_available(joined.writeStream.format("parquet").option("path", ws.path("j")), ws.path("ck2"))
     assert [r.salesorderid for r in spark.read.parquet(ws.path("j")).collect()] == [1]
+
+
+def test_wide_fact_and_refined_customers_run_on_streams(spark):
+    ws = workspace(spark)
+    h_schema = spark.createDataFrame([], HEADER).schema
+    d_schema = spark.createDataFrame([], LINE).schema
+    drop_rows(spark, ws.path("h"), [(1, 7, T0, D(20), T0), (2, 8, T0, D(-1), T0)], HEADER)
+    drop_rows(spark, ws.path("d"), [(1, 100, 2, D(10), D(0), D(20), T0), (2, 100, 1, D(10), D(0), D(10), T0),
+                                    (1, None, 1, D(1), D(0), D(1), T0)], LINE)
+    wide = silver.orders_fact(clean_stream(read_stream(spark, ws.path("h"), h_schema)),
+                              clean_stream(read_stream(spark, ws.path("d"), d_schema)))
+    run_available(wide.writeStream.format("parquet").option("path", ws.path("wide")), ws.path("ck1"))
+    got = sorted((r.salesorderid, r.productid or -1) for r in spark.read.parquet(ws.path("wide")).collect())
+    assert got == [(1, -1), (1, 100)]  # order 2 fails totaldue >= 0
+
+    c_schema = "CustomerID bigint, EmailAddress string, Phone string, ModifiedDate timestamp"
+    # Made-up contact details for the test.
+    drop_rows(spark, ws.path("c"), [(1, "", "555-0101", T0), (None, "x@example.com", None, T0)], c_schema)
+    refined = silver.customer_refined(
+        clean_stream(read_stream(spark, ws.path("c"), spark.createDataFrame([], c_schema).schema)),
+        "refined_counts",
+    )
+    query = run_available(refined.writeStream.format("parquet").option("path", ws.path("ref")), ws.path("ck2"))
+    rows = spark.read.parquet(ws.path("ref")).collect()
+    assert [(r.customerid, r.emailaddress) for r in rows] == [(1, None)]
+    counts = [p.observedMetrics["refined_counts"] for p in query.recentProgress if p.observedMetrics]
+    assert (counts[0]["customerid_not_null"], counts[0]["email_present"]) == (1, 1)
