@@ -120,6 +120,10 @@ def versions_as_of(history: DataFrame, instant) -> DataFrame:
     return history.where(inside).drop(IS_CURRENT)
 
 
+# Largest number of versions of one key for which a range join is used.
+RANGE_JOIN_MAX_VERSIONS = 64
+
+
 def as_of_join(
     facts: DataFrame,
     history: DataFrame,
@@ -127,11 +131,35 @@ def as_of_join(
     fact_time: str,
     history_key: str,
     columns: Sequence[str],
+    max_versions: int = RANGE_JOIN_MAX_VERSIONS,
 ) -> DataFrame:
     """Left-join each fact to the history version whose [valid_from,
-    valid_to) contains its time. Intervals of a key never overlap, so each
-    fact row is kept exactly once. An equi-join on the key with a range
-    condition: no cross product, and adaptive execution splits hot keys."""
+    valid_to) contains its time; facts without one (unknown or NULL key,
+    time before the first version, or in a gap) get NULLs. Each fact row is
+    kept exactly once.
+
+    A range join compares each fact with every version of its key, so its
+    cost is bounded only while keys have few versions. The widest key is
+    measured first (one scalar from an aggregate over the history): up to
+    ``max_versions`` the equi-join with a range condition is used (adaptive
+    execution splits hot fact keys); beyond it, the sort-merge
+    ``as_of_merge``, whose cost does not depend on versions per key.
+    """
+    widest = history.groupBy(history_key).count().agg(F.max("count")).first()[0] or 0
+    if widest <= max_versions:
+        return as_of_range_join(facts, history, fact_key, fact_time, history_key, columns)
+    return as_of_merge(facts, history, fact_key, fact_time, history_key, columns)
+
+
+def as_of_range_join(
+    facts: DataFrame,
+    history: DataFrame,
+    fact_key: str,
+    fact_time: str,
+    history_key: str,
+    columns: Sequence[str],
+) -> DataFrame:
+    """``as_of_join`` as an equi-join on the key with a range condition."""
     h = history.select(
         F.col(history_key).alias("__hk"),
         F.col(VALID_FROM).alias("__vf"),
@@ -147,3 +175,66 @@ def as_of_join(
     return facts.join(h, cond, "left").select(
         *[facts[c] for c in facts.columns], *[F.col(f"__h_{c}").alias(c) for c in columns]
     )
+
+
+def as_of_merge(
+    facts: DataFrame,
+    history: DataFrame,
+    fact_key: str,
+    fact_time: str,
+    history_key: str,
+    columns: Sequence[str],
+    bucket_micros: int = DEFAULT_BUCKET_MICROS,
+) -> DataFrame:
+    """``as_of_join`` as a sort-merge "as of" rather than a range join: facts and versions are
+    ordered together within (key, time bucket) and each fact takes the last
+    version at or before it; a fact whose version started in an earlier
+    bucket takes it from a per-(key, bucket) carry-in computed over the
+    bucket summaries. No (fact, version) pairs are ever formed, and a hot
+    key is spread over its time buckets.
+    """
+    columns = list(columns)
+    key, t, kind, b = "__k", "__t", "__kind", "__b"
+    fact_struct = F.struct(*[F.col(c) for c in facts.columns])
+    ver_struct = F.struct(F.col(VALID_TO).alias("__vt"), *[F.col(c) for c in columns])
+    fact_type = facts.select(fact_struct.alias("s")).schema["s"].dataType
+    ver_type = history.select(ver_struct.alias("s")).schema["s"].dataType
+
+    matchable = F.col(fact_key).isNotNull() & F.col(fact_time).isNotNull()
+    f = facts.where(matchable).select(
+        F.col(fact_key).alias(key), F.col(fact_time).alias(t), F.lit(1).alias(kind),
+        fact_struct.alias("__fact"), F.lit(None).cast(ver_type).alias("__ver"),
+    )
+    v = history.where(F.col(history_key).isNotNull() & F.col(VALID_FROM).isNotNull()).select(
+        F.col(history_key).cast(facts.schema[fact_key].dataType).alias(key), F.col(VALID_FROM).alias(t),
+        F.lit(0).alias(kind), F.lit(None).cast(fact_type).alias("__fact"), ver_struct.alias("__ver"),
+    )
+    rows = f.unionByName(v).withColumn(b, F.floor(F.unix_micros(F.col(t)) / F.lit(bucket_micros)))
+
+    # Last version at or before each row inside its (key, bucket).
+    upto = Window.partitionBy(key, b).orderBy(t, kind).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("__in_bucket", F.last("__ver", ignorenulls=True).over(upto))
+
+    # Last version of every earlier bucket of the key: one row per (key, bucket).
+    last_of_bucket = F.max(F.when(F.col(kind) == 0, F.struct(F.col(t).alias("t"), F.col("__ver").alias("v"))))
+    summary = rows.groupBy(key, b).agg(last_of_bucket.alias("__last"))
+    before = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(
+        F.col(key).alias("__ck"), F.col(b).alias("__cb"),
+        F.last(F.col("__last.v"), ignorenulls=True).over(before).alias("__carry"),
+    )
+
+    matched = rows.where(F.col(kind) == 1).join(
+        carry, (F.col(key) == F.col("__ck")) & (F.col(b) == F.col("__cb")), "left"
+    )
+    ver = F.coalesce(F.col("__in_bucket"), F.col("__carry"))
+    valid = ver.isNotNull() & (ver["__vt"].isNull() | (F.col(t) < ver["__vt"]))
+    hit = F.when(valid, ver)
+    out = matched.select(
+        *[F.col("__fact")[c].alias(c) for c in facts.columns],
+        *[hit[c].alias(c) for c in columns],
+    )
+    unmatched = facts.where(~matchable).select(
+        *facts.columns, *[F.lit(None).cast(ver_type[c].dataType).alias(c) for c in columns]
+    )
+    return out.unionByName(unmatched)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderly.operators.components import bipartite_components
 from orderly.operators.dedupe import first_by_key, latest_by_key
 from orderly.operators.hierarchy import walk_to_root
-from orderly.operators.history import as_of_join, next_in_key, scd2_history
+from orderly.operators.history import as_of_join, as_of_merge, as_of_range_join, next_in_key, scd2_history
 from orderly.operators.ranking import global_row_number, ntile_of, ntile_scores
 from orderly.operators.sketches import heavy_hitters
 
@@ -87,14 +87,15 @@ def test_as_of_join_keeps_each_fact_once(spark):
     facts = spark.createDataFrame(
         [(1, ts(3)), (1, ts(10)), (1, ts(50)), (2, ts(1)), (3, ts(4)), (None, ts(4))], "k int, t timestamp"
     )
-    got = sorted(
-        (r.k if r.k is not None else -1, r.t, r.v)
-        for r in as_of_join(facts, hist, "k", "t", "k", ["v"]).collect()
-    )
-    assert got == [
-        (-1, ts(4), None), (1, ts(3), "old"), (1, ts(10), "new"), (1, ts(50), "new"),
-        (2, ts(1), None), (3, ts(4), None),
-    ]
+    for join in (as_of_merge, as_of_range_join):
+        got = sorted(
+            (r.k if r.k is not None else -1, r.t, r.v)
+            for r in join(facts, hist, "k", "t", "k", ["v"]).collect()
+        )
+        assert got == [
+            (-1, ts(4), None), (1, ts(3), "old"), (1, ts(10), "new"), (1, ts(50), "new"),
+            (2, ts(1), None), (3, ts(4), None),
+        ]
 
 
 def test_ntile_formula_matches_sql(spark):
@@ -193,3 +194,33 @@ def test_heavy_hitters_guarantees(spark):
             assert v not in got
     for v, est in got.items():
         assert abs(est - exact[v]) <= 0.005 * n
+
+
+def test_as_of_join_matches_brute_force_with_hot_key(spark):
+    rng = random.Random(21)
+    versions = {}
+    for k in range(6):
+        # Key 0 is hot: many versions spread over many days.
+        n = 120 if k == 0 else rng.randint(1, 4)
+        starts = sorted({ts(rng.randint(0, 90)) + dt.timedelta(hours=rng.randint(0, 23)) for _ in range(n)})
+        versions[k] = [(s, starts[i + 1] if i + 1 < len(starts) else None, f"v{k}-{i}") for i, s in enumerate(starts)]
+    hist_rows = [(k, vf, vt, name) for k, vs in versions.items() for vf, vt, name in vs]
+    hist = spark.createDataFrame(hist_rows, "k int, valid_from timestamp, valid_to timestamp, v string")
+    fact_rows = []
+    for i in range(800):
+        k = 0 if rng.random() < 0.5 else rng.choice([1, 2, 3, 4, 5, 9, None])
+        when = ts(rng.randint(-5, 95)) + dt.timedelta(hours=rng.randint(0, 23))
+        fact_rows.append((i, k, when))
+    fact_rows.append((900, 0, versions[0][3][0]))  # exactly at a version start
+    facts = spark.createDataFrame(fact_rows, "id int, k int, t timestamp")
+
+    def expected(k, when):
+        for vf, vt, name in versions.get(k, []):
+            if vf <= when and (vt is None or when < vt):
+                return name
+        return None
+
+    want = {i: expected(k, when) for i, k, when in fact_rows}
+    for join in (as_of_join, as_of_merge, as_of_range_join):
+        got = {r.id: r.v for r in join(facts, hist, "k", "t", "k", ["v"]).collect()}
+        assert got == want, join.__name__
