@@ -1,7 +1,6 @@
 """Row-level steps on small hand-built rows, odd cases included."""
 
 import datetime as dt
-import math
 
 import pytest
 from pyspark.sql import functions as F

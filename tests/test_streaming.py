@@ -4,7 +4,6 @@ import datetime as dt
 import uuid
 from decimal import Decimal as D
 
-from pyspark.sql import functions as F
 
 from orderly.functions.cleaning import generic_clean
 from orderly.plans import silver
