@@ -89,15 +89,17 @@ def customer_upsert_handler(
     rules = [*CUSTOMER_RULES, sequence_rule]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        counts = batch.agg(
-            F.count(F.lit(1)).alias("input_rows"),
-            *[F.count_if(r.fails()).alias(r.name) for r in rules],
-        ).first().asDict()
-        refined = customer_refined(batch).where(F.col("modifieddate").isNotNull())
-        merge_buckets(store, table, refined, HISTORY_KEYS, merge, n_buckets, prepare=history_payload)
-        record_metrics(store, table, str(batch_id), rules, counts)
-        batch.unpersist()
+        batch = batch.persist()  # read twice: counts and merge
+        try:
+            counts = batch.agg(
+                F.count(F.lit(1)).alias("input_rows"),
+                *[F.count_if(r.fails()).alias(r.name) for r in rules],
+            ).first().asDict()
+            refined = customer_refined(batch).where(F.col("modifieddate").isNotNull())
+            merge_buckets(store, table, refined, HISTORY_KEYS, merge, n_buckets, prepare=history_payload)
+            record_metrics(store, table, str(batch_id), rules, counts)
+        finally:
+            batch.unpersist()
 
     return handle
 
