@@ -425,3 +425,8 @@ def category_revenue_latest(spark, source_dir):
     m = SalesModel(spark, source_dir)
     categories = analytics.current_product_categories(m.clean("product"), m.clean("productcategory"))
     return analytics.category_revenue_latest(m.order_product_fact_latest, categories)
+
+
+def customer_address_current(spark, source_dir):
+    m = SalesModel(spark, source_dir)
+    return silver.customer_address_current(m.customer_current, m.clean("customeraddress"), m.clean("address"))

@@ -238,3 +238,32 @@ def orders_fact(clean_header: DataFrame, clean_detail: DataFrame) -> DataFrame:
 
 def passes_order_fact_rules():
     return all_pass(ORDER_FACT_RULES)
+
+
+ADDRESS_COLUMNS = ("addressline1", "addressline2", "city", "stateprovince", "countryregion", "postalcode")
+
+
+def customer_address_current(current_customers: DataFrame, clean_bridge: DataFrame, clean_address: DataFrame) -> DataFrame:
+    """One row per current customer and address it uses: the customer's
+    current version, the latest bridge row per (customer, address) and the
+    latest row of each address (ties by the remaining columns); customers
+    without a usable bridge row keep NULL address columns."""
+    bridge = latest_by_key(
+        clean_bridge.where(F.col("customerid").isNotNull() & F.col("addressid").isNotNull())
+        .select("customerid", "addressid", "modifieddate", "addresstype", "rowguid"),
+        ["customerid", "addressid"],
+        ["modifieddate", "addresstype", "rowguid"],
+    ).select(F.col("customerid").alias("__b_customerid"), "addressid", "addresstype")
+    address = latest_by_key(
+        clean_address.where(F.col("addressid").isNotNull())
+        .select("addressid", "modifieddate", *ADDRESS_COLUMNS, "rowguid"),
+        ["addressid"],
+        ["modifieddate", *ADDRESS_COLUMNS, "rowguid"],
+    ).select(F.col("addressid").alias("__a_addressid"), *ADDRESS_COLUMNS)
+    customers = current_customers.select(
+        "customerid", "title", "firstname", "middlename", "lastname", "companyname", "emailaddress", "customer_sk"
+    )
+    joined = customers.join(bridge, customers["customerid"] == F.col("__b_customerid"), "left").join(
+        address, F.col("addressid") == F.col("__a_addressid"), "left"
+    )
+    return joined.select(*customers.columns, "addressid", "addresstype", *ADDRESS_COLUMNS)

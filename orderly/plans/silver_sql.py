@@ -218,3 +218,23 @@ MASK_PII_SALTED_SQL = _with("""
 SELECT * REPLACE (sha256('rotating-salt-01' || emailaddress) AS emailaddress,
                   sha256('rotating-salt-01' || phone) AS phone)
 FROM customer_address""")
+
+CUSTOMER_ADDRESS_CURRENT_SQL = _with("""
+, bridge_latest AS (
+  SELECT customerid, addressid, addresstype FROM (
+    SELECT *, row_number() OVER (PARTITION BY customerid, addressid ORDER BY modifieddate DESC NULLS LAST,
+             addresstype DESC NULLS LAST, rowguid DESC NULLS LAST) AS rn
+    FROM clean_customeraddress WHERE customerid IS NOT NULL AND addressid IS NOT NULL) WHERE rn = 1),
+address_current AS (
+  SELECT addressid, addressline1, addressline2, city, stateprovince, countryregion, postalcode FROM (
+    SELECT *, row_number() OVER (PARTITION BY addressid ORDER BY modifieddate DESC NULLS LAST,
+             addressline1 DESC NULLS LAST, addressline2 DESC NULLS LAST, city DESC NULLS LAST,
+             stateprovince DESC NULLS LAST, countryregion DESC NULLS LAST, postalcode DESC NULLS LAST,
+             rowguid DESC NULLS LAST) AS rn
+    FROM clean_address WHERE addressid IS NOT NULL) WHERE rn = 1)
+SELECT c.customerid, c.title, c.firstname, c.middlename, c.lastname, c.companyname, c.emailaddress, c.customer_sk,
+       b.addressid, b.addresstype, a.addressline1, a.addressline2, a.city, a.stateprovince, a.countryregion,
+       a.postalcode
+FROM customer_current c
+LEFT JOIN bridge_latest b ON c.customerid = b.customerid
+LEFT JOIN address_current a ON b.addressid = a.addressid""")
