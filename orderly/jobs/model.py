@@ -113,3 +113,37 @@ class SalesModel:
     @cached_property
     def sales_by_category(self) -> DataFrame:
         return gold.sales_by_category(self.order_product_fact, self.product_dim)
+
+
+class StoredSalesModel(SalesModel):
+    """The sales model over the datasets a full refresh stored: cleaned
+    entities, refined customers, history, dimensions and the narrow fact
+    are read from ``store`` instead of being recomputed from bronze, so a
+    report costs only its own joins and aggregates."""
+
+    # Model table -> stored dataset written by the refresh.
+    STORED = {
+        "customer_refined": "silver_customer_refined",
+        "customer_history": "silver_customer_scd",
+        "customer_address": "silver_customer_address",
+        "product_dim": "silver_product_dim",
+        "orders_fact": "silver_orders_fact",
+        "order_product_fact": "silver_order_product_fact",
+    }
+
+    def __init__(self, spark: SparkSession, store: TableStore):
+        self.spark = spark
+        self.store = store
+        self.processed_at = None
+        self._clean = {}
+        for name, table in self.STORED.items():
+            if store.exists(table):
+                self.__dict__[name] = store.read(table)
+
+    def bronze(self, entity: str) -> DataFrame:
+        return self.store.read(f"bronze_{entity}")
+
+    def clean(self, entity: str) -> DataFrame:
+        if entity not in self._clean:
+            self._clean[entity] = self.store.read(f"silver_{entity}")
+        return self._clean[entity]
