@@ -1,8 +1,8 @@
 """Bronze tables: append-only raw copies of the seven source entities.
 
 A bronze folder holds one Parquet dataset per entity named
-``bronze_<entity>.parquet`` (or ``bronze_<entity>``). Column names keep the
-source's mixed case; the cleaning step lower-cases them.
+``bronze_<entity>.parquet``. Column names keep the source's mixed case; the
+cleaning step lower-cases them.
 """
 
 from __future__ import annotations
@@ -63,3 +63,17 @@ class BronzeSource:
 
     def all(self) -> dict[str, DataFrame]:
         return {entity: self.table(entity) for entity in ENTITIES}
+
+
+def bronze_streams(spark: SparkSession, folder: str, register: bool = True) -> dict[str, DataFrame]:
+    """Every bronze table as a stream of its appended files, with the batch
+    table's schema; registered as temporary views ``bronze_<entity>_stream``
+    (all lower case) unless ``register`` is false."""
+    streams = {}
+    for entity in ENTITIES:
+        schema = read_bronze(spark, folder, entity).schema
+        stream = spark.readStream.schema(schema).parquet(bronze_path(folder, entity))
+        if register:
+            stream.createOrReplaceTempView(f"{bronze_table_name(entity)}_stream")
+        streams[entity] = stream
+    return streams

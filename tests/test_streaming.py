@@ -190,3 +190,13 @@ def test_wide_fact_and_refined_customers_run_on_streams(spark):
     assert [(r.customerid, r.emailaddress) for r in rows] == [(1, None)]
     counts = [p.observedMetrics["refined_counts"] for p in query.recentProgress if p.observedMetrics]
     assert (counts[0]["customerid_not_null"], counts[0]["email_present"]) == (1, 1)
+
+
+def test_bronze_tables_as_named_streams(spark):
+    from conftest import data_dir
+    from orderly.sources.bronze import ENTITIES, bronze_streams
+
+    streams = bronze_streams(spark, data_dir("sf0.001"))
+    assert set(streams) == set(ENTITIES)
+    assert all(s.isStreaming for s in streams.values())
+    assert spark.table("bronze_product_stream").isStreaming
