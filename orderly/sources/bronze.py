@@ -72,7 +72,10 @@ def bronze_streams(spark: SparkSession, folder: str, register: bool = True) -> d
     streams = {}
     for entity in ENTITIES:
         schema = read_bronze(spark, folder, entity).schema
-        stream = spark.readStream.schema(schema).parquet(bronze_path(folder, entity))
+        # A one-character class makes the exact path a glob, which the file
+        # stream source accepts for a single file as well as a folder.
+        pattern = f"{folder.rstrip('/')}/{bronze_table_name(entity)}.parque[t]"
+        stream = spark.readStream.schema(schema).parquet(pattern)
         if register:
             stream.createOrReplaceTempView(f"{bronze_table_name(entity)}_stream")
         streams[entity] = stream

@@ -196,7 +196,10 @@ def test_bronze_tables_as_named_streams(spark):
     from conftest import data_dir
     from orderly.sources.bronze import ENTITIES, bronze_streams
 
-    streams = bronze_streams(spark, data_dir("sf0.001"))
+    folder = data_dir("sf0.001")
+    streams = bronze_streams(spark, folder)
     assert set(streams) == set(ENTITIES)
-    assert all(s.isStreaming for s in streams.values())
     assert spark.table("bronze_product_stream").isStreaming
+    ws = workspace(spark)
+    run_available(streams["product"].writeStream.format("parquet").option("path", ws.path("p")), ws.path("ck"))
+    assert spark.read.parquet(ws.path("p")).count() == spark.read.parquet(f"{folder}/bronze_product.parquet").count()
