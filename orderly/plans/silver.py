@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderly.functions.cleaning import AUDIT_COLUMN, generic_clean
 from orderly.functions.keys import composite_key, mask_pii, sha256_text
-from orderly.functions.quality import DROP, WARN, Rule, all_pass, business_rules, expect
+from orderly.functions.quality import DROP, WARN, Rule, business_rules, expect
 from orderly.operators.dedupe import latest_by_key
 from orderly.operators.history import current_versions, scd2_history
 
@@ -236,10 +236,6 @@ def orders_fact(clean_header: DataFrame, clean_detail: DataFrame) -> DataFrame:
     )
 
 
-def passes_order_fact_rules():
-    return all_pass(ORDER_FACT_RULES)
-
-
 ADDRESS_COLUMNS = ("addressline1", "addressline2", "city", "stateprovince", "countryregion", "postalcode")
 
 
