@@ -34,6 +34,8 @@ LARGE_CLUSTER_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    # Coalesce to the advisory size rather than keeping many tiny partitions.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
 }
 
 
