@@ -62,6 +62,7 @@ def ship_delay_by_method(latest_headers: DataFrame) -> DataFrame:
 
 
 def monthly_order_value(fact_latest: DataFrame) -> DataFrame:
+    """Revenue, distinct orders and average order value per UTC month."""
     monthly = fact_latest.groupBy(utc_month(F.col("orderdate")).alias("order_month")).agg(
         revenue().alias("revenue"), orders().alias("orders")
     )
@@ -141,6 +142,7 @@ def customer_rfm_scores(fact_latest: DataFrame, as_of: dt.date = RFM_AS_OF) -> D
 # -- customer history analyses ------------------------------------------------
 
 def customer_version_counts(history: DataFrame) -> DataFrame:
+    """Per customer: versions, first and last change and distinct non-NULL emails."""
     return history.groupBy("customerid").agg(
         F.count(F.lit(1)).alias("versions"),
         F.min("valid_from").alias("first_seen"),
@@ -174,6 +176,7 @@ CUSTOMER_AS_OF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def customer_as_of(history: DataFrame, instant: dt.datetime = CUSTOMER_AS_OF) -> DataFrame:
+    """The history versions valid at ``instant``."""
     return versions_as_of(history, utc_instant(instant))
 
 

@@ -24,6 +24,7 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def orphan_order_lines(clean_detail: DataFrame, clean_header: DataFrame) -> DataFrame:
+    """Line rows whose salesorderid matches no header (an anti join)."""
     headers = clean_header.select(F.col("salesorderid").alias("__h_id"))
     return clean_detail.join(
         headers, clean_detail["salesorderid"] == F.col("__h_id"), "left_anti"
@@ -31,6 +32,7 @@ def orphan_order_lines(clean_detail: DataFrame, clean_header: DataFrame) -> Data
 
 
 def orders_without_lines(clean_header: DataFrame, clean_detail: DataFrame) -> DataFrame:
+    """Header orders that no line references, with their row count and latest revision."""
     lines = clean_detail.select(F.col("salesorderid").alias("__d_id"))
     return (
         clean_header.join(lines, clean_header["salesorderid"] == F.col("__d_id"), "left_anti")
@@ -40,6 +42,7 @@ def orders_without_lines(clean_header: DataFrame, clean_detail: DataFrame) -> Da
 
 
 def lines_unknown_product(clean_detail: DataFrame, clean_product: DataFrame) -> DataFrame:
+    """Non-NULL product ids of lines missing from the product table, with lines and revenue."""
     products = clean_product.select(F.col("productid").alias("__p_id"))
     return (
         clean_detail.where(F.col("productid").isNotNull())
@@ -50,6 +53,7 @@ def lines_unknown_product(clean_detail: DataFrame, clean_product: DataFrame) ->
 
 
 def orders_unknown_customer(clean_header: DataFrame, clean_customer: DataFrame) -> DataFrame:
+    """Distinct (order, customer) pairs whose customer id no customer row carries."""
     customers = clean_customer.select(F.col("customerid").alias("__c_id"))
     return (
         clean_header.where(F.col("customerid").isNotNull())
@@ -62,6 +66,7 @@ def orders_unknown_customer(clean_header: DataFrame, clean_customer: DataFrame)
 def customers_without_address(
     clean_customer: DataFrame, clean_bridge: DataFrame, clean_address: DataFrame
 ) -> DataFrame:
+    """Customers with no bridge row to an existing address, with their bridge row count."""
     customers = clean_customer.where(F.col("customerid").isNotNull()).select("customerid").distinct()
     addresses = clean_address.select(F.col("addressid").alias("__a_id"))
     usable = (
@@ -78,6 +83,7 @@ def customers_without_address(
 
 
 def composite_key_collisions(fact: DataFrame) -> DataFrame:
+    """Fact surrogate keys carried by two or more fact rows."""
     return (
         fact.groupBy("order_product_sk")
         .agg(
@@ -91,6 +97,8 @@ def composite_key_collisions(fact: DataFrame) -> DataFrame:
 
 
 def order_subtotal_mismatch(clean_header: DataFrame, clean_detail: DataFrame, tolerance: str = "0.005") -> DataFrame:
+    """(order, subtotal) pairs whose subtotal differs from the sum of line
+    totals by more than the tolerance."""
     headers = clean_header.select("salesorderid", "subtotal").distinct()
     lines = clean_detail.groupBy(F.col("salesorderid").alias("__d_id")).agg(
         F.sum("linetotal").alias("__total"), F.count(F.lit(1)).alias("__rows")
@@ -108,6 +116,7 @@ def order_subtotal_mismatch(clean_header: DataFrame, clean_detail: DataFrame, to
 
 
 def linetotal_mismatch(clean_detail: DataFrame) -> DataFrame:
+    """Lines whose stored total differs at all from quantity x price x (1 - discount), computed exactly."""
     expected = (
         F.col("orderqty") * F.col("unitprice") * (F.lit(1).cast("decimal(1,0)") - F.col("unitpricediscount"))
     ).cast("decimal(18,4)")
@@ -120,10 +129,12 @@ def linetotal_mismatch(clean_detail: DataFrame) -> DataFrame:
 
 
 def customer_quality_report(clean_customer: DataFrame) -> DataFrame:
+    """Per customer rule: violations, input rows and rows passing every drop rule."""
     return quality_report(clean_customer, CUSTOMER_RULES)
 
 
 def order_fact_quality_report(clean_header: DataFrame, clean_detail: DataFrame) -> DataFrame:
+    """Per fact rule: violations over the joined pairs, joined rows and kept rows."""
     pairs = order_line_pairs(clean_header, clean_detail)
     return quality_report(pairs, ORDER_FACT_RULES, "joined_rows", "kept_rows")
 

@@ -25,14 +25,17 @@ WIDE_MONEY = "decimal(38,4)"
 
 
 def revenue(col: str = "linetotal") -> Column:
+    """Exact decimal revenue: the sum of line totals."""
     return F.sum(col).cast(MONEY)
 
 
 def quantity(col: str = "orderqty") -> Column:
+    """Units sold: the sum of order quantities."""
     return F.sum(col).cast("bigint")
 
 
 def orders(col: str = "salesorderid") -> Column:
+    """Exact number of distinct orders."""
     return F.count_distinct(col)
 
 
@@ -78,6 +81,7 @@ def sales_by_product(fact: DataFrame) -> DataFrame:
 
 
 def customer_totals(fact: DataFrame) -> DataFrame:
+    """Revenue, quantity, orders and average order value per customer id."""
     totals = fact.groupBy("customerid").agg(
         revenue().alias("total_revenue"),
         quantity().alias("total_quantity"),
@@ -155,6 +159,7 @@ def map_primary_region(fact: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def revenue_by_region_primary_address(fact: DataFrame, regions: DataFrame) -> DataFrame:
+    """Regional revenue with every line counted once, under its customer's primary region."""
     mapped = map_primary_region(per_order(fact, "customerid"), regions)
     return mapped.groupBy(*REGION).agg(
         F.sum("rev").cast(MONEY).alias("total_revenue"), orders().alias("total_orders")

@@ -59,6 +59,7 @@ LINE_FACT_COLUMNS = ("salesorderid", "productid", "orderqty", "unitprice", "unit
 
 
 def drop_metadata(df: DataFrame) -> DataFrame:
+    """Drop the copy metadata (rowguid, modifieddate, audit timestamp)."""
     return df.drop(*METADATA_COLUMNS)
 
 
@@ -93,6 +94,7 @@ def customer_history(refined: DataFrame) -> DataFrame:
 
 
 def customer_current(history: DataFrame) -> DataFrame:
+    """The current version of every customer."""
     return current_versions(history)
 
 
@@ -192,6 +194,7 @@ def order_line_pairs(
 
 
 def with_order_product_key(df: DataFrame) -> DataFrame:
+    """Add ``order_product_sk`` from (salesorderid, productid)."""
     return df.withColumn("order_product_sk", composite_key(["salesorderid", "productid"]))
 
 
