@@ -18,6 +18,7 @@ from orderly.session import build_session
 
 
 def available_jobs() -> dict:
+    """Job name -> function of every ``(spark, source_dir)`` job."""
     jobs = {}
     for module in (batch, refresh):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -28,6 +29,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse arguments and run one job."""
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="orderly", description="Run one orderly job.")
     parser.add_argument("job", choices=sorted(jobs))

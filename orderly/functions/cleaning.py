@@ -22,6 +22,7 @@ DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$
 
 
 def string_columns(df: DataFrame) -> list[str]:
+    """Names of the top-level string columns."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 

@@ -17,6 +17,7 @@ COMPOSITE_SEPARATOR = "||"
 
 
 def sha256_text(col: Column) -> Column:
+    """SHA-256 hex of a value's text; NULL stays NULL."""
     return F.sha2(col.cast("string"), 256)
 
 
@@ -51,4 +52,5 @@ def composite_key(columns: Sequence[str]) -> Column:
 
 
 def composite_surrogate_key(df: DataFrame, natural_keys: Sequence[str], name: str) -> DataFrame:
+    """Add ``name`` = ``composite_key(natural_keys)``."""
     return df.withColumn(name, composite_key(natural_keys))

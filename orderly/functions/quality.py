@@ -44,6 +44,7 @@ def all_pass(rules: Sequence[Rule]) -> Column:
 
 
 def drop_rules(rules: Sequence[Rule]) -> list[Rule]:
+    """The rules whose action drops failing rows."""
     return [r for r in rules if r.action == DROP]
 
 

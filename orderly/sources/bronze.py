@@ -36,10 +36,12 @@ CURSOR_COLUMN = "ModifiedDate"
 
 
 def bronze_table_name(entity: str) -> str:
+    """``bronze_<entity>``."""
     return f"bronze_{entity}"
 
 
 def bronze_path(folder: str, entity: str) -> str:
+    """Path of an entity's Parquet dataset in a bronze folder."""
     return f"{folder.rstrip('/')}/{bronze_table_name(entity)}.parquet"
 
 

@@ -31,6 +31,7 @@ DEFAULT_BUCKETS = 64
 
 
 def with_bucket(df: DataFrame, keys: Sequence[str], n_buckets: int) -> DataFrame:
+    """Add the storage bucket of each row's key."""
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int"))
 
 
@@ -60,6 +61,7 @@ def merge_buckets(
 
 
 def read_merged(store: TableStore, table: str) -> DataFrame:
+    """A merged table without its bucket column."""
     return store.read(table).drop(BUCKET)
 
 
@@ -70,14 +72,17 @@ HISTORY_TIES = (*CUSTOMER_TIE_COLUMNS, "customer_sk")
 
 
 def history_payload(df: DataFrame) -> DataFrame:
+    """Stored or incoming customer rows reduced to the history's own columns."""
     return df.drop(VALID_FROM, VALID_TO, IS_CURRENT, AUDIT_COLUMN)
 
 
 def merge_customer_history(combined: DataFrame) -> DataFrame:
+    """Type-2 history of the stored versions plus the batch (idempotent)."""
     return scd2_history(combined, HISTORY_KEYS, "modifieddate", HISTORY_TIES)
 
 
 def merge_customer_current(combined: DataFrame) -> DataFrame:
+    """The greatest version per customer of the stored rows plus the batch."""
     return latest_by_key(combined, HISTORY_KEYS, ["modifieddate", *CUSTOMER_TIE_COLUMNS])
 
 
@@ -107,12 +112,14 @@ def customer_upsert_handler(
 # -- order headers ---------------------------------------------------------------------
 
 def merge_latest_headers(combined: DataFrame) -> DataFrame:
+    """The latest revision per order of the stored rows plus the batch."""
     return latest_by_key(
         combined, ["salesorderid"], ["revisionnumber", "modifieddate", "rowguid"], exclude_from_ties=[AUDIT_COLUMN]
     )
 
 
 def header_upsert_handler(store: TableStore, table: str, n_buckets: int = DEFAULT_BUCKETS):
+    """A ``foreachBatch`` function merging cleaned header batches by salesorderid."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_buckets(store, table, batch, ["salesorderid"], merge_latest_headers, n_buckets)
 
