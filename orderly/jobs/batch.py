@@ -98,7 +98,10 @@ def customer_refined(spark, source_dir):
     )
 
 
-HISTORY_RULES = [Rule("customer_history_key_and_sequence", "customerid IS NOT NULL AND modifieddate IS NOT NULL")]
+# Rows the customer history drops: no key or no sequence value.
+HISTORY_RULES = [
+    Rule("customer_history_key_and_sequence", "customerid IS NOT NULL AND modifieddate IS NOT NULL"),
+]
 
 
 def customer_history(spark, source_dir):
