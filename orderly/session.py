@@ -86,3 +86,29 @@ def shared_dir(spark: SparkSession) -> str:
     local = tempfile.mkdtemp(prefix="orderly-")
     sc.setCheckpointDir(local)
     return "file://" + local
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total stored size of the given files or folders (from the file
+    system's metadata, without reading the data)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        total += path.getFileSystem(conf).getContentSummary(path).getLength()
+    return int(total)
+
+
+def shuffle_partitions_for(
+    size_bytes: int,
+    target_bytes: int = 256 * 1024 * 1024,
+    expansion: float = 3.0,
+    minimum: int = 8,
+    maximum: int = 50_000,
+) -> int:
+    """Initial shuffle partitions so each holds about ``target_bytes`` of
+    decompressed rows (Parquet typically expands ``expansion`` times in
+    memory); adaptive execution then coalesces small ones."""
+    wanted = int(size_bytes * expansion // target_bytes) + 1
+    return max(minimum, min(maximum, wanted))

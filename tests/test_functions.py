@@ -144,3 +144,14 @@ def test_clustered_cleaning_keeps_rows_and_saves_a_shuffle(spark):
         assert (exchanges(None), exchanges(["K"])) == (4, 2)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_shuffle_partitions_follow_input_size(spark):
+    from conftest import data_dir
+    from orderly.session import input_bytes, shuffle_partitions_for
+
+    size = input_bytes(spark, [f"{data_dir('sf0.001')}/bronze_orderdetail.parquet"])
+    assert size > 0
+    assert shuffle_partitions_for(size) == 8
+    assert shuffle_partitions_for(100 * 1024**4) == 50_000
+    assert shuffle_partitions_for(10 * 1024**3) == 121
