@@ -1,18 +1,16 @@
-"""Connected components of a bipartite relation (e.g. customer -- address).
+"""Connected components of a graph given as an edge table.
 
-Minimum-label propagation with pointer jumping, all as grouped aggregates
-and equi-joins:
+Alternating star contraction: every node hands its least neighbour to its
+larger neighbours, then to its smaller ones. Each step replaces edges by
+edges to smaller nodes of the same component, until every component is a
+star around its least node. A chain of n nodes shrinks by a constant factor
+per round, so the number of rounds grows with log(n), and the loop runs
+until nothing changes.
 
-1. each right-side node (address) takes the least label of its left nodes;
-2. each left node (customer) takes the least label over its right nodes;
-3. each left node jumps to its label's label (halving chain lengths).
-
-Labels only decrease and are always left nodes of the same component, so
-at the fixed point every node carries the least left id of its component.
-Aggregates combine map-side, so an address shared by a third of all
-customers is reduced on every partition before the shuffle. Each round is
-checkpointed to the shared folder, and only the number of changed labels
-reaches Spark's driver.
+Least neighbours are grouped minima (combined map-side) joined back by
+equality, so a node with very many neighbours is never collected into one
+group. Each round is written to the shared folder and the one before it is
+deleted; only a count and a checksum reach Spark's driver.
 """
 
 from __future__ import annotations
@@ -20,51 +18,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderly.session import shared_dir
+from orderly.sources.scratch import Scratch
 
 
-def bipartite_components(
-    pairs: DataFrame, left: str, right: str, max_rounds: int = 100
-) -> DataFrame:
-    """One row per left node: ``component`` = least left id connected to it
-    through shared right nodes, ``component_size`` = left nodes in it."""
-    shared_dir(pairs.sparkSession)
-    edges = (
-        pairs.select(F.col(left).alias("l"), F.col(right).alias("r"))
-        .where(F.col("l").isNotNull() & F.col("r").isNotNull())
-        .distinct()
-        .checkpoint(eager=True)
+def _to_larger(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to its least neighbour."""
+    both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _to_smaller(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the least of them."""
+    least = edges.groupBy("u").agg(F.min("v").alias("v"))
+    rest = (
+        edges.join(least.withColumnRenamed("v", "m"), "u")
+        .where("v > m")
+        .select(F.col("v").alias("u"), F.col("m").alias("v"))
     )
-    labels = (
-        pairs.select(F.col(left).alias("l"))
-        .where(F.col("l").isNotNull())
+    return least.select("u", "v").union(rest).distinct()
+
+
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """``(node, component)`` for every node that an edge connects to another
+    one; ``component`` is the least node id in reach. Edges with a null end
+    and self-loops are ignored."""
+    scratch = Scratch(edges.sparkSession, "components")
+    current = scratch.save(
+        edges.where(F.col(src) != F.col(dst))
+        .select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
         .distinct()
-        .withColumn("label", F.col("l"))
-        .checkpoint(eager=True)
     )
-    for _ in range(max_rounds):
-        right_min = edges.join(labels, "l").groupBy("r").agg(F.min("label").alias("rl"))
-        via_right = edges.join(right_min, "r").groupBy("l").agg(F.min("rl").alias("cand"))
-        stepped = labels.join(via_right, "l", "left").select(
-            "l", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label")
-        )
-        hop = stepped.select(F.col("l").alias("hl"), F.col("label").alias("hop_label"))
-        jumped = stepped.join(hop, stepped["label"] == hop["hl"], "left").select(
-            "l", F.least(F.col("label"), F.coalesce(F.col("hop_label"), F.col("label"))).alias("label")
-        )
-        nxt = jumped.checkpoint(eager=True)
-        changed = (
-            nxt.join(labels.withColumnRenamed("label", "old"), "l")
-            .where(F.col("label") != F.col("old"))
-            .count()
-        )
-        labels = nxt
-        if changed == 0:
+    state = None
+    while True:
+        found = current.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))
+        ).first()
+        if tuple(found) == state or found[0] == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        state = tuple(found)
+        current = scratch.save(_to_smaller(_to_larger(current)))
+        scratch.drop_before_last()
+    centres = current.select(F.col("v").alias("node")).distinct()
+    return current.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+        centres.select("node", F.col("node").alias("component"))
+    )
 
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("l").alias(left), F.col("label").alias("component"), "component_size"
+
+def bipartite_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
+    """One row per left node: ``component`` = least left id connected to it
+    through shared right nodes, ``component_size`` = left nodes in it."""
+    nodes = pairs.where(F.col(left).isNotNull()).select(F.col(left).alias("node")).distinct()
+    links = pairs.where(F.col(left).isNotNull() & F.col(right).isNotNull()).select(
+        F.col(left).alias("l"), F.col(right).alias("r")
+    )
+    hubs = links.groupBy("r").agg(F.min("l").alias("hub"))
+    found = connected_components(links.join(hubs, "r"), "l", "hub")
+    labels = nodes.join(found, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias(left), "component", "component_size"
     )
