@@ -23,7 +23,7 @@ from orderly.llm.textbytes import WORD_PATTERN
 from orderly.operators.ranking import global_row_number
 from orderly.sources.scratch import Scratch
 
-CELLS = 1 << 16
+CELLS = 1 << 12
 WEIGHTS = (3.0, 1.0, 2.0)
 TOTAL_SHARE = 1.5
 MAX_EPOCHS = 2.0

@@ -7,16 +7,15 @@ costs about the square root. Two documents at the threshold share a key with
 probability 0.9999; closer ones with more.
 
 Equal sets collapse into one class first, so exact copies cost nothing later.
-Candidates are then confirmed on their full shingle sets, in three steps that
-keep large groups of near copies cheap without leaving out a pair:
-
-1. every class against the least class that shares a key with it;
-2. classes whose group is still open against their most similar candidate in
-   another group;
-3. all candidate pairs that still lie in different groups.
-
-Pairs inside a group that is already connected need no comparison. Texts are
-read where they lie, and only those of candidates are shuffled.
+Candidates are then confirmed on their full shingle sets: first every class
+against the least class that shares a key with it, which settles most groups
+of copies. In further turns, classes under one key are sorted by a sketch of
+their sets, so that similar ones stand together, and compared with the most
+similar of the ``NEAR`` classes before them that are not in their group yet.
+Every turn sorts anew, until ``QUIET_TURNS`` in a row find no link. So the work
+grows with the number of classes, not with the square of a group.
+
+Texts are read where they lie, and only those of candidates are shuffled.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderly.llm.idfilter import possible_rows
@@ -43,7 +42,12 @@ MINHASHES = 2 * COLLECTION * HASHES_PER_KEY
 # Of 32 two-bit sketches a pair at the threshold differs in 3.6 on average,
 # with a deviation of 1.8; more than 14 differences rule it out.
 MAX_SKETCH_DIFFERENCES = 14
-COMPARISONS_PER_TASK = 2000
+COMPARISONS_PER_TASK = 500
+NEAR = 16
+PART_CLASSES = 4096
+TESTS_PER_KEY = 2
+QUIET_TURNS = 2
+TESTS_PER_TURN = 4
 
 _SEEDS = mix64(np.arange(1, MINHASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -54,7 +58,8 @@ def _signature(shingles: np.ndarray) -> tuple:
     """Size, digest, both key collections and sketch of one shingle set."""
     if not len(shingles):
         return 0, b"", [], [], 0
-    least = np.array([mix64(shingles * seed).min() >> np.uint64(32) for seed in _SEEDS], dtype=np.uint64)
+    # Shingle hashes are mixed already, so an odd factor gives a new order.
+    least = mix64(np.array([(shingles * seed).min() for seed in _SEEDS])) >> np.uint64(32)
     keys = (least[0::2] << np.uint64(32) | least[1::2]).view(np.int64)
     bits = (least & np.uint64(3)) << (np.arange(MINHASHES, dtype=np.uint64) * np.uint64(2))
     digest = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
@@ -120,37 +125,50 @@ def confirm(docs: DataFrame, pairs: DataFrame, percent: int = THRESHOLD_PERCENT)
     )
 
 
-def _candidates(members: DataFrame, groups: DataFrame | None, tested: DataFrame) -> DataFrame:
-    """Pairs in different groups that share a key and may be similar enough,
-    with the number of sketch bits they differ in."""
-    found = members.withColumn("group", F.col("id"))
-    if groups is not None:
-        found = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
-            "group", F.coalesce("component", "id")
-        ).drop("component")
-    # Every pair across groups has a side outside the hub's own group.
-    hub_groups = found.where("id = hub").select("key", F.col("group").alias("hub_group"))
-    outside = found.join(hub_groups, "key").where("group != hub_group").select(
-        "key", F.col("id").alias("x"), F.col("group").alias("x_group"),
-        F.col("n").alias("x_n"), F.col("sketch").alias("x_sketch"),
+def _neighbours(members: DataFrame, groups: DataFrame, tested: DataFrame, turn: int) -> DataFrame:
+    """Pairs to test next: classes that stand together under a key, may be
+    similar enough, lie in different groups and were not compared before. Of
+    the pairs between the same two groups, the most similar ones."""
+    found = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "group", F.coalesce("component", "id")
     )
-    changed = F.col("sketch").bitwiseXOR(F.col("x_sketch"))
-    pairs_of_bits = F.shiftrightunsigned(changed, 1).bitwiseOR(changed).bitwiseAND(F.lit(0x5555555555555555))
-    return (
-        outside.join(found, "key")
-        .where((F.col("group") != F.col("x_group"))
-               & (100 * F.least("n", "x_n") >= THRESHOLD_PERCENT * F.greatest("n", "x_n"))
-               & (F.bit_count(pairs_of_bits) <= MAX_SKETCH_DIFFERENCES))
-        .select(F.least("id", "x").alias("hub"), F.greatest("id", "x").alias("id"),
-                F.bit_count(pairs_of_bits).alias("differences"))
+    rotation = turn * 14 % 64
+    rotated = F.shiftleft("sketch", rotation).bitwiseOR(F.shiftrightunsigned("sketch", 64 - rotation))
+    part = F.pmod(F.xxhash64("id", F.lit(turn)), F.ceil(F.col("rows") / PART_CLASSES))
+    together = Window.partitionBy("key", part)
+    before = together.orderBy(rotated, "id").rowsBetween(-NEAR, -1)
+
+    def differences(other: Column) -> Column:
+        changed = F.col("sketch").bitwiseXOR(other["sketch"])
+        either = F.shiftrightunsigned(changed, 1).bitwiseOR(changed)
+        return F.bit_count(either.bitwiseAND(F.lit(0x5555555555555555)))
+
+    def possible(other: Column) -> Column:
+        sizes_fit = 100 * F.least("n", other["n"]) >= THRESHOLD_PERCENT * F.greatest("n", other["n"])
+        return (F.col("group") != other["group"]) & sizes_fit & (differences(other) <= MAX_SKETCH_DIFFERENCES)
+
+    pairs = (
+        found.withColumn("mixed", F.min("group").over(together) != F.max("group").over(together))
+        .withColumn("others", F.collect_list(F.struct("id", "n", "sketch", "group")).over(before))
+        .where("mixed")
+        .withColumn("other", F.explode(F.slice(F.array_sort(F.transform(
+            F.filter("others", possible), lambda o: F.struct(differences(o).alias("differences"), o["id"].alias("id"), o["group"].alias("group"))
+        )), 1, TESTS_PER_KEY)))
+        .select(
+            F.least("id", "other.id").alias("hub"), F.greatest("id", "other.id").alias("id"),
+            F.least("group", "other.group").alias("g"), F.greatest("group", "other.group").alias("h"),
+            "other.differences",
+        )
         .distinct()
         .join(tested, ["hub", "id"], "left_anti")
     )
+    closest = Window.partitionBy("g", "h").orderBy("differences", "hub", "id")
+    return pairs.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= TESTS_PER_TURN).select("hub", "id")
 
 
-def similar_links(docs: DataFrame, classes: DataFrame) -> DataFrame | None:
+def similar_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Confirmed links that connect every group of near duplicates, between
-    ``classes`` (id, n, a, b, sketch); None if there are none."""
+    ``classes`` (id, n, a, b, sketch)."""
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     keyed = (
         classes.select("id", "n", "sketch", F.posexplode("a").alias("i", "left"), "b")
@@ -158,21 +176,22 @@ def similar_links(docs: DataFrame, classes: DataFrame) -> DataFrame | None:
         .select("id", "n", "sketch", F.xxhash64("i", "left", "j", "right").alias("key"))
     )
     shared = keyed.groupBy("key").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    members = scratch.save(keyed.join(shared.select("key", "hub"), "key"))
+    members = scratch.save(keyed.join(shared, "key"))
 
     nearest = members.where("id != hub").groupBy("id").agg(F.min("hub").alias("hub")).select("hub", "id")
-    tested = scratch.save(nearest)
-    links = scratch.save(confirm(docs, tested))
-    for best_only in (True, False):
+    pairs = tested = scratch.save(nearest)
+    links = scratch.save(confirm(docs, pairs))
+    turn = quiet = 0
+    while quiet < QUIET_TURNS:
+        turn += 1
         groups = connected_components(links, "hub", "id")
-        open_pairs = _candidates(members, groups, tested)
-        if best_only:
-            open_pairs = open_pairs.groupBy("id").agg(F.min_by("hub", F.struct("differences", "hub")).alias("hub"))
-        pairs = scratch.save(open_pairs.select("hub", "id"))
+        pairs = scratch.save(_neighbours(members, groups, tested, turn))
         if pairs.isEmpty():
-            break
-        links = scratch.save(links.union(confirm(docs, pairs)))
-        tested = tested.union(pairs)
+            quiet += 1
+            continue
+        found = scratch.save(confirm(docs, pairs))
+        quiet = quiet + 1 if found.isEmpty() else 0
+        links, tested = links.union(found), tested.union(pairs)
     return links
 
 

@@ -2,9 +2,9 @@
 
 A unigram tokenizer splits a word into the pieces with the greatest total
 log-probability. The forward pass over a word only looks back, so words with a
-common prefix share its scores: the distinct words of a task are kept in a
-trie whose nodes hold the best score and piece count up to there. A word's
-count is read at its last node.
+common prefix share its scores. The distinct words of a task form a trie; it
+is walked depth first, every shared prefix is scored once, and a word's piece
+count is read and stored at its last character.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +23,8 @@ from orderly.llm.textbytes import WORD_PATTERN
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
-MAX_NODES = 300_000
-TEXTS_AT_A_TIME = 256
+MAX_WORDS = 500_000
+TEXTS_AT_A_TIME = 1000
 UNKNOWN_BYTE = -20.0
 
 
@@ -44,59 +44,56 @@ def load_pieces(path: str) -> dict[str, float]:
     return {model.id_to_piece(i): -math.log(r) - total for r, i in enumerate(ranked, 1)}
 
 
-class PrefixScores:
-    """A trie of words with the forward scores of every prefix.
+class WordCounter:
+    """Piece counts of distinct words.
 
-    A node is ``[children, score, count]``. Characters without a piece cost
-    one token per UTF-8 byte. When the trie exceeds ``max_nodes`` it starts
-    anew, which bounds memory and changes no count.
+    New words are walked in sorted order, which is the trie's depth-first
+    order: only the scores along the current branch are held, and a word
+    starts where it leaves the one before it. Characters without a piece cost
+    one token per UTF-8 byte. When more than ``max_words`` counts are stored
+    they are dropped, which bounds memory and changes no count.
     """
 
-    def __init__(self, pieces: dict[str, float], max_nodes: int = MAX_NODES):
+    def __init__(self, pieces: dict[str, float], max_words: int = MAX_WORDS):
         self._pieces = pieces
-        self._longest = max(map(len, pieces), default=1)
-        self._tails = {}  # by last character, the lengths of pieces ending in it
+        lengths: dict[str, set[int]] = {}  # by a piece's last characters, how long it can be
         for piece in pieces:
-            self._tails.setdefault(piece[-1], set()).add(len(piece))
-        self._tails = {c: sorted(lengths) for c, lengths in self._tails.items()}
-        self._max_nodes = max_nodes
-        self._reset()
-
-    def _reset(self) -> None:
-        self._root = [{}, 0.0, 0]
-        self.nodes = 1
-
-    def count(self, word: str) -> int:
-        """Pieces of the best split of ``word``; 0 for an empty one."""
-        if self.nodes > self._max_nodes:
-            self._reset()
-        node = self._root
-        path = [node]
-        depth = 0
-        for depth, char in enumerate(word, 1):
-            found = node[0].get(char)
-            if found is None:
-                found = node[0][char] = self._score(word, depth, path)
-                self.nodes += 1
-            node = found
-            path.append(node)
-            if depth >= self._longest:
-                path[depth - self._longest] = None  # out of reach of any piece
-        return node[2]
-
-    def _score(self, word: str, end: int, path: list) -> list:
-        size = len(word[end - 1].encode("utf-8", "surrogatepass"))
-        before = path[end - 1]
-        best, count = before[1] + UNKNOWN_BYTE * size, before[2] + size
-        for length in self._tails.get(word[end - 1], ()):
-            if length > end:
-                break
-            share = self._pieces.get(word[end - length : end])
-            if share is not None:
-                start = path[end - length]
-                if start[1] + share > best:
-                    best, count = start[1] + share, start[2] + 1
-        return [{}, best, count]
+            if len(piece) > 1:
+                lengths.setdefault(piece[-3:], set()).add(len(piece))
+        self._lengths = {tail: sorted(found) for tail, found in lengths.items()}
+        self._max_words = max_words
+        self.counts: dict[str, int] = {}
+
+    def add(self, words: set[str]) -> None:
+        """Store the counts of ``words``."""
+        if len(self.counts) + len(words) > self._max_words:
+            self.counts = {}
+        pieces, lengths = self._pieces, self._lengths
+        before, scores, counts = "", [0.0], [0]
+        for plain in sorted(words.difference(self.counts)):
+            word = WORD_START + plain
+            shared = len(commonprefix((before, word)))
+            del scores[shared + 1 :], counts[shared + 1 :]
+            for end in range(shared + 1, len(word) + 1):
+                char = word[end - 1]
+                share = pieces.get(char)
+                if share is None:
+                    size = len(char.encode("utf-8", "surrogatepass"))
+                    best, count = scores[-1] + UNKNOWN_BYTE * size, counts[-1] + size
+                else:
+                    best, count = scores[-1] + share, counts[-1] + 1
+                tails = (word[end - 2 : end], word[end - 3 : end]) if end > 2 else (word[:end],)
+                for tail in tails:
+                    for length in lengths.get(tail, ()):
+                        if length > end:
+                            break
+                        share = pieces.get(word[end - length : end])
+                        if share is not None and scores[end - length] + share > best:
+                            best, count = scores[end - length] + share, counts[end - length] + 1
+                scores.append(best)
+                counts.append(count)
+            before = word
+            self.counts[plain] = counts[-1]
 
 
 def count_tokens(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
@@ -105,18 +102,17 @@ def count_tokens(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
     the vocabulary's word mark."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scores = PrefixScores(pieces)
-        words = re.compile(WORD_PATTERN)
+        counter = WordCounter(pieces)
+        pattern = re.compile(WORD_PATTERN)
         for batch in batches:
             for start in range(0, len(batch), TEXTS_AT_A_TIME):
                 part = batch.iloc[start : start + TEXTS_AT_A_TIME]
-                per_text = [Counter(words.findall(text or "")) for text in part["text"]]
-                # In sorted order, neighbours share their longest prefixes.
-                counts = {w: scores.count(WORD_START + w) for w in sorted(set().union(*per_text))}
+                found = [pattern.findall(text or "") for text in part["text"]]
+                counter.add(set().union(*found))
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"].astype("Int64"),
-                    "n_words": [found.total() for found in per_text],
-                    "n_tokens": [sum(counts[w] * n for w, n in found.items()) for found in per_text],
+                    "n_words": [len(words) for words in found],
+                    "n_tokens": [sum(map(counter.counts.__getitem__, words)) for words in found],
                 })
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n_words long, n_tokens long")
