@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 AUDIT_COLUMN = "silver_processed_ts"
 
 # Text accepted as a calendar date: 'YYYY-MM-DD', optionally followed by a
-# ' HH:MM:SS' time of day.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# ' HH:MM:SS' time of day from 00:00:00 to 23:59:59. \z is the very end: $
+# would also accept a newline behind the date.
+DATE_TEXT_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 
 def string_columns(df: DataFrame) -> list[str]:

@@ -99,9 +99,7 @@ def customer_refined(spark, source_dir):
 
 
 # Rows the customer history drops: no key or no sequence value.
-HISTORY_RULES = [
-    Rule("customer_history_key_and_sequence", "customerid IS NOT NULL AND modifieddate IS NOT NULL"),
-]
+HISTORY_RULES = [silver.HISTORY_RULE]
 
 
 def customer_history(spark, source_dir):
@@ -109,10 +107,7 @@ def customer_history(spark, source_dir):
     model = SalesModel(spark, source_dir)
 
     def plan(obs):
-        refined = model.customer_refined.observe(
-            obs, F.count_if(~HISTORY_RULES[0].passes()).alias(HISTORY_RULES[0].name)
-        )
-        return silver.customer_history(refined)
+        return silver.customer_history(model.customer_refined.observe(obs, *silver.history_counts()))
 
     return write_with_expectations(_store(spark), "silver_customer_scd", plan, HISTORY_RULES)
 

@@ -120,10 +120,6 @@ def versions_as_of(history: DataFrame, instant) -> DataFrame:
     return history.where(inside).drop(IS_CURRENT)
 
 
-# Largest number of versions of one key for which a range join is used.
-RANGE_JOIN_MAX_VERSIONS = 64
-
-
 def as_of_join(
     facts: DataFrame,
     history: DataFrame,
@@ -131,50 +127,26 @@ def as_of_join(
     fact_time: str,
     history_key: str,
     columns: Sequence[str],
-    max_versions: int = RANGE_JOIN_MAX_VERSIONS,
 ) -> DataFrame:
     """Left-join each fact to the history version whose [valid_from,
     valid_to) contains its time; facts without one (unknown or NULL key,
     time before the first version, or in a gap) get NULLs. Each fact row is
     kept exactly once.
 
-    A range join compares each fact with every version of its key, so its
-    cost is bounded only while keys have few versions. The widest key is
-    measured first (one scalar from an aggregate over the history): up to
-    ``max_versions`` the equi-join with a range condition is used (adaptive
-    execution splits hot fact keys); beyond it, the sort-merge
-    ``as_of_merge``, whose cost does not depend on versions per key.
+    Only the distinct (key, time) pairs of the facts are matched to versions
+    in order (``as_of_merge``). The result is joined back to the facts by
+    equality, which adaptive execution splits for hot keys; whole fact rows
+    are never sorted within a key.
     """
-    widest = history.groupBy(history_key).count().agg(F.max("count")).first()[0] or 0
-    if widest <= max_versions:
-        return as_of_range_join(facts, history, fact_key, fact_time, history_key, columns)
-    return as_of_merge(facts, history, fact_key, fact_time, history_key, columns)
-
-
-def as_of_range_join(
-    facts: DataFrame,
-    history: DataFrame,
-    fact_key: str,
-    fact_time: str,
-    history_key: str,
-    columns: Sequence[str],
-) -> DataFrame:
-    """``as_of_join`` as an equi-join on the key with a range condition."""
-    h = history.select(
-        F.col(history_key).alias("__hk"),
-        F.col(VALID_FROM).alias("__vf"),
-        F.col(VALID_TO).alias("__vt"),
-        *[F.col(c).alias(f"__h_{c}") for c in columns],
-    )
-    t = F.col(fact_time)
-    cond = (
-        (F.col(fact_key) == F.col("__hk"))
-        & (F.col("__vf") <= t)
-        & (F.col("__vt").isNull() | (t < F.col("__vt")))
-    )
-    return facts.join(h, cond, "left").select(
-        *[facts[c] for c in facts.columns], *[F.col(f"__h_{c}").alias(c) for c in columns]
+    moments = facts.select(F.col(fact_key).alias("_key"), F.col(fact_time).alias("_time")).where(
+        "_key IS NOT NULL AND _time IS NOT NULL"
+    ).distinct()
+    matched = as_of_merge(moments, history, "_key", "_time", history_key, columns).select(
+        "_key", "_time", *[F.col(c).alias(f"_version_{c}") for c in columns]
     )
+    return facts.join(
+        matched, (F.col(fact_key) == F.col("_key")) & (F.col(fact_time) == F.col("_time")), "left"
+    ).select(*[facts[c] for c in facts.columns], *[F.col(f"_version_{c}").alias(c) for c in columns])
 
 
 def as_of_merge(

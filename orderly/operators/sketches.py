@@ -1,24 +1,10 @@
-"""Approximate aggregates for large data.
-
-Distinct counts and percentiles use Spark's built-in HyperLogLog++ and
-Greenwald-Khanna sketches, which merge map-side. Heavy hitters use a
-one-pass partitioned lossy count: each partition counts its values and
-keeps only those reaching ``error`` of its own row count, so at most
-1/``error`` candidates per partition cross the shuffle. A value's estimate
-undercounts by at most ``error * n`` in total, which gives the guarantees
-stated on ``heavy_hitters``.
-"""
+"""Frequent values of a column."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderly.session import shared_dir
-
 
 def heavy_hitters(
     df: DataFrame, column: str, support: float = 0.01, error: float = 0.005, name: str = "approx_count"
@@ -27,42 +13,11 @@ def heavy_hitters(
 
     Guarantees, with n the number of non-NULL values: every value with at
     least ``support * n`` rows is reported; none with fewer than
-    ``(support - error) * n``; each estimate is within ``error * n`` below
-    the true count.
+    ``(support - error) * n``. The counts are exact: a grouped count combines
+    map-side and spills, so a sketch would save nothing.
     """
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
-    values = df.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
-    value_type = values.schema["value"].dataType.simpleString()
-
-    def local_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        n = 0
-        for pdf in batches:
-            n += len(pdf)
-            vc = pdf["value"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if n == 0:
-            return
-        kept = counts[counts >= error * n]
-        yield pd.DataFrame(
-            {"value": kept.index.to_numpy(), "cnt": kept.to_numpy().astype("int64"), "part_n": 0}
-        )
-        yield pd.DataFrame({"value": [None], "cnt": [0], "part_n": [n]}).astype({"cnt": "int64", "part_n": "int64"})
-
-    # The candidates are small (at most 1/error + 1 rows per partition);
-    # checkpointing them keeps the scan of the input to a single pass while
-    # both the total and the estimates are read from them.
-    shared_dir(df.sparkSession)
-    candidates = values.mapInPandas(
-        local_counts, schema=f"value {value_type}, cnt long, part_n long"
-    ).checkpoint(eager=True)
-    total = candidates.agg(F.sum("part_n")).scalar()
-    estimates = (
-        candidates.where(F.col("part_n") == 0)
-        .groupBy("value")
-        .agg(F.sum("cnt").alias(name))
-    )
-    return estimates.where(F.col(name) >= F.lit(support - error) * total).select(
-        F.col("value").alias(column), F.col(name).cast("long")
-    )
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(name))
+    total = counts.agg(F.sum(name)).scalar()
+    return counts.where(F.col(name) >= F.lit(support) * total).select(column, name)

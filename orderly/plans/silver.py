@@ -82,6 +82,15 @@ def customer_refined(clean_customer: DataFrame, observation: Observation | str |
     return refine_customers(expect(clean_customer, CUSTOMER_RULES, observation))
 
 
+# The history drops refined customers without a key or a sequence value.
+HISTORY_RULE = Rule("customer_history_key_and_sequence", "customerid IS NOT NULL AND modifieddate IS NOT NULL")
+
+
+def history_counts() -> list[Column]:
+    """Aggregates to observe on the history's input: rows it will drop."""
+    return [F.count_if(~HISTORY_RULE.passes()).alias(HISTORY_RULE.name)]
+
+
 def customer_history(refined: DataFrame) -> DataFrame:
     """Type-2 history of refined customers by customerid and modifieddate."""
     return scd2_history(

@@ -105,10 +105,9 @@ def shuffle_partitions_for(
     target_bytes: int = 256 * 1024 * 1024,
     expansion: float = 3.0,
     minimum: int = 8,
-    maximum: int = 50_000,
 ) -> int:
     """Initial shuffle partitions so each holds about ``target_bytes`` of
     decompressed rows (Parquet typically expands ``expansion`` times in
     memory); adaptive execution then coalesces small ones."""
     wanted = int(size_bytes * expansion // target_bytes) + 1
-    return max(minimum, min(maximum, wanted))
+    return max(minimum, wanted)

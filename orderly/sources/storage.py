@@ -36,13 +36,19 @@ class TableStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def exists(self, table: str) -> bool:
+    def has_path(self, table: str) -> bool:
+        """Whether a file or folder lies at the table's path."""
         jvm = self.spark.sparkContext._jvm
         jsc = self.spark.sparkContext._jsc
         hpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
         fs = hpath.getFileSystem(jsc.hadoopConfiguration())
         return fs.exists(hpath)
 
+    def exists(self, table: str) -> bool:
+        """Whether a write to the table has been committed. A folder that a
+        failed first write left behind does not count."""
+        return self.has_path(f"{table}/_SUCCESS") or self.has_path(f"{table}/_spark_metadata")
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.path(table))
 

@@ -153,5 +153,12 @@ def test_shuffle_partitions_follow_input_size(spark):
     size = input_bytes(spark, [f"{data_dir('sf0.001')}/bronze_orderdetail.parquet"])
     assert size > 0
     assert shuffle_partitions_for(size) == 8
-    assert shuffle_partitions_for(100 * 1024**4) == 50_000
+    assert shuffle_partitions_for(100 * 1024**4) == 3 * 100 * 1024**4 // (256 * 1024**2) + 1
     assert shuffle_partitions_for(10 * 1024**3) == 121
+
+
+def test_date_text_ends_with_the_date_or_a_real_time(spark):
+    texts = ["2024-01-02", "2024-01-02 23:59:59", "2024-01-02\n", "2024-01-02 99:99:99", "2024-01-02 24:00:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "shipdate string")
+    got = [r.shipdate for r in parse_date_columns(df).collect()]
+    assert got == [dt.date(2024, 1, 2)] * 2 + [None] * 3

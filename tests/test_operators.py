@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderly.operators.components import bipartite_components
 from orderly.operators.dedupe import first_by_key, latest_by_key
 from orderly.operators.hierarchy import walk_to_root
-from orderly.operators.history import as_of_join, as_of_merge, as_of_range_join, next_in_key, scd2_history
+from orderly.operators.history import as_of_join, as_of_merge, next_in_key, scd2_history
 from orderly.operators.ranking import global_row_number, ntile_of, ntile_scores
 from orderly.operators.sketches import heavy_hitters
 
@@ -87,7 +87,7 @@ def test_as_of_join_keeps_each_fact_once(spark):
     facts = spark.createDataFrame(
         [(1, ts(3)), (1, ts(10)), (1, ts(50)), (2, ts(1)), (3, ts(4)), (None, ts(4))], "k int, t timestamp"
     )
-    for join in (as_of_merge, as_of_range_join):
+    for join in (as_of_merge, as_of_join):
         got = sorted(
             (r.k if r.k is not None else -1, r.t, r.v)
             for r in join(facts, hist, "k", "t", "k", ["v"]).collect()
@@ -179,6 +179,14 @@ def test_components_match_union_find(spark):
     assert got == brute_components(pairs)
 
 
+def test_components_of_a_long_descending_chain(spark):
+    n = 400
+    pairs = [(n - i, i) for i in range(n)] + [(n - i - 1, i) for i in range(n - 1)]
+    df = spark.createDataFrame(pairs, "customerid int, addressid int")
+    found = bipartite_components(df, "customerid", "addressid").collect()
+    assert {(r.component, r.component_size) for r in found} == {(1, n)}
+
+
 def test_heavy_hitters_guarantees(spark):
     rng = random.Random(1)
     values = [703] * 3000 + [rng.choice([1, 2, 3]) for _ in range(800)]
@@ -221,6 +229,6 @@ def test_as_of_join_matches_brute_force_with_hot_key(spark):
         return None
 
     want = {i: expected(k, when) for i, k, when in fact_rows}
-    for join in (as_of_join, as_of_merge, as_of_range_join):
+    for join in (as_of_join, as_of_merge):
         got = {r.id: r.v for r in join(facts, hist, "k", "t", "k", ["v"]).collect()}
         assert got == want, join.__name__

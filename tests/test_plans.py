@@ -32,12 +32,12 @@ def test_no_python_in_plan(spark, name):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
-def test_heavy_hitters_use_one_arrow_batch_pass(spark):
+def test_heavy_hitters_need_no_python(spark):
     from orderly.operators.sketches import heavy_hitters
 
     df = SalesModel(spark, data_dir("sf0.001")).clean("orderdetail")
     plan = plan_of(heavy_hitters(df, "productid"))
-    assert "BatchEvalPython" not in plan
+    assert not any(node in plan for node in PYTHON_NODES), plan
 
 
 def test_top_k_is_limited_before_the_shuffle(spark):
