@@ -70,7 +70,8 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, total_share: float, max_epoch
              seed: int = 17) -> DataFrame:
     """One row per source: its size, its target, how often every text is taken
     (``whole``) and which texts are taken once more: those drawn below
-    ``below``, plus a few single ones (``extra``) that fill the rest.
+    ``below``, plus a few single ones (``extra``) that fill the rest; or, with
+    ``but``, all except these.
 
     ``sizes`` has columns source, id, size. The row count is the number of
     sources, whatever the number of texts.
@@ -89,6 +90,10 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, total_share: float, max_epoch
         F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
         .cast("int").alias("whole"),
     ).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
+    # Above half of the words it is easier to draw the texts to leave out.
+    targets = targets.withColumn("but", F.col("rest") > F.col("source_size") / 2).withColumn(
+        "rest", F.when(F.col("but"), F.col("source_size") - F.col("rest")).otherwise(F.col("rest"))
+    )
 
     # Texts in drawn order, as far as they fit: at most CELLS sums per source.
     cells = sizes.groupBy("source", _draw(seed).alias("cell")).agg(F.sum("size").alias("size"))
@@ -101,7 +106,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, total_share: float, max_epoch
     )
     plan = scratch.save(
         targets.join(fitting.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")), "left")
-        .select("source", "source_size", "target", "whole",
+        .select("source", "source_size", "target", "whole", "but",
                 (F.coalesce("last", F.lit(-1)) + 1).alias("below"),
                 (F.col("rest") - F.coalesce("filled", F.lit(0))).alias("gap"))
     )
@@ -123,7 +128,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, total_share: float, max_epoch
         ))
     )
     return scratch.save(filled.select(
-        "source", "source_size", "target", "whole", "below",
+        "source", "source_size", "target", "whole", "but", "below",
         F.coalesce("extra", F.expr("cast(array() AS array<bigint>)")).alias("extra"),
     ))
 
@@ -137,7 +142,7 @@ def apply_mix(texts: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
         texts.alias("t")
         .join(plan.withColumnRenamed("source", "_source"), F.col("t.source").eqNullSafe(F.col("_source")))
         .select(*columns, "source_size", "target",
-                (F.col("whole") + F.when(chosen, 1).otherwise(0)).alias("epochs"))
+                (F.col("whole") + F.when(chosen != F.col("but"), 1).otherwise(0)).alias("epochs"))
     )
 
 

@@ -16,7 +16,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,34 +29,68 @@ from orderly.sources.scratch import Scratch
 CAPACITY = 2048
 SEPARATOR = 0
 GROUP_PIECES = 100_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
+WORDS_AT_A_TIME = 5000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
 
 
 class WordEncoder:
-    """Token ids of texts, for tokenizers that drop white space and never join
-    across it: each distinct word is encoded once and then looked up."""
+    """Token ids of texts, for tokenizers that drop white space, never join
+    across it and mark the last token of a unit (a run of letters, or of
+    signs): each distinct word is encoded once and then looked up."""
 
     def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._words = re.compile(WORD_PATTERN)
-        self._ids: dict[str, tuple[int, ...]] = {}
+        self._ids: dict[str, bytes] = {}
         self._cached_words = cached_words
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_unit = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends_unit[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _store(self, words: list[str]) -> None:
+        """Encode new words. Those with one or two units, as most have, are
+        encoded as one text and told apart by the units' ends."""
+        plain, units, others = [], [], []
+        for word in words:
+            if word.isalpha():
+                plain.append(word)
+                units.append(1)
+            elif word[-1] in ".,;:!?|" and word[:-1].isalpha():
+                plain.append(word)
+                units.append(2)
+            else:
+                others.append(word)
+        if plain:
+            found = self._tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0]
+            ids = np.array(found.ids, dtype="<u4")
+            ends = np.flatnonzero(self._ends_unit[ids]) + 1
+            if len(ends) == sum(units):
+                data, start = ids.tobytes(), 0
+                for word, end in zip(plain, (4 * ends[np.cumsum(units) - 1]).tolist()):
+                    self._ids[word] = data[start:end]
+                    start = end
+            else:  # lower-casing split a letter in two
+                others += plain
+        if others:
+            for word, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+                self._ids[word] = np.array(found.ids, dtype="<u4").tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         words = self._words.findall(text or "")
-        new = [w for w in set(words) if w not in self._ids]
-        if len(self._ids) + len(new) > self._cached_words:
-            self._ids = {}
-            new = list(set(words))
-        if new:
-            for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self._ids[word] = tuple(found.ids)
-        return np.fromiter(chain.from_iterable(map(self._ids.__getitem__, words)), dtype=np.uint32)
+        new = list(set(words).difference(self._ids))
+        for start in range(0, len(new), WORDS_AT_A_TIME):
+            self._store(new[start : start + WORDS_AT_A_TIME])
+        ids = np.frombuffer(b"".join(map(self._ids.__getitem__, words)), dtype="<u4")
+        if len(self._ids) > self._cached_words:
+            # Common words came early and stay.
+            for word in new:
+                del self._ids[word]
+        return ids
 
 
 def cut_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
@@ -70,6 +103,7 @@ def cut_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY, wi
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per Spark task
         encoder = WordEncoder(definition)
         for batch in batches:
             rows = []
