@@ -16,6 +16,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -93,6 +94,13 @@ class WordEncoder:
         return ids
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """The encoder of this worker process, kept for its later tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per Spark task
+    return WordEncoder(definition)
+
+
 def cut_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
     """Tokenize ``docs`` (doc_id, text) and cut what exceeds the capacity.
 
@@ -103,8 +111,7 @@ def cut_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY, wi
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per Spark task
-        encoder = WordEncoder(definition)
+        encoder = _encoder(definition)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
