@@ -36,18 +36,24 @@ class TableStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _file_system(self, table: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(table))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
     def has_path(self, table: str) -> bool:
         """Whether a file or folder lies at the table's path."""
-        jvm = self.spark.sparkContext._jvm
-        jsc = self.spark.sparkContext._jsc
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = hpath.getFileSystem(jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        fs, path = self._file_system(table)
+        return fs.exists(path)
 
     def exists(self, table: str) -> bool:
-        """Whether a write to the table has been committed. A folder that a
-        failed first write left behind does not count."""
-        return self.has_path(f"{table}/_SUCCESS") or self.has_path(f"{table}/_spark_metadata")
+        """Whether a write to the table has been committed: it left a success
+        mark, a stream's log, or partitions (a dynamic overwrite leaves only
+        these). A folder that a failed first write left behind does not count."""
+        fs, path = self._file_system(table)
+        if not fs.exists(path):
+            return False
+        names = [status.getPath().getName() for status in fs.listStatus(path)]
+        return any(n in ("_SUCCESS", "_spark_metadata") or "=" in n for n in names)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.path(table))
