@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,74 +25,82 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderly.llm.tables import read_table
-from orderly.llm.textbytes import WORD_PATTERN
+from orderly.llm.textbytes import encode as encode_text
 from orderly.sources.scratch import Scratch
 
 CAPACITY = 2048
 SEPARATOR = 0
 GROUP_PIECES = 100_000
-CACHED_WORDS = 100_000
-WORDS_AT_A_TIME = 5000
+CACHED_WORDS = 250_000
+ACCENTED = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
 
 
+def _packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _Recent(dict):
+    """What ``make`` returns for a key, kept while the key is in use: once
+    ``limit`` keys are new or used again, those unused since the last time go."""
+
+    def __init__(self, make: Callable, limit: int):
+        self._make, self._limit, self._older = make, limit, {}
+
+    def __missing__(self, key):
+        if len(self) >= self._limit:
+            self._older = dict(self)
+            self.clear()
+        value = self._older.get(key)
+        if value is None:
+            value = self._make(key)
+        self[key] = value
+        return value
+
+
 class WordEncoder:
-    """Token ids of texts, for tokenizers that drop white space, never join
-    across it and mark the last token of a unit (a run of letters, or of
-    signs): each distinct word is encoded once and then looked up."""
+    """Token ids of texts, word by word, for a tokenizer that lower-cases,
+    drops white space and splits words into runs of letters, runs of signs and
+    single digits, each merged from its UTF-8 bytes on its own.
+
+    Most words are letters with signs behind them. Their runs go straight to
+    the tokenizer's merges; the full tokenizer takes all other words."""
 
     def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._words = re.compile(WORD_PATTERN)
-        self._ids: dict[str, bytes] = {}
-        self._cached_words = cached_words
-        vocabulary = self._tokenizer.get_vocab()
-        self._ends_unit = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self._ends_unit[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-
-    def _store(self, words: list[str]) -> None:
-        """Encode new words. Those with one or two units, as most have, are
-        encoded as one text and told apart by the units' ends."""
-        plain, units, others = [], [], []
-        for word in words:
-            if word.isalpha():
-                plain.append(word)
-                units.append(1)
-            elif word[-1] in ".,;:!?|" and word[:-1].isalpha():
-                plain.append(word)
-                units.append(2)
-            else:
-                others.append(word)
+        self._special = [str(t.content).lower().encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._merge = self._tokenizer.model.tokenize
+        self._plain = re.compile(rf"([a-z{ACCENTED}]*)([!-/:-@\[-`{{-~]*)").fullmatch
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._accents = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in ACCENTED}
+        self._runs = _Recent(self._encode_run, cached_words)
+        self._words = _Recent(self._encode_word, cached_words)
+
+    def _encode_run(self, run: str) -> bytes:
+        if not run.isascii():
+            run = run.translate(self._accents)
+        return _packed([token.id for token in self._merge(run)])
+
+    def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "surrogatepass")
+        plain = self._plain(text.lower())
         if plain:
-            found = self._tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0]
-            ids = np.array(found.ids, dtype="<u4")
-            ends = np.flatnonzero(self._ends_unit[ids]) + 1
-            if len(ends) == sum(units):
-                data, start = ids.tobytes(), 0
-                for word, end in zip(plain, (4 * ends[np.cumsum(units) - 1]).tolist()):
-                    self._ids[word] = data[start:end]
-                    start = end
-            else:  # lower-casing split a letter in two
-                others += plain
-        if others:
-            for word, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-                self._ids[word] = np.array(found.ids, dtype="<u4").tobytes()
+            letters, signs = plain.groups()
+            return (self._runs[letters] if letters else b"") + (self._runs[signs] if signs else b"")
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode(self, text: str | None) -> np.ndarray:
-        words = self._words.findall(text or "")
-        new = list(set(words).difference(self._ids))
-        for start in range(0, len(new), WORDS_AT_A_TIME):
-            self._store(new[start : start + WORDS_AT_A_TIME])
-        ids = np.frombuffer(b"".join(map(self._ids.__getitem__, words)), dtype="<u4")
-        if len(self._ids) > self._cached_words:
-            # Common words came early and stay.
-            for word in new:
-                del self._ids[word]
-        return ids
+        data = encode_text(text)
+        # Bytes are lower-cased from A to Z only, and split at spaces and the
+        # controls 9 to 13 only. Special tokens keep their case.
+        lowered = data.lower()
+        words = (data if any(token in lowered for token in self._special) else lowered).split()
+        return np.frombuffer(b"".join(map(self._words.__getitem__, words)), dtype="<u4")
 
 
 @lru_cache(maxsize=1)

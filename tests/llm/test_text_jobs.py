@@ -142,6 +142,8 @@ def test_pieces_equal_the_tokenizer(spark):
     rng = random.Random(4)
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     texts = ODD_TEXTS + ["Don't stop, it's 3rd <|endoftext|> now", "ΑΣ ΟΔΟΣ é"] + [invented(rng, 900) for _ in range(40)]
+    texts += ["<|ENDOFTEXT|> NOW 'S $'s", "É, E\u0301. Straße ẞ İ I\u0307", "x\xa0y \u3000 a\x1cb \x7f",
+              "(a) b!? c... ?! a--b 12,5%", "日本語 🙂a ½ œuf Å \u212a"]
     with open(path, encoding="utf-8") as file:
         rows = packing.cut_documents(documents(spark, texts), file.read()).orderBy("doc_id", "piece").collect()
     ids = {}
