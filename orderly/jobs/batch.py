@@ -495,6 +495,13 @@ def category_revenue_latest(spark, source_dir):
     return analytics.category_revenue_latest(m.order_product_fact_latest, categories)
 
 
+def region_revenue_current(spark, source_dir):
+    """Regional revenue of the revision-free fact, once per current address of its customer."""
+    return gold.revenue_by_region(
+        SalesModel(spark, source_dir).order_product_fact_latest, customer_address_current(spark, source_dir)
+    )
+
+
 def customer_address_current(spark, source_dir):
     """Current customers with the latest rows of the addresses they use."""
     m = SalesModel(spark, source_dir)

@@ -40,20 +40,28 @@ class TableStore:
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(table))
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
-    def has_path(self, table: str) -> bool:
-        """Whether a file or folder lies at the table's path."""
+    def names(self, table: str) -> list[str]:
+        """Names of the files and folders in the table's folder, none if it is missing."""
         fs, path = self._file_system(table)
-        return fs.exists(path)
+        return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+
+    def delete(self, table: str) -> None:
+        """Delete a table. For callers that wrote it themselves in this run."""
+        fs, path = self._file_system(table)
+        fs.delete(path, True)
+
+    def publish(self, written: str, table: str) -> None:
+        """Move a completely written table to its final name in one step."""
+        fs, target = self._file_system(table)
+        fs.mkdirs(target.getParent())
+        if not fs.rename(self._file_system(written)[1], target):
+            raise OSError(f"could not publish {target}")
 
     def exists(self, table: str) -> bool:
         """Whether a write to the table has been committed: it left a success
         mark, a stream's log, or partitions (a dynamic overwrite leaves only
         these). A folder that a failed first write left behind does not count."""
-        fs, path = self._file_system(table)
-        if not fs.exists(path):
-            return False
-        names = [status.getPath().getName() for status in fs.listStatus(path)]
-        return any(n in ("_SUCCESS", "_spark_metadata") or "=" in n for n in names)
+        return any(n in ("_SUCCESS", "_spark_metadata") or "=" in n for n in self.names(table))
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.path(table))

@@ -1,17 +1,21 @@
-"""Starting streams and persisting per-batch metrics."""
+"""Starting streams and storing micro-batches with their expectation counts."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderly.functions.quality import Rule
-from orderly.sources.metrics import has_metrics, record_metrics
+from orderly.functions.quality import Rule, expect, violation_metrics
+from orderly.sources.metrics import record_metrics
 from orderly.sources.storage import TableStore
 
+BATCH = "batch_id"
+
+
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet folder as a stream of appended files."""
     reader = spark.readStream.schema(schema)
@@ -30,25 +34,29 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return query
 
 
-def record_observed_metrics(
-    query: StreamingQuery,
-    store: TableStore,
-    table: str,
-    observation_name: str,
+def append_with_expectations(
+    pairs: DataFrame,
+    batch_id: int,
     rules: Sequence[Rule],
+    finish: Callable[[DataFrame], DataFrame],
+    sink: TableStore,
+    metrics: TableStore,
+    table: str,
 ) -> None:
-    """Store the expectation counts a query observed, per (table, batch,
-    rule); a replayed batch replaces its earlier rows.
+    """Store one micro-batch: its rows that pass the drop rules, after
+    ``finish``, as partition ``batch_id`` of ``sink``, and its violation counts.
 
-    When a restart replays a batch that the sink had already committed,
-    Spark skips executing it and reports no input rows; the counts stored
-    for that batch are then kept instead of being replaced by zeros.
+    Rows are written aside and appear in one step, and counts replace earlier
+    ones of the batch. Spark commits the batch only afterwards, so a stop at
+    any moment makes it run again without losing or repeating either.
     """
-    for progress in query.recentProgress:
-        observed = (progress.observedMetrics or {}).get(observation_name)
-        if observed is None:
-            continue
-        batch = str(progress.batchId)
-        if progress.numInputRows == 0 and has_metrics(store, table, batch):
-            continue
-        record_metrics(store, table, batch, rules, observed.asDict())
+    target = f"{BATCH}={batch_id}"
+    if sink.names(target):  # stored before a stop; only the counts may be missing
+        counts = pairs.agg(*violation_metrics(rules)).first().asDict()
+    else:
+        observed = Observation()
+        aside = f"_written/{uuid.uuid4().hex}"
+        sink.write(finish(expect(pairs, rules, observed)), aside)
+        sink.publish(aside, target)
+        counts = observed.get
+    record_metrics(metrics, table, str(batch_id), rules, counts)

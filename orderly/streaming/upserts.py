@@ -1,18 +1,17 @@
 """Merging micro-batches into stored tables without a MERGE statement.
 
-Stored tables are Parquet partitioned by ``bucket = pmod(xxhash64(keys),
-n)``. Each batch touches only the buckets of its keys: the stored rows of
-those buckets are read, combined with the batch, reduced, checkpointed to
-the shared folder (cutting the lineage to the files about to be replaced)
-and written back with dynamic partition overwrite. All reductions here are
-idempotent (greatest version wins; one history row per (key, sequence)),
-so replaying a batch changes nothing. Limits: one writer per table, and a
-batch touching most keys rewrites most buckets.
+Rows are dealt to buckets by a hash of their key. A batch reads the stored
+rows of the buckets it touches, combines them with its own, and writes the
+result as a new version beside the old one. A version counts once its write is
+complete, so a stop at any moment leaves the former rows in place. All
+reductions here are idempotent (greatest version wins; one history row per
+(key, sequence)), so replaying a batch changes nothing. Limits: one writer per
+table, and a batch touching most keys rewrites most buckets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +21,6 @@ from orderly.functions.quality import Rule
 from orderly.operators.dedupe import latest_by_key
 from orderly.operators.history import IS_CURRENT, VALID_FROM, VALID_TO, scd2_history
 from orderly.plans.silver import CUSTOMER_RULES, CUSTOMER_TIE_COLUMNS, customer_refined
-from orderly.session import shared_dir
 from orderly.sources.metrics import record_metrics
 from orderly.sources.storage import TableStore
 
@@ -30,39 +28,76 @@ BUCKET = "bucket"
 DEFAULT_BUCKETS = 64
 
 
-def with_bucket(df: DataFrame, keys: Sequence[str], n_buckets: int) -> DataFrame:
-    """Add the storage bucket of each row's key."""
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int"))
-
-
-def merge_buckets(
-    store: TableStore,
-    table: str,
-    batch_rows: DataFrame,
-    keys: Sequence[str],
-    merge: Callable[[DataFrame], DataFrame],
-    n_buckets: int = DEFAULT_BUCKETS,
-    prepare: Callable[[DataFrame], DataFrame] = lambda df: df,
-) -> None:
-    """Merge ``batch_rows`` into ``table``: ``prepare`` brings stored and
-    batch rows to one shape, and ``merge`` reduces their union (without the
-    bucket column) to the new contents of the touched buckets."""
-    rows = with_bucket(batch_rows, keys, n_buckets)
-    touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]  # at most n_buckets ints
-    if not touched:
-        return
-    combined = prepare(rows.drop(BUCKET))
-    if store.exists(table):
-        stored = store.read(table).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-        combined = prepare(stored).unionByName(combined)
-    shared_dir(store.spark)
-    merged = with_bucket(merge(combined), keys, n_buckets).checkpoint(eager=True)
-    store.write(merged, table, mode="overwrite", partition_by=[BUCKET], dynamic=True)
+class BucketTable:
+    """A keyed table stored as ``<version>-<buckets>/bucket=<n>`` folders; the
+    latest complete version of each bucket holds its rows.
+
+    An existing table keeps its number of buckets. Replaced buckets are deleted
+    if this object wrote them; those of earlier runs stay on disk unread.
+    """
+
+    def __init__(self, store: TableStore, table: str, n_buckets: int = DEFAULT_BUCKETS):
+        self.store = store
+        self.table = table
+        complete = self._complete_versions()
+        self.n_buckets = int(complete[0].split("-")[1]) if complete else n_buckets
+        self._own: set[str] = set()
+
+    def _complete_versions(self) -> list[str]:
+        """Names of the completely written versions, latest first."""
+        names = sorted(self.store.names(self.table), reverse=True)
+        return [n for n in names if "_SUCCESS" in self.store.names(f"{self.table}/{n}")]
+
+    def _buckets(self) -> dict[int, str]:
+        """Bucket number -> folder with its current rows."""
+        found: dict[int, str] = {}
+        for version in self._complete_versions():
+            for name in self.store.names(f"{self.table}/{version}"):
+                if name.startswith(f"{BUCKET}="):
+                    found.setdefault(int(name.split("=")[1]), f"{self.table}/{version}/{name}")
+        return found
+
+    def _rows(self, folders: Iterable[str]) -> DataFrame:
+        return self.store.spark.read.parquet(*[self.store.path(f) for f in folders])
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._rows(self._buckets().values())
+
+    def _with_bucket(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(self.n_buckets)).cast("int"))
+
+    def merge(
+        self,
+        batch_rows: DataFrame,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+        prepare: Callable[[DataFrame], DataFrame] = lambda df: df,
+    ) -> None:
+        """Merge ``batch_rows``: ``prepare`` brings stored and batch rows to one
+        shape, and ``merge`` reduces their union to the new rows of the touched
+        buckets."""
+        touched = [r[0] for r in self._with_bucket(batch_rows, keys).select(BUCKET).distinct().collect()]
+        if not touched:  # at most n_buckets numbers
+            return
+        current = self._buckets()
+        replaced = [current[b] for b in touched if b in current]
+        combined = prepare(batch_rows)
+        if replaced:
+            combined = prepare(self._rows(replaced)).unionByName(combined)
+        # Rows of a bucket come together, in as many files as their size needs.
+        merged = self._with_bucket(merge(combined), keys).hint("rebalance", F.col(BUCKET))
+        started = [int(n.split("-")[0]) for n in self.store.names(self.table)]
+        version = f"{self.table}/{max(started, default=0) + 1:09d}-{self.n_buckets}"
+        self.store.write(merged, version, mode="error", partition_by=[BUCKET])
+        for folder in self._own.intersection(replaced):
+            self.store.delete(folder)
+        self._own = self._own.difference(replaced) | {f"{version}/{BUCKET}={b}" for b in touched}
 
 
 def read_merged(store: TableStore, table: str) -> DataFrame:
-    """A merged table without its bucket column."""
-    return store.read(table).drop(BUCKET)
+    """The current rows of a merged table."""
+    return BucketTable(store, table).read()
 
 
 # -- customers ---------------------------------------------------------------------
@@ -92,6 +127,7 @@ def customer_upsert_handler(
     """A ``foreachBatch`` function merging cleaned customer batches."""
     sequence_rule = Rule("modifieddate_not_null", "modifieddate IS NOT NULL")
     rules = [*CUSTOMER_RULES, sequence_rule]
+    target = BucketTable(store, table, n_buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()  # read twice: counts and merge
@@ -101,7 +137,7 @@ def customer_upsert_handler(
                 *[F.count_if(r.fails()).alias(r.name) for r in rules],
             ).first().asDict()
             refined = customer_refined(batch).where(F.col("modifieddate").isNotNull())
-            merge_buckets(store, table, refined, HISTORY_KEYS, merge, n_buckets, prepare=history_payload)
+            target.merge(refined, HISTORY_KEYS, merge, prepare=history_payload)
             record_metrics(store, table, str(batch_id), rules, counts)
         finally:
             batch.unpersist()
@@ -120,7 +156,9 @@ def merge_latest_headers(combined: DataFrame) -> DataFrame:
 
 def header_upsert_handler(store: TableStore, table: str, n_buckets: int = DEFAULT_BUCKETS):
     """A ``foreachBatch`` function merging cleaned header batches by salesorderid."""
+    target = BucketTable(store, table, n_buckets)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_buckets(store, table, batch, ["salesorderid"], merge_latest_headers, n_buckets)
+        target.merge(batch, ["salesorderid"], merge_latest_headers)
 
     return handle

@@ -4,12 +4,15 @@ import datetime as dt
 import uuid
 from decimal import Decimal as D
 
+import pytest
+from pyspark.sql import functions as F
 
 from orderly.functions.cleaning import generic_clean
+from orderly.operators.dedupe import latest_by_key
 from orderly.plans import silver
 from orderly.session import shared_dir
 from orderly.sources.storage import TableStore
-from orderly.streaming import dedupe, dimensions, facts, upserts
+from orderly.streaming import common, dedupe, dimensions, facts, upserts
 from orderly.streaming.common import read_stream, run_available
 from orderly.streaming.silver import clean_stream, run_clean_stream
 
@@ -203,3 +206,73 @@ def test_bronze_tables_as_named_streams(spark):
     ws = workspace(spark)
     run_available(streams["product"].writeStream.format("parquet").option("path", ws.path("p")), ws.path("ck"))
     assert spark.read.parquet(ws.path("p")).count() == spark.read.parquet(f"{folder}/bronze_product.parquet").count()
+
+
+def test_fact_counts_survive_many_batches_and_a_stop(spark, monkeypatch):
+    ws = workspace(spark)
+    h_schema, d_schema = spark.createDataFrame([], HEADER).schema, spark.createDataFrame([], LINE).schema
+    drop_rows(spark, ws.path("h"), [(1, 7, T0, D(20), T0)], HEADER)
+
+    def run():
+        return facts.run_order_fact_stream(
+            clean_stream(read_stream(spark, ws.path("h"), h_schema)),
+            clean_stream(read_stream(spark, ws.path("d"), d_schema, max_files_per_trigger=1)),
+            ws.path("fact"), ws.path("ckpt"), ws,
+        )
+
+    def stored():
+        totals = facts.stream_metric_totals(ws.read("expectation_metrics")).collect()
+        counts = {r.rule: (r.violations, r.kept_rows) for r in totals}
+        return facts.read_order_fact(spark, ws.path("fact")).count(), counts["valid_orderqty"]
+
+    for product in range(5):
+        line = [(1, product, product % 2, D(10), D(0), D(20), T0)]
+        spark.createDataFrame(line, LINE).coalesce(1).write.mode("append").parquet(ws.path("d"))
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        run()
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert stored() == (2, (3, 2))
+
+    def stop(*args):
+        raise RuntimeError("stopped before the counts were stored")
+
+    drop_rows(spark, ws.path("d"), [(1, 9, 4, D(10), D(0), D(20), T0)], LINE)
+    with monkeypatch.context() as patched:
+        patched.setattr(common, "record_metrics", stop)
+        with pytest.raises(Exception, match="stopped before"):
+            run()
+    run()
+    assert stored() == (3, (3, 3))
+
+
+def test_merge_survives_replay_stop_and_another_bucket_count(spark):
+    ws = workspace(spark)
+
+    def newest(rows):
+        return latest_by_key(rows, ["k"], ["v"])
+
+    def failing(rows):
+        error = F.raise_error(F.lit("stopped while writing")).cast("int")
+        return newest(rows).withColumn("v", F.when(F.col("k") == 3, error).otherwise(F.col("v")))
+
+    def merge(table, keys, value, how=newest):
+        table.merge(spark.createDataFrame([(k, value) for k in keys], "k bigint, v int"), ["k"], how)
+
+    def stored():
+        return sorted(map(tuple, upserts.read_merged(ws, "t").select("k", "v").collect()))
+
+    first = upserts.BucketTable(ws, "t", n_buckets=8)
+    merge(first, range(50), 0)
+    merge(first, range(10), 1)
+    want = [(k, int(k < 10)) for k in range(50)]
+    assert stored() == want
+    reopened = upserts.BucketTable(ws, "t", n_buckets=16)
+    merge(reopened, range(10), 1)  # the same batch again
+    assert stored() == want
+    with pytest.raises(Exception, match="stopped while writing"):
+        merge(reopened, range(50), 2, failing)
+    assert stored() == want
+    merge(reopened, range(50), 2)
+    assert stored() == [(k, 2) for k in range(50)]
