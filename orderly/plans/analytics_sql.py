@@ -3,6 +3,7 @@ answer; see ``silver_sql``. The approximate reports have none: their
 tests check the stated error bounds against exact counts instead."""
 
 from orderly.plans.gold_sql import GOLD_CTES
+from orderly.plans.silver_sql import CUSTOMER_ADDRESS_CURRENT_SQL
 
 
 def _with(body: str) -> str:
@@ -174,3 +175,9 @@ FROM order_product_fact_latest f
 LEFT JOIN current_product p ON f.productid = p.productid
 LEFT JOIN current_category c ON p.productcategoryid = c.productcategoryid
 GROUP BY 1, 2""")
+
+REGION_REVENUE_CURRENT_SQL = _with(f"""
+, used_address AS ({CUSTOMER_ADDRESS_CURRENT_SQL})
+SELECT a.countryregion, a.stateprovince, a.city, CAST(sum(f.linetotal) AS DECIMAL(28,4)) AS total_revenue,
+       count(DISTINCT f.salesorderid) AS total_orders
+FROM order_product_fact_latest f LEFT JOIN used_address a ON f.customerid = a.customerid GROUP BY 1, 2, 3""")
