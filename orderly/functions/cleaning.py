@@ -77,6 +77,7 @@ def generic_clean(
     processed_at: Column | None = None,
     date_columns: list[str] | None = None,
     cluster_by: list[str] | None = None,
+    keep_copies: bool = False,
 ) -> DataFrame:
     """The silver recipe: lower-case names, drop exact duplicates, '' to
     NULL, parse date text, stamp the processing time -- in that order, so
@@ -88,10 +89,15 @@ def generic_clean(
     Use it only for keys without hot values -- every row of one key lands
     in one task, which adaptive execution cannot split. By default rows are
     deduplicated on a hash of all columns, which spreads any hot key.
+
+    ``keep_copies`` leaves exact duplicates in, and with them the shuffle out.
+    Use it where copies cannot change the result, as for the latest row per key.
     """
     if cluster_by:
         df = df.repartition(*[F.col(c) for c in cluster_by])
-    df = dedupe_exact(lowercase_names(df))
+    df = lowercase_names(df)
+    if not keep_copies:
+        df = dedupe_exact(df)
     df = empty_to_null(df)
     df = parse_date_columns(df, date_columns)
     return add_audit_timestamp(df, processed_at)

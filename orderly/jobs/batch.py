@@ -165,7 +165,7 @@ def customer_as_of(spark, source_dir):
 
 def dedupe_latest_by_key(spark, source_dir):
     """The latest row per customer, stamped with the processing time."""
-    return silver.latest_customer_versions(SalesModel(spark, source_dir).clean("customer"))
+    return silver.latest_customer_versions(SalesModel(spark, source_dir).versions("customer"))
 
 
 # -- gold ------------------------------------------------------------------------
@@ -267,7 +267,7 @@ def online_vs_reseller_sales(spark, source_dir):
     """Revenue, orders and customers per year, online versus offline."""
     m = SalesModel(spark, source_dir)
     fact = silver.order_product_fact_latest(
-        m.clean("orderheader"), m.clean("orderdetail"), extra_header_columns=["onlineorderflag"]
+        m.versions("orderheader"), m.versions("orderdetail"), extra_header_columns=["onlineorderflag"]
     )
     return analytics.online_vs_reseller_sales(fact)
 
@@ -374,7 +374,7 @@ def require_foreign_key(spark, source_dir):
 def require_parent_key(spark, source_dir):
     """Cleaned order lines whose product exists."""
     m = SalesModel(spark, source_dir)
-    return require_parent_step(m.clean("orderdetail"), m.clean("product"), "productid")
+    return require_parent_step(m.clean("orderdetail"), m.versions("product"), "productid")
 
 
 def freshness_flag(spark, source_dir):
@@ -400,7 +400,7 @@ def mask_pii_salted(spark, source_dir):
 def orphan_order_lines(spark, source_dir):
     """Cleaned order lines whose header never arrived."""
     m = SalesModel(spark, source_dir)
-    return audits.orphan_order_lines(m.clean("orderdetail"), m.clean("orderheader"))
+    return audits.orphan_order_lines(m.clean("orderdetail"), m.versions("orderheader"))
 
 
 def orders_without_lines(spark, source_dir):
@@ -412,13 +412,13 @@ def orders_without_lines(spark, source_dir):
 def lines_unknown_product(spark, source_dir):
     """Products referenced by lines but missing from the product table."""
     m = SalesModel(spark, source_dir)
-    return audits.lines_unknown_product(m.clean("orderdetail"), m.clean("product"))
+    return audits.lines_unknown_product(m.clean("orderdetail"), m.versions("product"))
 
 
 def orders_unknown_customer(spark, source_dir):
     """Orders pointing at a customer id no customer row carries."""
     m = SalesModel(spark, source_dir)
-    return audits.orders_unknown_customer(m.clean("orderheader"), m.clean("customer"))
+    return audits.orders_unknown_customer(m.versions("orderheader"), m.versions("customer"))
 
 
 def customers_without_address(spark, source_dir):
@@ -491,7 +491,7 @@ def product_price_as_of_order(spark, source_dir):
 def category_revenue_latest(spark, source_dir):
     """Revenue per current product category, adding up to the revision-free fact."""
     m = SalesModel(spark, source_dir)
-    categories = analytics.current_product_categories(m.clean("product"), m.clean("productcategory"))
+    categories = analytics.current_product_categories(m.versions("product"), m.versions("productcategory"))
     return analytics.category_revenue_latest(m.order_product_fact_latest, categories)
 
 
@@ -505,4 +505,4 @@ def region_revenue_current(spark, source_dir):
 def customer_address_current(spark, source_dir):
     """Current customers with the latest rows of the addresses they use."""
     m = SalesModel(spark, source_dir)
-    return silver.customer_address_current(m.customer_current, m.clean("customeraddress"), m.clean("address"))
+    return silver.customer_address_current(m.customer_current, m.versions("customeraddress"), m.versions("address"))

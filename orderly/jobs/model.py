@@ -44,6 +44,11 @@ class SalesModel:
             self._clean[entity] = silver.clean_entity(self.bronze(entity), self.processed_at)
         return self._clean[entity]
 
+    def versions(self, entity: str) -> DataFrame:
+        """Cleaned rows with exact copies left in, for plans that copies
+        cannot change: latest rows, and keys looked up in a parent table."""
+        return silver.clean_entity(self.bronze(entity), self.processed_at, keep_copies=True)
+
     # customers
     @cached_property
     def customer_refined(self) -> DataFrame:
@@ -75,7 +80,7 @@ class SalesModel:
     # orders
     @cached_property
     def latest_headers(self) -> DataFrame:
-        return silver.latest_order_revision(self.clean("orderheader"))
+        return silver.latest_order_revision(self.versions("orderheader"))
 
     @cached_property
     def order_product_fact(self) -> DataFrame:
@@ -83,7 +88,7 @@ class SalesModel:
 
     @cached_property
     def order_product_fact_latest(self) -> DataFrame:
-        return silver.order_product_fact_latest(self.clean("orderheader"), self.clean("orderdetail"))
+        return silver.order_product_fact_latest(self.versions("orderheader"), self.versions("orderdetail"))
 
     @cached_property
     def orders_fact(self) -> DataFrame:
@@ -147,3 +152,6 @@ class StoredSalesModel(SalesModel):
         if entity not in self._clean:
             self._clean[entity] = self.store.read(f"silver_{entity}")
         return self._clean[entity]
+
+    def versions(self, entity: str) -> DataFrame:
+        return self.clean(entity)

@@ -63,9 +63,9 @@ def drop_metadata(df: DataFrame) -> DataFrame:
     return df.drop(*METADATA_COLUMNS)
 
 
-def clean_entity(bronze: DataFrame, processed_at: Column | None = None) -> DataFrame:
+def clean_entity(bronze: DataFrame, processed_at: Column | None = None, keep_copies: bool = False) -> DataFrame:
     """The shared bronze-to-silver recipe (see ``generic_clean``)."""
-    return generic_clean(bronze, processed_at=processed_at)
+    return generic_clean(bronze, processed_at=processed_at, keep_copies=keep_copies)
 
 
 # -- customers ---------------------------------------------------------------

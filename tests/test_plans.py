@@ -53,3 +53,8 @@ def test_filters_and_columns_reach_the_scan(spark):
     plan = plan_of(lines)
     assert "EqualTo(ProductID,703)" in plan
     assert "ReadSchema: struct<SalesOrderID:bigint,ProductID:bigint>" in plan
+
+
+def test_latest_rows_need_one_shuffle(spark):
+    plan = plan_of(batch.latest_order_revision(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 1
