@@ -45,9 +45,9 @@ MAX_SKETCH_DIFFERENCES = 14
 COMPARISONS_PER_TASK = 500
 NEAR = 16
 PART_CLASSES = 4096
-TESTS_PER_KEY = 2
+TESTS_PER_KEY = 4
 QUIET_TURNS = 2
-TESTS_PER_TURN = 4
+TESTS_PER_TURN = 16
 
 _SEEDS = mix64(np.arange(1, MINHASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -181,17 +181,19 @@ def similar_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     nearest = members.where("id != hub").groupBy("id").agg(F.min("hub").alias("hub")).select("hub", "id")
     pairs = tested = scratch.save(nearest)
     links = scratch.save(confirm(docs, pairs))
+    groups = connected_components(links, "hub", "id")
     turn = quiet = 0
     while quiet < QUIET_TURNS:
         turn += 1
-        groups = connected_components(links, "hub", "id")
         pairs = scratch.save(_neighbours(members, groups, tested, turn))
-        if pairs.isEmpty():
+        tested = tested.union(pairs)
+        found = scratch.save(confirm(docs, pairs)) if not pairs.isEmpty() else pairs
+        if found.isEmpty():
             quiet += 1
             continue
-        found = scratch.save(confirm(docs, pairs))
-        quiet = quiet + 1 if found.isEmpty() else 0
-        links, tested = links.union(found), tested.union(pairs)
+        quiet = 0
+        links = links.union(found)
+        groups = connected_components(links, "hub", "id")
     return links
 
 
