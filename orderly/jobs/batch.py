@@ -248,6 +248,13 @@ def top_products_per_category(spark, source_dir):
     return analytics.top_products_per_category(m.order_product_fact, m.product_dim)
 
 
+def products_bought_together(spark, source_dir):
+    """Product pairs that share an order in the revision-free fact, with counts and lift."""
+    fact = SalesModel(spark, source_dir).order_product_fact_latest
+    baskets = _store(spark).write(fact.select("salesorderid", "productid").distinct(), "order_baskets")
+    return analytics.products_bought_together(baskets)
+
+
 def ship_delay_by_method(spark, source_dir):
     """Days from order to shipment per shipping method (latest revisions)."""
     return analytics.ship_delay_by_method(SalesModel(spark, source_dir).latest_headers)
@@ -473,6 +480,23 @@ def bronze_high_water_marks(spark, source_dir):
     return audits.high_water_marks(SalesModel(spark, source_dir).bronze_tables())
 
 
+def rejected_rows_quarantine(spark, source_dir):
+    """Lines and customers that silver leaves out, with every reason. The
+    whole rows are stored as quarantine_orderdetail and quarantine_customer."""
+    m, store = SalesModel(spark, source_dir), _store(spark)
+    rejected = {
+        "orderdetail": audits.rejected_order_lines(m.clean("orderdetail"), m.versions("orderheader")),
+        "customer": audits.rejected_rows(m.clean("customer"), audits.HISTORY_KEY_RULES),
+    }
+    lines, customers = (
+        store.write(rows, f"quarantine_{entity}").select(
+            F.lit(f"bronze_{entity}").alias("table_name"), "rowguid", "modifieddate", "reasons"
+        )
+        for entity, rows in rejected.items()
+    )
+    return lines.unionByName(customers)
+
+
 # -- revision-free and point-in-time views ----------------------------------------------
 
 def daily_sales_latest(spark, source_dir):

@@ -48,6 +48,32 @@ def top_products_per_category(fact: DataFrame, product_dim: DataFrame, k: int =
     )
 
 
+def products_bought_together(baskets: DataFrame) -> DataFrame:
+    """Every pair of products that share an order, with ``lift``: how much
+    more often than by chance. ``baskets`` has one row per (salesorderid,
+    productid) and is read several times, so pass a stored table.
+
+    Pairs form within one order only, and counts combine before they are
+    shuffled, so a product in very many orders is never gathered in one task.
+    """
+    left = baskets.select("salesorderid", F.col("productid").alias("product_a"))
+    right = baskets.select("salesorderid", F.col("productid").alias("product_b"))
+    pairs = (
+        left.join(right, "salesorderid").where("product_a < product_b")
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    per_product = baskets.groupBy("productid").agg(F.count(F.lit(1)).alias("orders"))
+    total = baskets.agg(F.count_distinct("salesorderid").cast("double").alias("n")).scalar()
+    return (
+        pairs.join(per_product.select(F.col("productid").alias("product_a"), F.col("orders").alias("orders_a")), "product_a")
+        .join(per_product.select(F.col("productid").alias("product_b"), F.col("orders").alias("orders_b")), "product_b")
+        .select(
+            "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+            (F.col("orders_together") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
+        )
+    )
+
+
 def ship_delay_by_method(latest_headers: DataFrame) -> DataFrame:
     """Days from the UTC order date to the parsed ship date, per shipping
     method as stored; unparseable ship dates are excluded."""

@@ -26,6 +26,17 @@ SELECT productcategoryid, CAST(rank AS INTEGER) AS rank, productid, revenue FROM
   JOIN (SELECT DISTINCT productid, productcategoryid FROM product_dim) m ON r.productid = m.productid)
 WHERE rank <= 5""")
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with("""
+, baskets AS (SELECT DISTINCT salesorderid, productid FROM order_product_fact_latest),
+per_product AS (SELECT productid, count(*) AS orders FROM baskets GROUP BY productid),
+product_pairs AS (
+  SELECT a.productid AS product_a, b.productid AS product_b, count(*) AS orders_together
+  FROM baskets a JOIN baskets b ON a.salesorderid = b.salesorderid AND a.productid < b.productid GROUP BY 1, 2)
+SELECT p.*, a.orders AS orders_a, b.orders AS orders_b,
+       CAST(p.orders_together AS DOUBLE) * (SELECT count(DISTINCT salesorderid) FROM baskets)
+         / (CAST(a.orders AS DOUBLE) * b.orders) AS lift
+FROM product_pairs p JOIN per_product a ON p.product_a = a.productid JOIN per_product b ON p.product_b = b.productid""")
+
 SHIP_DELAY_BY_METHOD_SQL = _with("""
 SELECT shipmethod, count(*) AS orders,
        avg(date_diff('day', CAST(timezone('UTC', orderdate) AS DATE), shipdate)) AS avg_delay_days,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderly.functions.quality import quality_report
+from orderly.functions.quality import Rule, quality_report
 from orderly.plans.gold import MONEY
 from orderly.plans.silver import CUSTOMER_RULES, ORDER_FACT_RULES, order_line_pairs
 from orderly.sources.bronze import CURSOR_COLUMN
@@ -219,6 +219,29 @@ def entity_duplicate_profile(tables: Mapping[str, DataFrame], keys: Mapping[str,
     return _union(frames)
 
 
+# Rules by which the customer history leaves rows out.
+HISTORY_KEY_RULES = (
+    Rule("customerid_not_null", "customerid IS NOT NULL"),
+    Rule("modifieddate_not_null", "modifieddate IS NOT NULL"),
+)
+
+
+def rejected_rows(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Rows that fail any rule, with all their columns and ``reasons``: the
+    names of every failed rule in alphabetical order. NULL counts as failed."""
+    failed = F.array(*[F.when(r.fails(), F.lit(r.name)) for r in sorted(rules, key=lambda r: r.name)])
+    return df.withColumn("reasons", F.array_compact(failed)).where(F.size("reasons") > 0)
+
+
+def rejected_order_lines(clean_detail: DataFrame, headers: DataFrame) -> DataFrame:
+    """Order lines that never reach the narrow fact: they fail one of its
+    rules or no header has their order id."""
+    known = headers.select(F.col("salesorderid").alias("__h_id")).distinct()
+    lines = clean_detail.join(known, clean_detail["salesorderid"] == F.col("__h_id"), "left")
+    header_missing = Rule("header_missing", "salesorderid IS NULL OR __h_id IS NOT NULL")
+    return rejected_rows(lines, [*ORDER_FACT_RULES, header_missing]).drop("__h_id")
+
+
 def high_water_marks(tables: Mapping[str, DataFrame], cursor: str = CURSOR_COLUMN) -> DataFrame:
     """Per table: greatest cursor value, rows a cursor load never picks up
     (NULL cursor) and all rows."""

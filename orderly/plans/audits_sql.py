@@ -7,6 +7,24 @@ def _with(body: str) -> str:
     return f"WITH {SILVER_CTES}\n{body}"
 
 
+REJECTED_ROWS_QUARANTINE_SQL = _with("""
+SELECT table_name, rowguid, modifieddate, list_sort(list_filter(failed, lambda x: x IS NOT NULL)) AS reasons FROM (
+  SELECT 'bronze_orderdetail' AS table_name, rowguid, modifieddate, [
+    CASE WHEN coalesce(orderqty > 0, false) THEN NULL ELSE 'valid_orderqty' END,
+    CASE WHEN coalesce(unitprice >= 0, false) THEN NULL ELSE 'valid_unitprice' END,
+    CASE WHEN coalesce(linetotal >= 0, false) THEN NULL ELSE 'valid_linetotal' END,
+    CASE WHEN salesorderid IS NULL THEN 'salesorderid_not_null' END,
+    CASE WHEN productid IS NULL THEN 'productid_not_null' END,
+    CASE WHEN salesorderid IS NOT NULL AND NOT EXISTS (
+      SELECT 1 FROM clean_orderheader h WHERE h.salesorderid = d.salesorderid) THEN 'header_missing' END] AS failed
+  FROM clean_orderdetail d
+  UNION ALL
+  SELECT 'bronze_customer', rowguid, modifieddate, [
+    CASE WHEN customerid IS NULL THEN 'customerid_not_null' END,
+    CASE WHEN modifieddate IS NULL THEN 'modifieddate_not_null' END]
+  FROM clean_customer)
+WHERE len(list_filter(failed, lambda x: x IS NOT NULL)) > 0""")
+
 ORPHAN_ORDER_LINES_SQL = _with("""
 SELECT salesorderid, salesorderdetailid, productid, linetotal, modifieddate FROM clean_orderdetail d
 WHERE NOT EXISTS (SELECT 1 FROM clean_orderheader h WHERE h.salesorderid = d.salesorderid)""")

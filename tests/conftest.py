@@ -60,6 +60,8 @@ def normalize(value):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
+    if isinstance(value, list):
+        return tuple(normalize(v) for v in value)
     return value
 
 
