@@ -519,6 +519,20 @@ def category_revenue_latest(spark, source_dir):
     return analytics.category_revenue_latest(m.order_product_fact_latest, categories)
 
 
+def sales_mart(spark, source_dir):
+    """Flat reporting table of revision-free order lines, written as gold_sales_mart."""
+    m = SalesModel(spark, source_dir)
+    lines = silver.order_product_fact_latest(
+        m.versions("orderheader"), m.versions("orderdetail"),
+        extra_header_columns=["status", "onlineorderflag", "shiptoaddressid"], extra_line_columns=["salesorderdetailid"],
+    )
+    mart = gold.sales_mart(
+        lines, m.customer_current, m.versions("product"), m.versions("productcategory"), m.category_paths,
+        m.versions("address"),
+    )
+    return _store(spark).write(mart, "gold_sales_mart")
+
+
 def region_revenue_current(spark, source_dir):
     """Regional revenue of the revision-free fact, once per current address of its customer."""
     return gold.revenue_by_region(

@@ -26,6 +26,12 @@ SELECT productcategoryid, CAST(rank AS INTEGER) AS rank, productid, revenue FROM
   JOIN (SELECT DISTINCT productid, productcategoryid FROM product_dim) m ON r.productid = m.productid)
 WHERE rank <= 5""")
 
+def _latest(table: str, key: str, ties: str) -> str:
+    """The latest row of every key of a cleaned table."""
+    return f"""(SELECT * FROM clean_{table} WHERE {key} IS NOT NULL QUALIFY row_number() OVER (
+      PARTITION BY {key} ORDER BY modifieddate DESC NULLS LAST, {ties}, rowguid DESC NULLS LAST) = 1)"""
+
+
 PRODUCTS_BOUGHT_TOGETHER_SQL = _with("""
 , baskets AS (SELECT DISTINCT salesorderid, productid FROM order_product_fact_latest),
 per_product AS (SELECT productid, count(*) AS orders FROM baskets GROUP BY productid),
@@ -134,6 +140,24 @@ SELECT CAST(r.root_category_id AS INTEGER) AS root_category_id, CAST(sum(f.linet
 FROM order_product_fact_latest f LEFT JOIN product_roots r ON f.productid = r.productid
 GROUP BY 1""")
 
+SALES_MART_SQL = _with("," + CATEGORY_PATHS_CTE + f""",
+category_names AS {_latest("productcategory", "productcategoryid", "name DESC NULLS LAST")}
+SELECT d.salesorderdetailid, h.salesorderid, CAST(timezone('UTC', h.orderdate) AS DATE) AS order_day, h.status,
+       h.onlineorderflag, h.customerid, c.companyname, d.productid, p.name AS product_name, p.productcategoryid,
+       g.name AS category_name, t.name AS top_category_name, a.countryregion AS ship_countryregion,
+       a.stateprovince AS ship_stateprovince, a.city AS ship_city, d.orderqty, d.unitprice, d.unitpricediscount,
+       d.linetotal
+FROM latest_order_revision h JOIN latest_order_lines d ON h.salesorderid = d.salesorderid
+LEFT JOIN customer_current c ON h.customerid = c.customerid
+LEFT JOIN {_latest("product", "productid", "name DESC NULLS LAST, productcategoryid DESC NULLS LAST")} p
+  ON d.productid = p.productid
+LEFT JOIN category_names g ON p.productcategoryid = g.productcategoryid
+LEFT JOIN category_paths w ON p.productcategoryid = w.productcategoryid
+LEFT JOIN category_names t ON w.root_id = t.productcategoryid
+LEFT JOIN {_latest("address", "addressid", "countryregion DESC NULLS LAST, stateprovince DESC NULLS LAST, city DESC NULLS LAST")} a
+  ON h.shiptoaddressid = a.addressid
+WHERE d.orderqty > 0 AND d.unitprice >= 0 AND d.linetotal >= 0 AND d.productid IS NOT NULL""")
+
 SHARED_ADDRESS_HOUSEHOLDS_SQL = _with("""
 , pairs AS (SELECT DISTINCT customerid, addressid FROM clean_customeraddress
             WHERE customerid IS NOT NULL AND addressid IS NOT NULL),

@@ -225,3 +225,48 @@ def revenue_reconciliation(
         total(by_customer, "total_revenue").alias("customer_total"),
         (region_total - fact_revenue).cast(WIDE_MONEY).alias("region_overcount"),
     )
+
+
+def _latest(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+    """The latest row of every non-NULL key; ties by the columns in order."""
+    known = rows.where(F.col(key).isNotNull()).select(key, "modifieddate", *columns, "rowguid")
+    return latest_by_key(known, [key], ["modifieddate", *columns, "rowguid"])
+
+
+def sales_mart(
+    lines: DataFrame, customers: DataFrame, products: DataFrame, categories: DataFrame, paths: DataFrame,
+    addresses: DataFrame,
+) -> DataFrame:
+    """One flat row per revision-free order line, with its customer's company,
+    its product, category and top category, and the region it ships to.
+
+    ``lines`` is the revision-free fact with the order's status, online flag
+    and ship-to address and the line id. Every lookup has one row per key, so
+    no line repeats; an unknown or NULL id gives NULLs.
+    """
+    company = customers.select(F.col("customerid").alias("_customer"), "companyname")
+    product = _latest(products, "productid", "name", "productcategoryid").select(
+        F.col("productid").alias("_product"), F.col("name").alias("product_name"), "productcategoryid"
+    )
+    names = _latest(categories, "productcategoryid", "name")
+    category = names.select(F.col("productcategoryid").alias("_category"), F.col("name").alias("category_name"))
+    top = paths.select(F.col("productcategoryid").alias("_node"), "root_id").join(
+        names.select(F.col("productcategoryid").alias("root_id"), F.col("name").alias("top_category_name")), "root_id"
+    )
+    region = ("countryregion", "stateprovince", "city")
+    address = _latest(addresses, "addressid", *region).select(
+        F.col("addressid").alias("_address"), *[F.col(c).alias(f"ship_{c}") for c in region]
+    )
+    return (
+        lines.join(company, F.col("customerid") == F.col("_customer"), "left")
+        .join(product, F.col("productid") == F.col("_product"), "left")
+        .join(category, F.col("productcategoryid") == F.col("_category"), "left")
+        .join(top, F.col("productcategoryid") == F.col("_node"), "left")
+        .join(address, F.col("shiptoaddressid") == F.col("_address"), "left")
+        .select(
+            "salesorderdetailid", "salesorderid", utc_date(F.col("orderdate")).alias("order_day"), "status",
+            "onlineorderflag", "customerid", "companyname", "productid", "product_name", "productcategoryid",
+            "category_name", "top_category_name", "ship_countryregion", "ship_stateprovince", "ship_city",
+            "orderqty", "unitprice", "unitpricediscount", "linetotal",
+        )
+    )

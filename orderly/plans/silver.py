@@ -192,14 +192,15 @@ def latest_order_lines(clean_detail: DataFrame) -> DataFrame:
 
 
 def order_line_pairs(
-    header: DataFrame, detail: DataFrame, extra_header_columns: Sequence[str] = ()
+    header: DataFrame, detail: DataFrame, extra_header_columns: Sequence[str] = (),
+    extra_line_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Header-line pairs on salesorderid with the narrow fact's columns,
     before any rule. Only the needed columns are carried into the join."""
     h = header.select(*HEADER_FACT_COLUMNS, *extra_header_columns)
-    d = detail.select(*LINE_FACT_COLUMNS).withColumnRenamed("salesorderid", "__d_salesorderid")
+    d = detail.select(*LINE_FACT_COLUMNS, *extra_line_columns).withColumnRenamed("salesorderid", "__d_salesorderid")
     joined = h.join(d, h["salesorderid"] == F.col("__d_salesorderid"), "inner")
-    return joined.select(*NARROW_FACT_COLUMNS, *extra_header_columns)
+    return joined.select(*NARROW_FACT_COLUMNS, *extra_header_columns, *extra_line_columns)
 
 
 def with_order_product_key(df: DataFrame) -> DataFrame:
@@ -212,18 +213,20 @@ def order_product_fact(
     clean_detail: DataFrame,
     observation: Observation | str | None = None,
     extra_header_columns: Sequence[str] = (),
+    extra_line_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Narrow fact: header-line pairs passing the five drop expectations
     (violations counted into ``observation``), with the composite key."""
-    pairs = order_line_pairs(clean_header, clean_detail, extra_header_columns)
+    pairs = order_line_pairs(clean_header, clean_detail, extra_header_columns, extra_line_columns)
     kept = expect(pairs, ORDER_FACT_RULES, observation)
     return with_order_product_key(kept).select(
-        *NARROW_FACT_COLUMNS, "order_product_sk", *extra_header_columns
+        *NARROW_FACT_COLUMNS, "order_product_sk", *extra_header_columns, *extra_line_columns
     )
 
 
 def order_product_fact_latest(
-    clean_header: DataFrame, clean_detail: DataFrame, extra_header_columns: Sequence[str] = ()
+    clean_header: DataFrame, clean_detail: DataFrame, extra_header_columns: Sequence[str] = (),
+    extra_line_columns: Sequence[str] = (),
 ) -> DataFrame:
     """The narrow fact without revision double counting: latest header per
     order joined to one row per order line."""
@@ -231,6 +234,7 @@ def order_product_fact_latest(
         latest_order_revision(clean_header),
         latest_order_lines(clean_detail),
         extra_header_columns=extra_header_columns,
+        extra_line_columns=extra_line_columns,
     )
 
 
