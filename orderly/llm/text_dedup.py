@@ -12,8 +12,10 @@ against the least class that shares a key with it, which settles most groups
 of copies. In further turns, classes under one key are sorted by a sketch of
 their sets, so that similar ones stand together, and compared with the most
 similar of the ``NEAR`` classes before them that are not in their group yet.
-Every turn sorts anew, until ``QUIET_TURNS`` in a row find no link. So the work
-grows with the number of classes, not with the square of a group.
+Every turn sorts anew, until ``QUIET_TURNS`` in a row find no link. These turns
+join most groups at a cost that grows with the number of classes. What they
+leave is tested in full: every pair under a shared key that may be similar
+enough and still lies in two groups.
 
 Texts are read where they lie, and only those of candidates are shuffled.
 """
@@ -48,6 +50,7 @@ PART_CLASSES = 4096
 TESTS_PER_KEY = 4
 QUIET_TURNS = 2
 TESTS_PER_TURN = 16
+BLOCK_CLASSES = 1024
 
 _SEEDS = mix64(np.arange(1, MINHASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -125,45 +128,93 @@ def confirm(docs: DataFrame, pairs: DataFrame, percent: int = THRESHOLD_PERCENT)
     )
 
 
+def _differences(one: Column, other: Column) -> Column:
+    """Number of two-bit sketches in which two classes differ."""
+    changed = one["sketch"].bitwiseXOR(other["sketch"])
+    either = F.shiftrightunsigned(changed, 1).bitwiseOR(changed)
+    return F.bit_count(either.bitwiseAND(F.lit(0x5555555555555555)))
+
+
+def _possible(one: Column, other: Column) -> Column:
+    """Whether two classes lie in different groups and may be similar enough."""
+    sizes_fit = 100 * F.least(one["n"], other["n"]) >= THRESHOLD_PERCENT * F.greatest(one["n"], other["n"])
+    return (one["group"] != other["group"]) & sizes_fit & (_differences(one, other) <= MAX_SKETCH_DIFFERENCES)
+
+
+def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` with their present group, and all of it as struct ``own``."""
+    return members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "own", F.struct("id", "n", "sketch", F.coalesce("component", "id").alias("group"))
+    )
+
+
+def _pair(one: Column, other: Column) -> list[Column]:
+    """Columns of a pair to test: ids, groups and differences."""
+    return [
+        F.least(one["id"], other["id"]).alias("hub"), F.greatest(one["id"], other["id"]).alias("id"),
+        F.least(one["group"], other["group"]).alias("g"), F.greatest(one["group"], other["group"]).alias("h"),
+        _differences(one, other).alias("differences"),
+    ]
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    """Of the pairs between the same two groups, the most similar ones."""
+    closest = Window.partitionBy("g", "h").orderBy("differences", "hub", "id")
+    return pairs.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= TESTS_PER_TURN).select("hub", "id")
+
+
 def _neighbours(members: DataFrame, groups: DataFrame, tested: DataFrame, turn: int) -> DataFrame:
     """Pairs to test next: classes that stand together under a key, may be
-    similar enough, lie in different groups and were not compared before. Of
-    the pairs between the same two groups, the most similar ones."""
-    found = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "group", F.coalesce("component", "id")
-    )
+    similar enough, lie in different groups and were not compared before."""
     rotation = turn * 14 % 64
     rotated = F.shiftleft("sketch", rotation).bitwiseOR(F.shiftrightunsigned("sketch", 64 - rotation))
     part = F.pmod(F.xxhash64("id", F.lit(turn)), F.ceil(F.col("rows") / PART_CLASSES))
     together = Window.partitionBy("key", part)
     before = together.orderBy(rotated, "id").rowsBetween(-NEAR, -1)
+    own, other = F.col("own"), F.col("other")
+    pairs = (
+        _grouped(members, groups)
+        .withColumn("mixed", F.min("own.group").over(together) != F.max("own.group").over(together))
+        .withColumn("others", F.collect_list("own").over(before))
+        .where("mixed")
+        .withColumn("other", F.explode(F.filter("others", lambda o: _possible(own, o))))
+        .select("key", own["id"].alias("of"), *_pair(own, other))
+        .join(tested, ["hub", "id"], "left_anti")
+    )
+    best = Window.partitionBy("key", "of").orderBy("differences", "hub", "id")
+    return _closest(
+        pairs.withColumn("place", F.row_number().over(best)).where(F.col("place") <= TESTS_PER_KEY)
+        .select("hub", "id", "g", "h", "differences").distinct()
+    )
 
-    def differences(other: Column) -> Column:
-        changed = F.col("sketch").bitwiseXOR(other["sketch"])
-        either = F.shiftrightunsigned(changed, 1).bitwiseOR(changed)
-        return F.bit_count(either.bitwiseAND(F.lit(0x5555555555555555)))
 
-    def possible(other: Column) -> Column:
-        sizes_fit = 100 * F.least("n", other["n"]) >= THRESHOLD_PERCENT * F.greatest("n", other["n"])
-        return (F.col("group") != other["group"]) & sizes_fit & (differences(other) <= MAX_SKETCH_DIFFERENCES)
+def _untested(members: DataFrame, groups: DataFrame, tested: DataFrame) -> DataFrame:
+    """Every pair under a shared key that may be similar enough, lies in
+    different groups and was not compared before.
 
-    pairs = (
-        found.withColumn("mixed", F.min("group").over(together) != F.max("group").over(together))
-        .withColumn("others", F.collect_list(F.struct("id", "n", "sketch", "group")).over(before))
-        .where("mixed")
-        .withColumn("other", F.explode(F.slice(F.array_sort(F.transform(
-            F.filter("others", possible), lambda o: F.struct(differences(o).alias("differences"), o["id"].alias("id"), o["group"].alias("group"))
-        )), 1, TESTS_PER_KEY)))
-        .select(
-            F.least("id", "other.id").alias("hub"), F.greatest("id", "other.id").alias("id"),
-            F.least("group", "other.group").alias("g"), F.greatest("group", "other.group").alias("h"),
-            "other.differences",
-        )
-        .distinct()
+    The classes of a key are dealt to blocks, and each pair of blocks is
+    compared on its own, so a frequent key spreads over many tasks.
+    """
+    found = _grouped(members, groups)
+    mixed = found.groupBy("key").agg(
+        F.min("own.group").alias("g"), F.max("own.group").alias("h")
+    ).where("g != h").select("key")
+    blocks = F.ceil(F.col("rows") / BLOCK_CLASSES).cast("int")
+    dealt = found.join(mixed, "key").select(
+        "key", "own", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block")
+    )
+    left = dealt.select("key", F.col("own").alias("one"), F.col("block").alias("i"),
+                        F.explode(F.sequence("block", F.col("blocks") - 1)).alias("j"))
+    right = dealt.select("key", F.col("own").alias("other"), F.explode(F.sequence(F.lit(0), "block")).alias("i"),
+                         F.col("block").alias("j"))
+    one, other = F.col("one"), F.col("other")
+    once = (left["i"] < left["j"]) | (one["id"] < other["id"])
+    same = (left["key"] == right["key"]) & (left["i"] == right["i"]) & (left["j"] == right["j"])
+    return (
+        left.join(right, same & once & _possible(one, other))
+        .select(*_pair(one, other)).distinct()
         .join(tested, ["hub", "id"], "left_anti")
     )
-    closest = Window.partitionBy("g", "h").orderBy("differences", "hub", "id")
-    return pairs.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= TESTS_PER_TURN).select("hub", "id")
 
 
 def similar_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -194,6 +245,15 @@ def similar_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
         quiet = 0
         links = links.union(found)
         groups = connected_components(links, "hub", "id")
+
+    # The closest pairs first, as a link between two groups settles the others.
+    for choose in (_closest, lambda rest: rest.select("hub", "id")):
+        pairs = scratch.save(choose(_untested(members, groups, tested)))
+        if pairs.isEmpty():
+            break
+        tested = tested.union(pairs)
+        links = links.union(scratch.save(confirm(docs, pairs)))
+        groups = connected_components(links, "hub", "id")
     return links
 
 

@@ -130,6 +130,27 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def test_links_among_many_near_misses(spark):
+    """Pages of one template, all similar but below the threshold, except for
+    a few that have a near copy."""
+    rng = random.Random(21)
+    template = invented(rng, 200)
+    texts = [f"{template} {invented(rng, 20)}" for _ in range(400)]
+    copies = {}
+    for i in range(0, 400, 40):
+        words = texts[i].split()
+        for place in (20, 100, 180):
+            words[place] = invented(rng, 1)
+        copies[len(texts)] = i
+        texts.append(" ".join(words))
+    sets = [shingles(t) for t in texts]
+    linked = {(i, j) for i in range(len(texts)) for j in range(i)
+              if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])}
+    assert linked == set(copies.items())
+    found = {r.doc_id: r.component_id for r in text_dedup.near_duplicates(documents(spark, texts)).collect()}
+    assert found == {i: copies.get(i, i) for i in range(len(texts))}
+
+
 def test_no_documents_no_groups(spark):
     assert text_dedup.near_duplicates(documents(spark, [None, "x"]).where("false")).count() == 0
 
