@@ -5,9 +5,9 @@ are cut. Pieces above a third of the capacity can share a sequence with at
 most one other such piece: greedy matching pairs the largest with the largest
 partner that still fits. Smaller pieces then go where the least room is left.
 
-Token ids stay in the task that made them: packing only needs lengths. Pieces
-are dealt to groups of bounded size, each packed on its own; what a group
-wastes is at most a few sequences in many thousands.
+Packing only needs lengths, so token ids are stored once and joined to their
+places at the end. Pieces are dealt to groups of bounded size, each packed on
+its own; what a group wastes is at most a few sequences in many thousands.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ CAPACITY = 2048
 SEPARATOR = 0
 GROUP_PIECES = 100_000
 CACHED_WORDS = 250_000
+TOKENS_PER_BATCH = 1 << 18
 ACCENTED = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -119,19 +120,26 @@ def cut_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY, wi
     its separator.
     """
 
+    def table(rows: list[tuple]) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+        out["doc_id"] = out["doc_id"].astype("Int64")
+        return out
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(definition)
         for batch in batches:
-            rows = []
+            rows, tokens = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = np.append(encoder.encode(text), np.uint32(SEPARATOR)).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
                     rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes()),
-                                 part.astype(np.int32) if with_ids else None))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
-            out["doc_id"] = out["doc_id"].astype("Int64")
-            yield out
+                                 part.view(np.int32) if with_ids else None))
+                    tokens += len(part)
+                    if with_ids and tokens >= TOKENS_PER_BATCH:
+                        yield table(rows)
+                        rows, tokens = [], 0
+            yield table(rows)
 
     return docs.select("doc_id", "text").mapInPandas(run, PIECES)
 
@@ -209,17 +217,22 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
     return dealt.groupBy("_group").applyInPandas(run, f"{schema}, sequence_id:bigint, offset:bigint")
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each document's tokens go: one row per piece with its sequence
-    and offset. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True) -> DataFrame:
+    """The documents' tokens in sequences: one row per piece with its sequence,
+    its offset there and its token ``ids`` (no such column without
+    ``with_ids``). The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, TOKENIZER_FILE), encoding="utf-8") as file:
         definition = file.read()
     scratch = Scratch(docs.sparkSession, "pieces")
-    pieces = scratch.save(cut_documents(docs, definition, with_ids=False).drop("ids"))
-    return pack_pieces(pieces)
+    pieces = cut_documents(docs, definition, with_ids=with_ids)
+    if not with_ids:
+        return pack_pieces(scratch.save(pieces.drop("ids")))
+    # Documents may be repeated, so only a key of its own tells a piece apart.
+    stored = scratch.save(pieces.withColumn("_row", F.monotonically_increasing_id()))
+    return pack_pieces(stored.drop("ids")).join(stored.select("_row", "ids"), "_row").drop("_row")
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, source_dir, "documents"))
+    """Where all documents' tokens go in sequences of 2048 tokens."""
+    return pack_documents(read_table(spark, source_dir, "documents"), with_ids=False)

@@ -175,6 +175,21 @@ def test_pieces_equal_the_tokenizer(spark):
     assert ids == {i: plain.encode(t or "", add_special_tokens=False).ids + [0] for i, t in enumerate(texts)}
 
 
+def test_packed_sequences_hold_the_tokens(spark):
+    rng = random.Random(12)
+    texts = ODD_TEXTS + [invented(rng, rng.randint(1, 900)) for _ in range(40)]
+    docs = documents(spark, texts)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE), encoding="utf-8") as file:
+        pieces = {(r.doc_id, r.piece): r.ids for r in packing.cut_documents(docs, file.read()).collect()}
+    rows = packing.pack_documents(docs.union(docs)).collect()
+    assert sorted((r.doc_id, r.piece) for r in rows) == sorted([*pieces, *pieces])
+    filled = {}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.ids == pieces[r.doc_id, r.piece] and r.offset == filled.get(r.sequence_id, 0)
+        filled[r.sequence_id] = r.offset + len(r.ids)
+    assert max(filled.values()) <= packing.CAPACITY
+
+
 def test_placement_is_gapless_and_tight():
     rng = np.random.default_rng(2)
     for lengths in (rng.integers(1, 2049, 3000), np.full(500, 683), np.full(9, 2048), np.array([], dtype=int)):
