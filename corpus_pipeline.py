@@ -17,6 +17,8 @@ from orderly.llm.tables import read_table
 from orderly.llm.text_dedup import without_near_duplicates
 from orderly.sources.scratch import Scratch
 
+NEAR_DUPLICATE_PERCENT = 80
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -25,7 +27,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return without_near_duplicates(docs)
+    return without_near_duplicates(docs, NEAR_DUPLICATE_PERCENT)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Documents are compared by their sets of five-word shingles. Table keys are
 formed from pairs: one hash from each of two small collections. Eight hashes
 per collection give 64 tables from 32 minhashes instead of 128, so hashing
-costs about the square root. Two documents at the threshold share a key with
-probability 0.9999; closer ones with more.
+costs about the square root. Two documents share a key with probability 0.9999 at a
+similarity of 85% and 0.9994 at 80%; closer ones with more.
 
 Equal sets collapse into one class first, so exact copies cost nothing later.
 Candidates are then confirmed on their full shingle sets: first every class
@@ -23,6 +23,7 @@ Texts are read where they lie, and only those of candidates are shuffled.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,9 +42,7 @@ THRESHOLD_PERCENT = 85
 COLLECTION = 8
 HASHES_PER_KEY = 2
 MINHASHES = 2 * COLLECTION * HASHES_PER_KEY
-# Of 32 two-bit sketches a pair at the threshold differs in 3.6 on average,
-# with a deviation of 1.8; more than 14 differences rule it out.
-MAX_SKETCH_DIFFERENCES = 14
+SKETCH_DEVIATIONS = 5.8
 COMPARISONS_PER_TASK = 500
 NEAR = 16
 PART_CLASSES = 4096
@@ -135,10 +134,18 @@ def _differences(one: Column, other: Column) -> Column:
     return F.bit_count(either.bitwiseAND(F.lit(0x5555555555555555)))
 
 
-def _possible(one: Column, other: Column) -> Column:
+def max_differences(percent: int) -> int:
+    """Most sketches in which a pair at the threshold differs. Of 32 two-bit
+    sketches a pair at 85% differs in 3.6 on average, with a deviation of 1.8;
+    more than 14 differences rule it out."""
+    chance = (1 - percent / 100) * 3 / 4
+    return math.ceil(MINHASHES * chance + SKETCH_DEVIATIONS * math.sqrt(MINHASHES * chance * (1 - chance)))
+
+
+def _possible(one: Column, other: Column, percent: int) -> Column:
     """Whether two classes lie in different groups and may be similar enough."""
-    sizes_fit = 100 * F.least(one["n"], other["n"]) >= THRESHOLD_PERCENT * F.greatest(one["n"], other["n"])
-    return (one["group"] != other["group"]) & sizes_fit & (_differences(one, other) <= MAX_SKETCH_DIFFERENCES)
+    sizes_fit = 100 * F.least(one["n"], other["n"]) >= percent * F.greatest(one["n"], other["n"])
+    return (one["group"] != other["group"]) & sizes_fit & (_differences(one, other) <= max_differences(percent))
 
 
 def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -163,7 +170,7 @@ def _closest(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= TESTS_PER_TURN).select("hub", "id")
 
 
-def _neighbours(members: DataFrame, groups: DataFrame, tested: DataFrame, turn: int) -> DataFrame:
+def _neighbours(members: DataFrame, groups: DataFrame, tested: DataFrame, turn: int, percent: int) -> DataFrame:
     """Pairs to test next: classes that stand together under a key, may be
     similar enough, lie in different groups and were not compared before."""
     rotation = turn * 14 % 64
@@ -177,7 +184,7 @@ def _neighbours(members: DataFrame, groups: DataFrame, tested: DataFrame, turn:
         .withColumn("mixed", F.min("own.group").over(together) != F.max("own.group").over(together))
         .withColumn("others", F.collect_list("own").over(before))
         .where("mixed")
-        .withColumn("other", F.explode(F.filter("others", lambda o: _possible(own, o))))
+        .withColumn("other", F.explode(F.filter("others", lambda o: _possible(own, o, percent))))
         .select("key", own["id"].alias("of"), *_pair(own, other))
         .join(tested, ["hub", "id"], "left_anti")
     )
@@ -188,7 +195,7 @@ def _neighbours(members: DataFrame, groups: DataFrame, tested: DataFrame, turn:
     )
 
 
-def _untested(members: DataFrame, groups: DataFrame, tested: DataFrame) -> DataFrame:
+def _untested(members: DataFrame, groups: DataFrame, tested: DataFrame, percent: int) -> DataFrame:
     """Every pair under a shared key that may be similar enough, lies in
     different groups and was not compared before.
 
@@ -211,13 +218,13 @@ def _untested(members: DataFrame, groups: DataFrame, tested: DataFrame) -> DataF
     once = (left["i"] < left["j"]) | (one["id"] < other["id"])
     same = (left["key"] == right["key"]) & (left["i"] == right["i"]) & (left["j"] == right["j"])
     return (
-        left.join(right, same & once & _possible(one, other))
+        left.join(right, same & once & _possible(one, other, percent))
         .select(*_pair(one, other)).distinct()
         .join(tested, ["hub", "id"], "left_anti")
     )
 
 
-def similar_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
+def similar_links(docs: DataFrame, classes: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """Confirmed links that connect every group of near duplicates, between
     ``classes`` (id, n, a, b, sketch)."""
     scratch = Scratch(docs.sparkSession, "near-duplicates")
@@ -231,14 +238,14 @@ def similar_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
     nearest = members.where("id != hub").groupBy("id").agg(F.min("hub").alias("hub")).select("hub", "id")
     pairs = tested = scratch.save(nearest)
-    links = scratch.save(confirm(docs, pairs))
+    links = scratch.save(confirm(docs, pairs, percent))
     groups = connected_components(links, "hub", "id")
     turn = quiet = 0
     while quiet < QUIET_TURNS:
         turn += 1
-        pairs = scratch.save(_neighbours(members, groups, tested, turn))
+        pairs = scratch.save(_neighbours(members, groups, tested, turn, percent))
         tested = tested.union(pairs)
-        found = scratch.save(confirm(docs, pairs)) if not pairs.isEmpty() else pairs
+        found = scratch.save(confirm(docs, pairs, percent)) if not pairs.isEmpty() else pairs
         if found.isEmpty():
             quiet += 1
             continue
@@ -248,20 +255,20 @@ def similar_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
     # The closest pairs first, as a link between two groups settles the others.
     for choose in (_closest, lambda rest: rest.select("hub", "id")):
-        pairs = scratch.save(choose(_untested(members, groups, tested)))
+        pairs = scratch.save(choose(_untested(members, groups, tested, percent)))
         if pairs.isEmpty():
             break
         tested = tested.union(pairs)
-        links = links.union(scratch.save(confirm(docs, pairs)))
+        links = links.union(scratch.save(confirm(docs, pairs, percent)))
         groups = connected_components(links, "hub", "id")
     return links
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the
     least id that links reach) and ``kept`` (whether it is that one).
 
-    Two documents are linked when their shingle sets overlap by 85% or more.
+    Two documents are linked when their shingle sets overlap by ``percent`` or more.
     Documents without words (null and empty texts too) link with nothing. Rows
     repeated under one id share their fate; a row without an id forms its own
     group and is kept.
@@ -277,7 +284,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = signed.where("n_shingles > 0").select("doc_id", "digest").join(
         classes.select("digest", "id"), "digest"
     ).where("doc_id != id").select(F.col("id").alias("hub"), F.col("doc_id").alias("id"))
-    groups = connected_components(similar_links(docs, classes).union(copies), "hub", "id")
+    groups = connected_components(similar_links(docs, classes, percent).union(copies), "hub", "id")
     return (
         signed.select("doc_id", "n_shingles")
         .join(groups, F.col("doc_id") == F.col("node"), "left")
@@ -286,9 +293,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """The documents with one of each group of near duplicates."""
-    dropped = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct()
+    dropped = near_duplicates(docs, percent).where("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct()
     return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderly.llm import chat, html_text, mixing, packing, pii, quality, text_dedup, token_counts
 from orderly.llm.textbytes import shingle_sets
 
@@ -151,6 +152,20 @@ def test_links_among_many_near_misses(spark):
     assert found == {i: copies.get(i, i) for i in range(len(texts))}
 
 
+def test_training_texts_have_no_copies_from_80_percent(spark):
+    rng = random.Random(5)
+    words = invented(rng, 204).split()
+    copy = list(words)
+    for place in (20, 60, 100, 140):
+        copy[place] = invented(rng, 1)
+    texts = [" ".join(words), " ".join(copy), invented(rng, 200)]
+    one, other = shingles(texts[0]), shingles(texts[1])
+    assert 80 <= 100 * len(one & other) / len(one | other) < 85
+    docs = documents(spark, texts)
+    assert {r.doc_id for r in text_dedup.without_near_duplicates(docs).collect()} == {0, 1, 2}
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 2}
+
+
 def test_no_documents_no_groups(spark):
     assert text_dedup.near_duplicates(documents(spark, [None, "x"]).where("false")).count() == 0
 
