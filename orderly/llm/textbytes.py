@@ -63,9 +63,14 @@ def chunks(texts: Sequence[str | None], limit: int = CHUNK_BYTES) -> Iterator[li
 
 
 def shingle_sets(texts: Sequence[str | None], width: int) -> Iterator[np.ndarray]:
-    """Per text, the sorted distinct 64-bit hashes of its ``width``-word
-    shingles, A-Z lower-cased. A text with fewer words has one shingle, the
-    whole word sequence; one without words has none."""
+    """Per text, the sorted distinct hashes of its ``shingles``."""
+    return map(np.unique, shingles(texts, width))
+
+
+def shingles(texts: Sequence[str | None], width: int) -> Iterator[np.ndarray]:
+    """Per text, the 64-bit hashes of its ``width``-word shingles in text
+    order, A-Z lower-cased. A text with fewer words has one shingle, the whole
+    word sequence; one without words has none."""
     for part in chunks(texts):
         data = np.frombuffer(b" ".join(part) + b" ", dtype=np.uint8).copy()
         ends = np.cumsum([len(p) + 1 for p in part])
@@ -93,7 +98,7 @@ def shingle_sets(texts: Sequence[str | None], width: int) -> Iterator[np.ndarray
         begin = 0
         for end in doc_words:
             if end - begin >= width:
-                yield np.unique(hashes[begin : end - width + 1])
+                yield hashes[begin : end - width + 1]
             elif end > begin:
                 yield span(np.array([begin]), np.array([end - 1]))
             else:

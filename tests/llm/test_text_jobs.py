@@ -299,6 +299,19 @@ def test_repeated_runs_of_a_host_are_boilerplate(spark):
     assert found == {**dict(enumerate(bodies)), 9: notice}
 
 
+def test_text_shared_by_a_few_pages_stays(spark):
+    rng = random.Random(17)
+    notice = invented(rng, 60)
+    bodies = [invented(rng, 40) for _ in range(12)]
+    bodies[1] = bodies[0]  # one article under two addresses
+    bodies[3] = " ".join(bodies[2].split()[:24]) + " " + invented(rng, 16)
+    heads = ["Summary" if i in (4, 5) else f"Title {i}" for i in range(12)]
+    rows = [(i, f"http://h.example/{i}", f"<h1>{h}</h1><div>{notice} {b}</div><p>{notice}</p>")
+            for i, (h, b) in enumerate(zip(heads, bodies))]
+    found = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"{h}\n\n{b}" for i, (h, b) in enumerate(zip(heads, bodies))}
+
+
 # -- chats -----------------------------------------------------------------------
 
 def test_formats_are_read_back(spark):
