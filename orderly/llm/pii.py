@@ -115,7 +115,7 @@ def added_spans(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str,
 
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     """All spans of a text by start and then kind; none for null."""
-    if not text or not _ANY.search(text):
+    if not text or not (_ANY.search(text) or _SECRET.search(text)):
         return []
     base = base_spans(text)
     return sorted(base + added_spans(text, base), key=lambda s: (s[1], KINDS.index(s[0])))

@@ -98,6 +98,13 @@ def test_masking_keeps_columns(spark):
     assert all(r.n_chars == len(r.text or "") for r in masked.values())
 
 
+def test_secret_of_letters_only():
+    # The password is made up for the test.
+    text = "password: abcdefghijklmnopqrstuvwxyz"
+    assert pii.find_spans(text) == [("secret", 10, 36)]
+    assert pii.mask_text(text) == "password: [SECRET]"
+
+
 # -- near duplicates -------------------------------------------------------------
 
 def shingles(text):
