@@ -23,7 +23,7 @@ from orderly.functions.quality import Rule, require_foreign_key as require_fk_st
 from orderly.functions.quality import require_parent_key as require_parent_step
 from orderly.functions.quality import row_filter as row_filter_step
 from orderly.jobs.model import SalesModel
-from orderly.plans import analytics, audits, gold, silver
+from orderly.plans import analytics, audits, gold, restatements, silver
 from orderly.sources.bronze import NATURAL_KEYS
 from orderly.sources.metrics import record_metrics
 from orderly.sources.storage import TableStore
@@ -504,6 +504,12 @@ def daily_sales_latest(spark, source_dir):
     return analytics.daily_sales_latest(SalesModel(spark, source_dir).order_product_fact_latest)
 
 
+def monthly_revenue_as_reported(spark, source_dir):
+    """Revenue of each order month as it stood at every month-end close."""
+    m = SalesModel(spark, source_dir)
+    return restatements.monthly_revenue_as_reported(m.versions("orderheader"), m.versions("orderdetail"))
+
+
 def product_price_as_of_order(spark, source_dir):
     """Revision-free order lines with the list price valid at order time."""
     m = SalesModel(spark, source_dir)

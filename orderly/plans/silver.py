@@ -238,18 +238,24 @@ def order_product_fact_latest(
     )
 
 
-def orders_fact(clean_header: DataFrame, clean_detail: DataFrame) -> DataFrame:
-    """Wide fact: all header columns (without metadata) and all line
-    columns, kept where the three business rules hold, with
-    ``order_fact_sk``."""
+def order_rows(clean_header: DataFrame, clean_detail: DataFrame) -> DataFrame:
+    """Header-line pairs with all header columns (without metadata) and all
+    line columns, before any rule."""
     header = drop_metadata(clean_header)
     detail = clean_detail.withColumnRenamed("salesorderid", "__d_salesorderid")
-    line_cols = [c for c in detail.columns if c != "__d_salesorderid"]
     joined = header.join(detail, header["salesorderid"] == F.col("__d_salesorderid"), "inner")
-    kept = business_rules(joined, ORDERS_FACT_PREDICATES)
-    return kept.select(
-        *header.columns, *line_cols, composite_key(["salesorderid", "productid"]).alias("order_fact_sk")
-    )
+    return joined.drop("__d_salesorderid")
+
+
+def wide_fact_rows(pairs: DataFrame) -> DataFrame:
+    """The pairs that pass the three business rules, with ``order_fact_sk``."""
+    kept = business_rules(pairs, ORDERS_FACT_PREDICATES)
+    return kept.withColumn("order_fact_sk", composite_key(["salesorderid", "productid"]))
+
+
+def orders_fact(clean_header: DataFrame, clean_detail: DataFrame) -> DataFrame:
+    """Wide fact: every kept header-line pair with all its columns."""
+    return wide_fact_rows(order_rows(clean_header, clean_detail))
 
 
 ADDRESS_COLUMNS = ("addressline1", "addressline2", "city", "stateprovince", "countryregion", "postalcode")

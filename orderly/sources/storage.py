@@ -84,10 +84,36 @@ class TableStore:
         return self.read(table)
 
 
+LOAD = "load"
+
+
+class LoadStore(TableStore):
+    """Tables that only grow, each write as a partition ``load=<n>`` of its own.
+
+    A load is written aside and appears in one step, so one that stops half-way
+    leaves nothing behind. Loads without rows are not kept, but for a table's
+    first, which holds its schema. One loader per table at a time.
+    """
+
+    def read(self, table: str) -> DataFrame:
+        return super().read(table).drop(LOAD)
+
+    def write(self, df: DataFrame, table: str, mode: str = "append", **options) -> DataFrame:
+        loads = sum(name.startswith(f"{LOAD}=") for name in self.names(table))
+        aside = f"_written/{uuid.uuid4().hex}"
+        written = TableStore.write(TableStore(self.spark, self.root, self.fmt), df, aside)
+        if loads and written.isEmpty():
+            self.delete(aside)
+        else:
+            self.publish(aside, f"{table}/{LOAD}={loads}")
+        return self.read(table)
+
+
 class CatalogStore:
     """Named tables in the session catalog (``database.table``), for
-    deployments where a metastore names the datasets. Same interface as
-    ``TableStore``; a dynamic overwrite of an existing table replaces only
+    deployments where a metastore names the datasets. Reads and writes like
+    ``TableStore``, but has no files to list or move, which streaming jobs that
+    store their own batches need; a dynamic overwrite of an existing table replaces only
     the partitions present in the written rows."""
 
     def __init__(self, spark: SparkSession, database: str = "default", fmt: str = "parquet"):

@@ -34,6 +34,18 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return query
 
 
+def append_batch(rows: DataFrame, batch_id: int, sink: TableStore) -> bool:
+    """Store one micro-batch as partition ``batch_id`` of ``sink``; False if it
+    was stored before a stop. Rows are written aside and appear in one step."""
+    target = f"{BATCH}={batch_id}"
+    if sink.names(target):
+        return False
+    aside = f"_written/{uuid.uuid4().hex}"
+    sink.write(rows, aside)
+    sink.publish(aside, target)
+    return True
+
+
 def append_with_expectations(
     pairs: DataFrame,
     batch_id: int,
@@ -46,17 +58,18 @@ def append_with_expectations(
     """Store one micro-batch: its rows that pass the drop rules, after
     ``finish``, as partition ``batch_id`` of ``sink``, and its violation counts.
 
-    Rows are written aside and appear in one step, and counts replace earlier
-    ones of the batch. Spark commits the batch only afterwards, so a stop at
-    any moment makes it run again without losing or repeating either.
+    Counts replace earlier ones of the batch. Spark commits the batch only
+    afterwards, so a stop at any moment makes it run again without losing or
+    repeating rows or counts.
     """
-    target = f"{BATCH}={batch_id}"
-    if sink.names(target):  # stored before a stop; only the counts may be missing
-        counts = pairs.agg(*violation_metrics(rules)).first().asDict()
-    else:
-        observed = Observation()
-        aside = f"_written/{uuid.uuid4().hex}"
-        sink.write(finish(expect(pairs, rules, observed)), aside)
-        sink.publish(aside, target)
+    observed = Observation()
+    if append_batch(finish(expect(pairs, rules, observed)), batch_id, sink):
         counts = observed.get
+    else:  # only the counts may be missing
+        counts = pairs.agg(*violation_metrics(rules)).first().asDict()
     record_metrics(metrics, table, str(batch_id), rules, counts)
+
+
+def read_batches(sink: TableStore) -> DataFrame:
+    """All rows of the stored micro-batches."""
+    return sink.spark.read.parquet(sink.root).drop(BATCH)

@@ -8,11 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderly.functions.cleaning import generic_clean
-from orderly.operators.dedupe import latest_by_key
 from orderly.plans import silver
 from orderly.session import shared_dir
 from orderly.sources.storage import TableStore
-from orderly.streaming import common, dedupe, dimensions, facts, upserts
+from orderly.streaming import changes, common, dedupe, dimensions, facts
 from orderly.streaming.common import read_stream, run_available
 from orderly.streaming.silver import clean_stream, run_clean_stream
 
@@ -111,19 +110,22 @@ def test_history_upsert_late_batch_splits_interval(spark):
     schema = ("CustomerID bigint, Title string, FirstName string, MiddleName string, LastName string, "
               "CompanyName string, EmailAddress string, Phone string, rowguid string, ModifiedDate timestamp")
     land = ws.path("land")
-    handler = upserts.customer_upsert_handler(ws, "hist", upserts.merge_customer_history, n_buckets=4)
-
     def version(day, email):
         return (1, None, "A", None, "B", None, email, None, "g", T0 + dt.timedelta(days=day))
 
-    for batch in ([version(10, "a"), version(30, "c")], [version(20, "b"), version(30, "d")],
+    undated = (*version(10, "e")[:-1], None)
+    for batch in ([version(10, "a"), version(30, "c"), undated], [version(20, "b"), version(30, "d")],
                   [version(20, "b"), version(30, "d")]):
         drop_rows(spark, land, batch, schema)
         stream = clean_stream(read_stream(spark, land, spark.createDataFrame([], schema).schema))
-        run_available(stream.writeStream.foreachBatch(handler), ws.path("ckpt"))
-    hist = upserts.read_merged(ws, "hist").collect()
+        changes.run_customer_changes(stream, ws.path("hist"), ws.path("ckpt"), ws)
+    stored = TableStore(spark, ws.path("hist"))
+    hist = changes.read_customer_history(stored).collect()
     got = sorted((r.emailaddress, r.valid_from.day, r.valid_to.day if r.valid_to else None, r.is_current) for r in hist)
     assert got == [("a", 11, 21, False), ("b", 21, 31, False), ("d", 31, None, True)]
+    assert [r.emailaddress for r in changes.read_current_customers(stored).collect()] == ["d"]
+    left_out = ws.read("expectation_metrics").where("table_name = 'silver_customer_scd'")
+    assert left_out.agg(F.sum("violations")).first()[0] == 1
 
 
 def test_first_by_key_keeps_first_arrival(spark):
@@ -245,34 +247,3 @@ def test_fact_counts_survive_many_batches_and_a_stop(spark, monkeypatch):
             run()
     run()
     assert stored() == (3, (3, 3))
-
-
-def test_merge_survives_replay_stop_and_another_bucket_count(spark):
-    ws = workspace(spark)
-
-    def newest(rows):
-        return latest_by_key(rows, ["k"], ["v"])
-
-    def failing(rows):
-        error = F.raise_error(F.lit("stopped while writing")).cast("int")
-        return newest(rows).withColumn("v", F.when(F.col("k") == 3, error).otherwise(F.col("v")))
-
-    def merge(table, keys, value, how=newest):
-        table.merge(spark.createDataFrame([(k, value) for k in keys], "k bigint, v int"), ["k"], how)
-
-    def stored():
-        return sorted(map(tuple, upserts.read_merged(ws, "t").select("k", "v").collect()))
-
-    first = upserts.BucketTable(ws, "t", n_buckets=8)
-    merge(first, range(50), 0)
-    merge(first, range(10), 1)
-    want = [(k, int(k < 10)) for k in range(50)]
-    assert stored() == want
-    reopened = upserts.BucketTable(ws, "t", n_buckets=16)
-    merge(reopened, range(10), 1)  # the same batch again
-    assert stored() == want
-    with pytest.raises(Exception, match="stopped while writing"):
-        merge(reopened, range(50), 2, failing)
-    assert stored() == want
-    merge(reopened, range(50), 2)
-    assert stored() == [(k, 2) for k in range(50)]
