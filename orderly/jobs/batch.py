@@ -23,7 +23,7 @@ from orderly.functions.quality import Rule, require_foreign_key as require_fk_st
 from orderly.functions.quality import require_parent_key as require_parent_step
 from orderly.functions.quality import row_filter as row_filter_step
 from orderly.jobs.model import SalesModel
-from orderly.plans import analytics, audits, gold, restatements, silver
+from orderly.plans import analytics, audits, distinct_counts, gold, restatements, silver
 from orderly.sources.bronze import NATURAL_KEYS
 from orderly.sources.metrics import record_metrics
 from orderly.sources.storage import TableStore
@@ -527,16 +527,14 @@ def category_revenue_latest(spark, source_dir):
 
 def sales_mart(spark, source_dir):
     """Flat reporting table of revision-free order lines, written as gold_sales_mart."""
-    m = SalesModel(spark, source_dir)
-    lines = silver.order_product_fact_latest(
-        m.versions("orderheader"), m.versions("orderdetail"),
-        extra_header_columns=["status", "onlineorderflag", "shiptoaddressid"], extra_line_columns=["salesorderdetailid"],
-    )
-    mart = gold.sales_mart(
-        lines, m.customer_current, m.versions("product"), m.versions("productcategory"), m.category_paths,
-        m.versions("address"),
-    )
-    return _store(spark).write(mart, "gold_sales_mart")
+    return _store(spark).write(SalesModel(spark, source_dir).sales_mart, "gold_sales_mart")
+
+
+def distinct_counts_from_daily_summaries(spark, source_dir):
+    """Distinct orders and customers per month and region, from daily summaries
+    written as gold_daily_distinct_summaries."""
+    summaries = distinct_counts.daily_summaries(SalesModel(spark, source_dir).sales_mart)
+    return distinct_counts.monthly_distinct_counts(_store(spark).write(summaries, "gold_daily_distinct_summaries"))
 
 
 def region_revenue_current(spark, source_dir):

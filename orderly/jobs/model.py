@@ -3,6 +3,7 @@ lazily built DataFrame plan."""
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +20,12 @@ class SalesModel:
     the tables built on it.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, processed_at: Column | None = None):
+    def __init__(
+        self, spark: SparkSession, source_dir: str, processed_at: Column | None = None,
+        modified_before: dt.datetime | None = None,
+    ):
         self.spark = spark
-        self.source = BronzeSource(spark, source_dir)
+        self.source = BronzeSource(spark, source_dir, modified_before)
         self.processed_at = processed_at
         self._clean: dict[str, DataFrame] = {}
 
@@ -119,6 +123,18 @@ class SalesModel:
     def sales_by_category(self) -> DataFrame:
         return gold.sales_by_category(self.order_product_fact, self.product_dim)
 
+    @cached_property
+    def sales_mart(self) -> DataFrame:
+        lines = silver.order_product_fact_latest(
+            self.versions("orderheader"), self.versions("orderdetail"),
+            extra_header_columns=["status", "onlineorderflag", "shiptoaddressid"],
+            extra_line_columns=["salesorderdetailid"],
+        )
+        return gold.sales_mart(
+            lines, self.customer_current, self.versions("product"), self.versions("productcategory"),
+            self.category_paths, self.versions("address"),
+        )
+
 
 class StoredSalesModel(SalesModel):
     """The sales model over the datasets a full refresh stored: cleaned

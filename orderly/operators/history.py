@@ -210,3 +210,16 @@ def as_of_merge(
         *facts.columns, *[F.lit(None).cast(ver_type[c].dataType).alias(c) for c in columns]
     )
     return out.unionByName(unmatched)
+
+
+def close_deleted(history: DataFrame, deleted: DataFrame, key: str) -> DataFrame:
+    """End the current version of every ``key`` in ``deleted`` (one row each) at
+    its ``deleted_at``. Versions that began later stay current: the row came back."""
+    ends = deleted.select(F.col(key).alias("__deleted"), "deleted_at")
+    ended = F.col(IS_CURRENT) & F.coalesce(F.col(VALID_FROM) <= F.col("deleted_at"), F.lit(False))
+    return (
+        history.join(ends, F.col(key) == F.col("__deleted"), "left")
+        .withColumn(VALID_TO, F.when(ended, F.col("deleted_at")).otherwise(F.col(VALID_TO)))
+        .withColumn(IS_CURRENT, F.col(IS_CURRENT) & ~ended)
+        .select(*history.columns)
+    )

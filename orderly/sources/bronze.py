@@ -7,7 +7,10 @@ cleaning step lower-cases them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The seven source entities, in dependency order (parents first).
 ENTITIES = (
@@ -51,16 +54,21 @@ def read_bronze(spark: SparkSession, folder: str, entity: str) -> DataFrame:
 
 
 class BronzeSource:
-    """Lazily opened bronze tables of one folder."""
+    """Lazily opened bronze tables of one folder; with ``modified_before``,
+    as they stood when only rows modified before that time were known."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, modified_before: dt.datetime | None = None):
         self.spark = spark
         self.folder = folder
+        self.modified_before = modified_before
         self._frames: dict[str, DataFrame] = {}
 
     def table(self, entity: str) -> DataFrame:
         if entity not in self._frames:
-            self._frames[entity] = read_bronze(self.spark, self.folder, entity)
+            rows = read_bronze(self.spark, self.folder, entity)
+            if self.modified_before is not None:
+                rows = rows.where(F.col(CURSOR_COLUMN) < F.lit(self.modified_before))
+            self._frames[entity] = rows
         return self._frames[entity]
 
     def all(self) -> dict[str, DataFrame]:
