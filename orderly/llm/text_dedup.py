@@ -7,15 +7,13 @@ costs about the square root. Two documents share a key with probability 0.9999 a
 similarity of 85% and 0.9994 at 80%; closer ones with more.
 
 Equal sets collapse into one class first, so exact copies cost nothing later.
-Candidates are then confirmed on their full shingle sets: first every class
-against the least class that shares a key with it, which settles most groups
-of copies. In further turns, classes under one key are sorted by a sketch of
-their sets, so that similar ones stand together, and compared with the most
-similar of the ``NEAR`` classes before them that are not in their group yet.
-Every turn sorts anew, until ``QUIET_TURNS`` in a row find no link. These turns
-join most groups at a cost that grows with the number of classes. What they
-leave is tested in full: every pair under a shared key that may be similar
-enough and still lies in two groups.
+Candidates are then confirmed on their full shingle sets, in two steps. First
+every class is compared with one class that shares a key with it, the hub, in
+turns with new hubs until a turn finds no link. This joins most groups at a cost
+that grows with the number of classes. What is left is tested in full: every pair
+under a shared key that still lies in two groups and may be similar enough by a
+sketch of its sets. Only classes outside a key's largest group are compared with
+the others there, so a large group of copies is never paired with itself.
 
 Texts are read where they lie, and only those of candidates are shuffled.
 """
@@ -25,6 +23,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -42,31 +41,39 @@ THRESHOLD_PERCENT = 85
 COLLECTION = 8
 HASHES_PER_KEY = 2
 MINHASHES = 2 * COLLECTION * HASHES_PER_KEY
-SKETCH_DEVIATIONS = 5.8
+SKETCH_WORDS = 4
+SKETCH_DEVIATIONS = 6.0
 COMPARISONS_PER_TASK = 500
-NEAR = 16
-PART_CLASSES = 4096
-TESTS_PER_KEY = 4
-QUIET_TURNS = 2
 TESTS_PER_TURN = 16
 BLOCK_CLASSES = 1024
 
 _SEEDS = mix64(np.arange(1, MINHASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
-SIGNATURES = "doc_id long, n_shingles long, digest binary, a array<long>, b array<long>, sketch long"
+_BINS = np.arange(64 * SKETCH_WORDS, dtype=np.uint64) << np.uint64(64 - int(math.log2(64 * SKETCH_WORDS)))
+
+SKETCH = "struct<" + ", ".join(f"{side}{i}: long" for side in "vp" for i in range(SKETCH_WORDS)) + ">"
+SIGNATURES = f"doc_id long, n_shingles long, digest binary, a array<long>, b array<long>, sketch {SKETCH}"
+
+
+def _sketch(shingles: np.ndarray) -> dict[str, int]:
+    """One bit of the least hash in each of 256 equal ranges (``v``), and which
+    ranges have any (``p``). Hashes come sorted, so this needs no further ones."""
+    first = np.searchsorted(shingles, _BINS)
+    present = first < np.append(first[1:], len(shingles))
+    bits = (shingles[np.minimum(first, len(shingles) - 1)] & np.uint64(1)).astype(bool)
+    words = [np.packbits(b).view(np.int64).tolist() for b in (bits & present, present)]
+    return {f"{side}{i}": word for side, found in zip("vp", words) for i, word in enumerate(found)}
 
 
 def _signature(shingles: np.ndarray) -> tuple:
     """Size, digest, both key collections and sketch of one shingle set."""
     if not len(shingles):
-        return 0, b"", [], [], 0
+        return 0, b"", [], [], None
     # Shingle hashes are mixed already, so an odd factor gives a new order.
     least = mix64(np.array([(shingles * seed).min() for seed in _SEEDS])) >> np.uint64(32)
     keys = (least[0::2] << np.uint64(32) | least[1::2]).view(np.int64)
-    bits = (least & np.uint64(3)) << (np.arange(MINHASHES, dtype=np.uint64) * np.uint64(2))
     digest = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-    sketch = int(np.bitwise_or.reduce(bits).view(np.int64))
-    return len(shingles), digest, keys[:COLLECTION].tolist(), keys[COLLECTION:].tolist(), sketch
+    return len(shingles), digest, keys[:COLLECTION].tolist(), keys[COLLECTION:].tolist(), _sketch(shingles)
 
 
 def signatures(docs: DataFrame) -> DataFrame:
@@ -127,31 +134,33 @@ def confirm(docs: DataFrame, pairs: DataFrame, percent: int = THRESHOLD_PERCENT)
     )
 
 
-def _differences(one: Column, other: Column) -> Column:
-    """Number of two-bit sketches in which two classes differ."""
-    changed = one["sketch"].bitwiseXOR(other["sketch"])
-    either = F.shiftrightunsigned(changed, 1).bitwiseOR(changed)
-    return F.bit_count(either.bitwiseAND(F.lit(0x5555555555555555)))
-
-
-def max_differences(percent: int) -> int:
-    """Most sketches in which a pair at the threshold differs. Of 32 two-bit
-    sketches a pair at 85% differs in 3.6 on average, with a deviation of 1.8;
-    more than 14 differences rule it out."""
-    chance = (1 - percent / 100) * 3 / 4
-    return math.ceil(MINHASHES * chance + SKETCH_DEVIATIONS * math.sqrt(MINHASHES * chance * (1 - chance)))
+def _differences(one: Column, other: Column) -> tuple[Column, Column]:
+    """Number of ranges that both sketches have, and of those that differ."""
+    both = [one["sketch"][f"p{i}"].bitwiseAND(other["sketch"][f"p{i}"]) for i in range(SKETCH_WORDS)]
+    changed = [
+        one["sketch"][f"v{i}"].bitwiseXOR(other["sketch"][f"v{i}"]).bitwiseAND(b) for i, b in enumerate(both)
+    ]
+    return tuple(reduce(Column.__add__, map(F.bit_count, words)) for words in (both, changed))
 
 
 def _possible(one: Column, other: Column, percent: int) -> Column:
-    """Whether two classes lie in different groups and may be similar enough."""
+    """Whether two classes lie in different groups and may be similar enough.
+
+    The least hashes of a range are equal with the sets' similarity, and half of
+    the others agree in their bit. More differences than ``SKETCH_DEVIATIONS``
+    standard deviations above the mean at the threshold rule a pair out.
+    """
     sizes_fit = 100 * F.least(one["n"], other["n"]) >= percent * F.greatest(one["n"], other["n"])
-    return (one["group"] != other["group"]) & sizes_fit & (_differences(one, other) <= max_differences(percent))
+    chance = (1 - percent / 100) / 2
+    common, changed = _differences(one, other)
+    most = common * chance + F.sqrt(common * (chance * (1 - chance))) * SKETCH_DEVIATIONS + 2
+    return (one["group"] != other["group"]) & sizes_fit & (changed <= most)
 
 
 def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``members`` with their present group, and all of it as struct ``own``."""
-    return members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "own", F.struct("id", "n", "sketch", F.coalesce("component", "id").alias("group"))
+    """``members`` (key, own) with the present group of each class in ``own``."""
+    return members.join(groups, F.col("own.id") == F.col("node"), "left").select(
+        "key", F.col("own").withField("group", F.coalesce("component", "own.id")).alias("own")
     )
 
 
@@ -160,7 +169,7 @@ def _pair(one: Column, other: Column) -> list[Column]:
     return [
         F.least(one["id"], other["id"]).alias("hub"), F.greatest(one["id"], other["id"]).alias("id"),
         F.least(one["group"], other["group"]).alias("g"), F.greatest(one["group"], other["group"]).alias("h"),
-        _differences(one, other).alias("differences"),
+        _differences(one, other)[1].alias("differences"),
     ]
 
 
@@ -170,52 +179,53 @@ def _closest(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= TESTS_PER_TURN).select("hub", "id")
 
 
-def _neighbours(members: DataFrame, groups: DataFrame, tested: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Pairs to test next: classes that stand together under a key, may be
-    similar enough, lie in different groups and were not compared before."""
-    rotation = turn * 14 % 64
-    rotated = F.shiftleft("sketch", rotation).bitwiseOR(F.shiftrightunsigned("sketch", 64 - rotation))
-    part = F.pmod(F.xxhash64("id", F.lit(turn)), F.ceil(F.col("rows") / PART_CLASSES))
-    together = Window.partitionBy("key", part)
-    before = together.orderBy(rotated, "id").rowsBetween(-NEAR, -1)
-    own, other = F.col("own"), F.col("other")
-    pairs = (
-        _grouped(members, groups)
-        .withColumn("mixed", F.min("own.group").over(together) != F.max("own.group").over(together))
-        .withColumn("others", F.collect_list("own").over(before))
-        .where("mixed")
-        .withColumn("other", F.explode(F.filter("others", lambda o: _possible(own, o, percent))))
-        .select("key", own["id"].alias("of"), *_pair(own, other))
-        .join(tested, ["hub", "id"], "left_anti")
-    )
-    best = Window.partitionBy("key", "of").orderBy("differences", "hub", "id")
-    return _closest(
-        pairs.withColumn("place", F.row_number().over(best)).where(F.col("place") <= TESTS_PER_KEY)
-        .select("hub", "id", "g", "h", "differences").distinct()
+def _with_hubs(members: DataFrame, groups: DataFrame, tested: DataFrame | None, turn: int, percent: int) -> DataFrame:
+    """For every class the most similar of the hubs of its keys, if it lies in
+    another group and was not compared before. Each turn draws new hubs."""
+    found = _grouped(members, groups)
+    drawn = F.lit(0) if turn == 0 else F.xxhash64(F.lit(turn), "own.id")
+    hubs = found.groupBy("key").agg(F.min_by("own", F.struct(drawn, "own.id")).alias("other"))
+    pairs = found.join(hubs, "key").where(_possible(F.col("own"), F.col("other"), percent)).select(
+        F.col("own.id").alias("of"), *_pair(F.col("own"), F.col("other"))
     )
+    if tested is not None:
+        pairs = pairs.join(tested, ["hub", "id"], "left_anti")
+    best = pairs.groupBy("of").agg(F.min(F.struct("differences", "hub", "id")).alias("best"))
+    return best.select("best.hub", "best.id").distinct()
 
 
 def _untested(members: DataFrame, groups: DataFrame, tested: DataFrame, percent: int) -> DataFrame:
     """Every pair under a shared key that may be similar enough, lies in
     different groups and was not compared before.
 
-    The classes of a key are dealt to blocks, and each pair of blocks is
-    compared on its own, so a frequent key spreads over many tasks.
+    One side of such a pair lies outside the key's largest group. The classes of
+    a key are dealt to blocks, and each pair of blocks is compared on its own, so
+    a frequent key spreads over many tasks.
     """
     found = _grouped(members, groups)
-    mixed = found.groupBy("key").agg(
-        F.min("own.group").alias("g"), F.max("own.group").alias("h")
-    ).where("g != h").select("key")
-    blocks = F.ceil(F.col("rows") / BLOCK_CLASSES).cast("int")
-    dealt = found.join(mixed, "key").select(
-        "key", "own", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block")
+    sizes = found.groupBy("key", F.col("own.group").alias("group")).agg(F.count(F.lit(1)).alias("n"))
+    mixed = sizes.groupBy("key").agg(
+        F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("all"), F.count(F.lit(1)).alias("groups")
+    ).where("groups > 1").select(
+        "key", F.col("main.group").alias("main"),
+        F.ceil((F.col("all") - F.col("main.n")) / BLOCK_CLASSES).cast("int").alias("outside"),
+        F.ceil(F.col("all") / BLOCK_CLASSES).cast("int").alias("inside"),
+    )
+    dealt = found.join(mixed, "key")
+
+    def block(count: str) -> Column:
+        return F.pmod(F.xxhash64("own.id"), F.col(count)).cast("int")
+
+    left = dealt.where(F.col("own.group") != F.col("main")).select(
+        "key", F.col("own").alias("one"), block("outside").alias("i"),
+        F.explode(F.sequence(F.lit(0), F.col("inside") - 1)).alias("j"),
+    )
+    right = dealt.select(
+        "key", F.col("own").alias("other"), "main", F.explode(F.sequence(F.lit(0), F.col("outside") - 1)).alias("i"),
+        block("inside").alias("j"),
     )
-    left = dealt.select("key", F.col("own").alias("one"), F.col("block").alias("i"),
-                        F.explode(F.sequence("block", F.col("blocks") - 1)).alias("j"))
-    right = dealt.select("key", F.col("own").alias("other"), F.explode(F.sequence(F.lit(0), "block")).alias("i"),
-                         F.col("block").alias("j"))
     one, other = F.col("one"), F.col("other")
-    once = (left["i"] < left["j"]) | (one["id"] < other["id"])
+    once = (other["group"] == F.col("main")) | (one["id"] < other["id"])
     same = (left["key"] == right["key"]) & (left["i"] == right["i"]) & (left["j"] == right["j"])
     return (
         left.join(right, same & once & _possible(one, other, percent))
@@ -229,27 +239,28 @@ def similar_links(docs: DataFrame, classes: DataFrame, percent: int = THRESHOLD_
     ``classes`` (id, n, a, b, sketch)."""
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     keyed = (
-        classes.select("id", "n", "sketch", F.posexplode("a").alias("i", "left"), "b")
-        .select("id", "n", "sketch", "i", "left", F.posexplode("b").alias("j", "right"))
-        .select("id", "n", "sketch", F.xxhash64("i", "left", "j", "right").alias("key"))
+        classes.select("id", F.posexplode("a").alias("i", "left"), "b")
+        .select("id", "i", "left", F.posexplode("b").alias("j", "right"))
+        .select("id", F.xxhash64("i", "left", "j", "right").alias("key"))
+    )
+    # Most keys belong to one class; they are dropped where they are made.
+    shared = scratch.save(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("key"))
+    own = classes.select(F.col("id").alias("_id"), F.struct("id", "n", "sketch").alias("own"))
+    members = scratch.save(
+        possible_rows(keyed, "key", shared).join(shared, "key").join(own, F.col("id") == F.col("_id")).select("key", "own")
     )
-    shared = keyed.groupBy("key").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    members = scratch.save(keyed.join(shared, "key"))
 
-    nearest = members.where("id != hub").groupBy("id").agg(F.min("hub").alias("hub")).select("hub", "id")
-    pairs = tested = scratch.save(nearest)
-    links = scratch.save(confirm(docs, pairs, percent))
+    pairs = tested = scratch.save(_with_hubs(members, _no_groups(docs.sparkSession), None, 0, percent))
+    links = found = scratch.save(confirm(docs, pairs, percent))
     groups = connected_components(links, "hub", "id")
-    turn = quiet = 0
-    while quiet < QUIET_TURNS:
+    turn = 0
+    while not found.isEmpty():
         turn += 1
-        pairs = scratch.save(_neighbours(members, groups, tested, turn, percent))
+        pairs = scratch.save(_with_hubs(members, groups, tested, turn, percent))
+        if pairs.isEmpty():
+            break
         tested = tested.union(pairs)
-        found = scratch.save(confirm(docs, pairs, percent)) if not pairs.isEmpty() else pairs
-        if found.isEmpty():
-            quiet += 1
-            continue
-        quiet = 0
+        found = scratch.save(confirm(docs, pairs, percent))
         links = links.union(found)
         groups = connected_components(links, "hub", "id")
 
@@ -264,6 +275,10 @@ def similar_links(docs: DataFrame, classes: DataFrame, percent: int = THRESHOLD_
     return links
 
 
+def _no_groups(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "node long, component long")
+
+
 def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the
     least id that links reach) and ``kept`` (whether it is that one).
