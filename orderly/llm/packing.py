@@ -12,12 +12,14 @@ its own; what a group wastes is at most a few sequences in many thousands.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import os
 import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from threading import Timer
 
 import numpy as np
 import pandas as pd
@@ -33,6 +35,7 @@ SEPARATOR = 0
 GROUP_PIECES = 100_000
 CACHED_WORDS = 250_000
 TOKENS_PER_BATCH = 1 << 18
+IDLE_SECONDS = 1.0
 ACCENTED = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -104,11 +107,37 @@ class WordEncoder:
         return np.frombuffer(b"".join(map(self._words.__getitem__, words)), dtype="<u4")
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordEncoder:
-    """The encoder of this worker process, kept for its later tasks."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per Spark task
-    return WordEncoder(definition)
+class _Encoders:
+    """The encoder of this worker process. It is kept for the next task, whose
+    words are mostly the same, and given up when none comes soon: an idle worker
+    lives on and would hold the memory that other stages need."""
+
+    def __init__(self):
+        self._kept: dict[str, WordEncoder] = {}
+        self._timer: Timer | None = None
+
+    def take(self, definition: str) -> WordEncoder:
+        if self._timer:
+            self._timer.cancel()
+        if definition not in self._kept:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per Spark task
+            self._kept = {definition: WordEncoder(definition)}
+        return self._kept[definition]
+
+    def leave(self) -> None:
+        self._timer = Timer(IDLE_SECONDS, self._drop)
+        self._timer.daemon = True
+        self._timer.start()
+
+    def _drop(self) -> None:
+        self._kept = {}
+        gc.collect()
+        libc = ctypes.CDLL(None)
+        if hasattr(libc, "malloc_trim"):  # glibc keeps freed memory otherwise
+            libc.malloc_trim(0)
+
+
+_encoders = _Encoders()
 
 
 def cut_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
@@ -126,7 +155,13 @@ def cut_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY, wi
         return out
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(definition)
+        encoder = _encoders.take(definition)
+        try:
+            yield from cut(encoder, batches)
+        finally:
+            _encoders.leave()
+
+    def cut(encoder: WordEncoder, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows, tokens = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

@@ -200,12 +200,16 @@ def similar_vectors(rows: DataFrame, threshold: float = THRESHOLD, block_vectors
 
     Vectors that are null, zero or hold null or non-finite numbers link with
     nothing, nor do vectors of different lengths. A row without an id is kept.
+    Every row is returned; repeated ones count as one vector, and the links of
+    different vectors under one id add up.
     """
     scratch = Scratch(rows.sparkSession, "vectors")
     keyed = usable_vectors(rows).withColumn(
         "key", F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
     )
-    classes = scratch.save(keyed.groupBy("key").agg(
+    # Rows repeated under one id are one vector.
+    single = keyed.groupBy("key", "id").agg(F.first("vector").alias("vector"))
+    classes = scratch.save(single.groupBy("key").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector")
     ))
     blocks = classes.count() // block_vectors + 1
@@ -225,13 +229,13 @@ def similar_vectors(rows: DataFrame, threshold: float = THRESHOLD, block_vectors
         .groupBy("dim", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
         .applyInPandas(_compare_blocks(threshold), "id long, links long, hub long")
     )
-    copies = keyed.select("id", "key").join(
+    copies = keyed.select("id", "key").distinct().join(
         classes.select("key", F.col("id").alias("hub"), "copies"), "key"
     ).select("id", "hub", "copies")
     groups = connected_components(found.select("id", "hub").union(copies.select("id", "hub")), "id", "hub")
     links = copies.join(
         found.groupBy("id").agg(F.sum("links").alias("links")).withColumnRenamed("id", "hub"), "hub", "left"
-    ).select(F.col("id").alias("_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
+    ).groupBy(F.col("id").alias("_id")).agg(F.sum(F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
     return (
         rows.select("vec_id")
         .join(links, F.col("vec_id") == F.col("_id"), "left")

@@ -10,6 +10,10 @@ Nearness is the inner product. With one added coordinate that gives all
 vectors the same length, the greatest inner product becomes the least
 distance, so the same centroids serve.
 
+Each query searches its closest list first. Its last result there is a bound: other
+lists return only vectors that are at least as near, so results do not grow with
+the number of lists.
+
 Centroids are fitted on a bounded sample (``SAMPLE_VECTORS``); every vector is
 indexed. Long lists are cut into parts of bounded size, as are the queries of
 a list, and each combination is a group of its own.
@@ -18,6 +22,7 @@ a list, and each combination is a group of its own.
 from __future__ import annotations
 
 import heapq
+import math
 
 import numpy as np
 import pandas as pd
@@ -31,16 +36,18 @@ from orderly.sources.scratch import Scratch
 NEIGHBOURS = 20
 QUERY_STEP = 20
 SAMPLE_VECTORS = 16_384
-LIST_VECTORS = 1024
-MAX_CENTROIDS = 1024
+MAX_CENTROIDS = 2048
 ROUNDS = 8
 COPIES = 4
 BORDER_RATIO = 1.05
-SEARCH_RATIO = 1.35
+SEARCH_RATIO = 1.12
+LEAST_LISTS = 8
 PART_VECTORS = 8192
 PART_QUERIES = 4096
 GRAPH_LINKS = 16
 
+RESULT = "query_id long, vec_id long, score double"
+
 
 def lift(points: np.ndarray, longest: float) -> np.ndarray:
     """Add the coordinate that brings every vector to length ``longest``."""
@@ -86,7 +93,8 @@ class CentroidGraph:
         self.links = [np.array(sorted(s - {i}), dtype=int) for i, s in enumerate(linked)]
 
     def within(self, point: np.ndarray, ratio: float) -> list[int]:
-        """Centroids no farther than ``ratio`` times the closest one found."""
+        """Centroids no farther than ``ratio`` times the closest one found,
+        but at least ``LEAST_LISTS``; the closest first."""
         def far(nodes: np.ndarray) -> np.ndarray:
             gap = self.centres[nodes] - point
             return np.sqrt(np.einsum("ij,ij->i", gap, gap))
@@ -108,19 +116,20 @@ class CentroidGraph:
                     heapq.heappush(queue, (d, n))
                     found.append((d, n))
                     best = min(best, d)
-        return [n for d, n in found if d <= best * ratio]
+        return [n for i, (d, n) in enumerate(sorted(found)) if d <= best * ratio or i < LEAST_LISTS]
 
 
 def fit_centroids(vectors: DataFrame, total: int, longest: float) -> np.ndarray:
     """Centroids from the ``SAMPLE_VECTORS`` rows that come first in a hashed
-    order; one for about ``LIST_VECTORS`` rows of the table."""
+    order. Their number grows with the square root of the table's, as does the
+    length of a list."""
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).toPandas()
-    count = min(max(total // LIST_VECTORS, 1), MAX_CENTROIDS)
+    count = min(math.ceil(math.sqrt(total) / 2), MAX_CENTROIDS)
     return balanced_centroids(lift(matrix(sample["vector"]), longest), count)
 
 
 def _filed(vectors: DataFrame, graph_of, ratio: float, copies: int | None, longest: float) -> DataFrame:
-    """One row per vector and list."""
+    """One row per vector and list; ``first`` marks a query's closest list."""
 
     def run(batches):
         graph = graph_of()
@@ -133,17 +142,17 @@ def _filed(vectors: DataFrame, graph_of, ratio: float, copies: int | None, longe
                 near = np.argsort(far, axis=1, kind="stable")[:, :copies]
                 close = np.take_along_axis(far, near, axis=1)
                 rows, place = np.nonzero(close <= close[:, :1] * ratio)
-                lists = near[rows, place]
+                lists, first = near[rows, place], place == 0
             else:
                 flat = np.hstack([points, np.zeros((len(points), 1))])
                 # Only a query's direction matters; bring it to the common length.
                 flat *= longest / np.linalg.norm(flat, axis=1, keepdims=True)
                 found = [graph.within(p, ratio) for p in flat]
                 rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
-                lists = np.concatenate(found)
-            yield batch.iloc[rows].assign(list=lists.astype(np.int32))
+                lists, first = np.concatenate(found), np.concatenate([np.arange(len(f)) == 0 for f in found])
+            yield batch.iloc[rows].assign(list=lists.astype(np.int32), first=first)
 
-    return vectors.mapInPandas(run, "id long, vector array<float>, list int")
+    return vectors.mapInPandas(run, "id long, vector array<float>, list int, first boolean")
 
 
 def _parts(filed: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
@@ -155,17 +164,20 @@ def _parts(filed: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _best(left: pd.DataFrame, right: pd.DataFrame, neighbours: int) -> pd.DataFrame:
-    """The ``neighbours`` best rows of ``right`` for each row of ``left``."""
+    """The ``neighbours`` best rows of ``right`` for each row of ``left``, as far
+    as they reach its ``bound``. Rows repeated under one id count once."""
     owners, found, values = [], [], []
+    left, right = left.drop_duplicates("id"), right.drop_duplicates("id")
     if len(left) and len(right):
         queries, points, ids = matrix(left["vector"]), matrix(right["vector"]), right["id"].to_numpy()
         for start in range(0, len(queries), 256):
             scores = queries[start : start + 256] @ points.T
-            for own, query, row in zip(left["id"].iloc[start : start + 256], queries[start : start + 256], scores):
+            part = left.iloc[start : start + 256]
+            for own, bound, query, row in zip(part["id"], part["bound"], queries[start : start + 256], scores):
                 row[ids == own] = -np.inf
                 kept = np.arange(len(ids))
-                if len(ids) > neighbours:
-                    cut = np.partition(row, -neighbours)[-neighbours]
+                cut = max(bound, np.partition(row, -neighbours)[-neighbours] if len(ids) > neighbours else -np.inf)
+                if cut > -np.inf:
                     kept = np.flatnonzero(row >= cut - 1e-9 * max(1.0, abs(cut)))
                 kept = kept[ids[kept] != own]
                 # The same sum for equal vectors, whatever their place.
@@ -181,6 +193,22 @@ def _best(left: pd.DataFrame, right: pd.DataFrame, neighbours: int) -> pd.DataFr
     })
 
 
+def _search(queries: DataFrame, filed: DataFrame, neighbours: int) -> DataFrame:
+    """The best rows of ``filed`` for every row of ``queries`` in its list."""
+    points, point_parts = _parts(filed.select("list", "id", "vector"), PART_VECTORS)
+    asked, query_parts = _parts(queries.select("list", "id", "vector", "bound"), PART_QUERIES)
+
+    def against(side: DataFrame, own: str, others: DataFrame, other: str):
+        """Repeat every row for each part of the other side's list."""
+        return side.join(F.broadcast(others), "list").withColumnRenamed("part", own).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        ).drop("parts").groupBy("list", "query_part", "point_part")
+
+    left = against(asked, "query_part", point_parts, "point_part")
+    right = against(points, "point_part", query_parts, "query_part")
+    return left.cogroup(right).applyInPandas(lambda a, b: _best(a, b, neighbours), RESULT)
+
+
 def nearest(rows: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS, search_ratio: float = SEARCH_RATIO) -> DataFrame:
     """For every row of ``rows`` (vec_id, embedding) with ``is_query``, the
     ``neighbours`` other rows found with the largest inner product:
@@ -189,15 +217,14 @@ def nearest(rows: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS, sea
 
     Vectors that are null, zero or hold null or non-finite numbers take no
     part. All others must have the same length. Without candidates a query has
-    no rows.
+    no rows. Rows repeated under one id are one vector.
     """
     scratch = Scratch(rows.sparkSession, "vector-search")
-    result = "query_id long, vec_id long, score double"
     vectors = scratch.save(usable_vectors(rows))
     squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
     total, longest = vectors.agg(F.count(F.lit(1)), F.sqrt(F.max(squares))).first()
     if not total:
-        found = rows.sparkSession.createDataFrame([], result)
+        found = rows.sparkSession.createDataFrame([], RESULT)
     else:
         centres = fit_centroids(vectors, total, longest)
 
@@ -205,19 +232,22 @@ def nearest(rows: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS, sea
             return CentroidGraph(centres)
 
         asked = usable_vectors(rows.where(is_query))
-        points, point_parts = _parts(scratch.save(_filed(vectors, graph_of, BORDER_RATIO, COPIES, longest)), PART_VECTORS)
-        queries, query_parts = _parts(scratch.save(_filed(asked, graph_of, search_ratio, None, longest)), PART_QUERIES)
-
-        def against(side: DataFrame, own: str, others: DataFrame, other: str):
-            """Repeat every row for each part of the other side's list."""
-            return side.join(F.broadcast(others), "list").select(
-                "list", "id", "vector", F.col("part").alias(own),
-                F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias(other),
-            ).groupBy("list", "query_part", "point_part")
-
-        left = against(queries, "query_part", point_parts, "point_part")
-        right = against(points, "point_part", query_parts, "query_part")
-        found = left.cogroup(right).applyInPandas(lambda a, b: _best(a, b, neighbours), result)
+        filed = scratch.save(_filed(vectors, graph_of, BORDER_RATIO, COPIES, longest))
+        queries = scratch.save(_filed(asked, graph_of, search_ratio, None, longest))
+        nearby = queries.where("first").withColumn("bound", F.lit(float("-inf")))
+        first = scratch.save(_search(nearby, filed, neighbours))
+        bounds = first.groupBy("query_id").agg(F.count(F.lit(1)).alias("found"), F.min("score").alias("last"))
+        bound = F.when(F.col("found") >= neighbours, F.col("last")).otherwise(float("-inf"))
+        others = queries.where("not first").join(bounds, F.col("id") == F.col("query_id"), "left")
+        found = scratch.save(first.union(_search(others.withColumn("bound", bound), filed, neighbours)))
+        # A query whose lists hold too few vectors searches all of them.
+        enough = found.groupBy("query_id").agg(F.count_distinct("vec_id").alias("n")).where(F.col("n") >= neighbours)
+        short = scratch.save(asked.join(enough, F.col("id") == F.col("query_id"), "left_anti"))
+        if not short.isEmpty():
+            everywhere = short.withColumn("bound", F.lit(float("-inf"))).withColumn(
+                "list", F.explode(F.sequence(F.lit(0), F.lit(len(centres) - 1)))
+            )
+            found = found.union(_search(everywhere, filed, neighbours))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

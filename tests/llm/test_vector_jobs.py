@@ -1,5 +1,7 @@
 """Embedding operators against brute force."""
 
+import math
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -40,19 +42,33 @@ def test_groups_and_link_counts_match_brute_force(spark):
     assert all(found[len(points) + i].n_links == 0 and found[len(points) + i].kept for i in range(len(ODD)))
 
 
-def test_recall_against_brute_force(spark):
-    points = clustered(2, 3000)
-    found = vector_search.nearest(vectors(spark, points), F.col("vec_id") % 20 == 0).collect()
+def test_recall_with_many_lists(spark):
+    points = clustered(2, 10_500, dim=64)
+    assert math.sqrt(len(points)) / 2 > 50  # number of lists
+    found = vector_search.nearest(vectors(spark, points), F.col("vec_id") % 50 == 0).collect()
     lists = {}
     for r in sorted(found, key=lambda r: (r.query_id, r.rank)):
         lists.setdefault(r.query_id, []).append(r.vec_id)
     hits = 0
-    for q in range(0, len(points), 20):
+    for q in range(0, len(points), 50):
         scores = (points * points[q]).sum(axis=1)
         scores[q] = -np.inf
         hits += len(set(np.lexsort((np.arange(len(points)), -scores))[:20]) & set(lists[q]))
         assert len(lists[q]) == 20
-    assert hits / (20 * len(lists)) >= 0.9
+    assert hits / (20 * len(lists)) >= 0.9, hits / (20 * len(lists))
+
+
+def test_repeated_rows_are_one_vector(spark):
+    rows = vectors(spark, clustered(3, 60))
+    again = rows.union(rows.where("vec_id < 3")).union(rows.where("vec_id = 1"))
+    one, other = (
+        sorted(map(tuple, vector_search.nearest(df, F.col("vec_id") < 10).collect())) for df in (rows, again)
+    )
+    assert len(one) == len(other) == 200
+    assert len({r[:1] + r[2:3] for r in other}) == 200
+    one, other = (vector_dedup.similar_vectors(df).collect() for df in (rows, again))
+    assert len(other) == len(one) + 4 and set(one) == set(other)
+    assert vector_dedup.similar_vectors(rows.where("false")).count() == 0
 
 
 def test_few_or_no_candidates(spark):
