@@ -9,7 +9,7 @@ similarity of 85% and 0.9994 at 80%; closer ones with more.
 Equal sets collapse into one class first, so exact copies cost nothing later.
 Candidates are then confirmed on their full shingle sets, in two steps. First
 every class is compared with one class that shares a key with it, the hub, in
-turns with new hubs until a turn finds no link. This joins most groups at a cost
+turns with new hubs. This joins most groups at a cost
 that grows with the number of classes. What is left is tested in full: every pair
 under a shared key that still lies in two groups and may be similar enough by a
 sketch of its sets. Only classes outside a key's largest group are compared with
@@ -44,6 +44,7 @@ MINHASHES = 2 * COLLECTION * HASHES_PER_KEY
 SKETCH_WORDS = 4
 SKETCH_DEVIATIONS = 6.0
 COMPARISONS_PER_TASK = 500
+HUB_TURNS = 3
 TESTS_PER_TURN = 16
 BLOCK_CLASSES = 1024
 
@@ -52,7 +53,7 @@ _SEEDS = mix64(np.arange(1, MINHASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779
 _BINS = np.arange(64 * SKETCH_WORDS, dtype=np.uint64) << np.uint64(64 - int(math.log2(64 * SKETCH_WORDS)))
 
 SKETCH = "struct<" + ", ".join(f"{side}{i}: long" for side in "vp" for i in range(SKETCH_WORDS)) + ">"
-SIGNATURES = f"doc_id long, n_shingles long, digest binary, a array<long>, b array<long>, sketch {SKETCH}"
+SIGNATURES = f"doc_id long, n_shingles long, digest binary, a array<long>, b array<long>, marks array<int>, sketch {SKETCH}"
 
 
 def _sketch(shingles: np.ndarray) -> dict[str, int]:
@@ -68,12 +69,13 @@ def _sketch(shingles: np.ndarray) -> dict[str, int]:
 def _signature(shingles: np.ndarray) -> tuple:
     """Size, digest, both key collections and sketch of one shingle set."""
     if not len(shingles):
-        return 0, b"", [], [], None
+        return 0, b"", [], [], [], None
     # Shingle hashes are mixed already, so an odd factor gives a new order.
     least = mix64(np.array([(shingles * seed).min() for seed in _SEEDS])) >> np.uint64(32)
     keys = (least[0::2] << np.uint64(32) | least[1::2]).view(np.int64)
     digest = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-    return len(shingles), digest, keys[:COLLECTION].tolist(), keys[COLLECTION:].tolist(), _sketch(shingles)
+    marks = mix64(keys.view(np.uint64)).view(np.int32)[::2].tolist()  # short, to tell whether two keys are equal
+    return len(shingles), digest, keys[:COLLECTION].tolist(), keys[COLLECTION:].tolist(), marks, _sketch(shingles)
 
 
 def signatures(docs: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def signatures(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [_signature(s) for s in shingle_sets(batch["text"], SHINGLE_WORDS)]
-            out = pd.DataFrame(found, columns=["n_shingles", "digest", "a", "b", "sketch"])
+            out = pd.DataFrame(found, columns=["n_shingles", "digest", "a", "b", "marks", "sketch"])
             out.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
             yield out
 
@@ -158,9 +160,9 @@ def _possible(one: Column, other: Column, percent: int) -> Column:
 
 
 def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``members`` (key, own) with the present group of each class in ``own``."""
+    """``members`` with the present group of each class in ``own``."""
     return members.join(groups, F.col("own.id") == F.col("node"), "left").select(
-        "key", F.col("own").withField("group", F.coalesce("component", "own.id")).alias("own")
+        "key", "i", "j", F.col("own").withField("group", F.coalesce("component", "own.id")).alias("own")
     )
 
 
@@ -173,6 +175,17 @@ def _pair(one: Column, other: Column) -> list[Column]:
     ]
 
 
+def _first_shared(one: Column, other: Column) -> Column:
+    """Whether two classes share no hash before places ``i`` and ``j``. Each pair
+    is taken under its first shared key only."""
+    earlier = [
+        (F.lit(place % COLLECTION) < F.col("i" if place < COLLECTION else "j"))
+        & (one["marks"][place] == other["marks"][place])
+        for place in range(2 * COLLECTION)
+    ]
+    return ~reduce(Column.__or__, earlier)
+
+
 def _closest(pairs: DataFrame) -> DataFrame:
     """Of the pairs between the same two groups, the most similar ones."""
     closest = Window.partitionBy("g", "h").orderBy("differences", "hub", "id")
@@ -217,19 +230,19 @@ def _untested(members: DataFrame, groups: DataFrame, tested: DataFrame, percent:
         return F.pmod(F.xxhash64("own.id"), F.col(count)).cast("int")
 
     left = dealt.where(F.col("own.group") != F.col("main")).select(
-        "key", F.col("own").alias("one"), block("outside").alias("i"),
-        F.explode(F.sequence(F.lit(0), F.col("inside") - 1)).alias("j"),
+        "key", "i", "j", F.col("own").alias("one"), block("outside").alias("row"),
+        F.explode(F.sequence(F.lit(0), F.col("inside") - 1)).alias("column"),
     )
     right = dealt.select(
-        "key", F.col("own").alias("other"), "main", F.explode(F.sequence(F.lit(0), F.col("outside") - 1)).alias("i"),
-        block("inside").alias("j"),
+        "key", "main", F.col("own").alias("other"), block("inside").alias("column"),
+        F.explode(F.sequence(F.lit(0), F.col("outside") - 1)).alias("row"),
     )
     one, other = F.col("one"), F.col("other")
     once = (other["group"] == F.col("main")) | (one["id"] < other["id"])
-    same = (left["key"] == right["key"]) & (left["i"] == right["i"]) & (left["j"] == right["j"])
+    same = reduce(Column.__and__, [left[c] == right[c] for c in ("key", "row", "column")])
     return (
-        left.join(right, same & once & _possible(one, other, percent))
-        .select(*_pair(one, other)).distinct()
+        left.join(right, same & once & _possible(one, other, percent) & _first_shared(one, other))
+        .select(*_pair(one, other))
         .join(tested, ["hub", "id"], "left_anti")
     )
 
@@ -241,27 +254,24 @@ def similar_links(docs: DataFrame, classes: DataFrame, percent: int = THRESHOLD_
     keyed = (
         classes.select("id", F.posexplode("a").alias("i", "left"), "b")
         .select("id", "i", "left", F.posexplode("b").alias("j", "right"))
-        .select("id", F.xxhash64("i", "left", "j", "right").alias("key"))
+        .select("id", "i", "j", F.xxhash64("i", "left", "j", "right").alias("key"))
     )
     # Most keys belong to one class; they are dropped where they are made.
     shared = scratch.save(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("key"))
-    own = classes.select(F.col("id").alias("_id"), F.struct("id", "n", "sketch").alias("own"))
+    own = classes.select(F.col("id").alias("_id"), F.struct("id", "n", "marks", "sketch").alias("own"))
     members = scratch.save(
-        possible_rows(keyed, "key", shared).join(shared, "key").join(own, F.col("id") == F.col("_id")).select("key", "own")
+        possible_rows(keyed, "key", shared).join(shared, "key").join(own, F.col("id") == F.col("_id")).select("key", "i", "j", "own")
     )
 
     pairs = tested = scratch.save(_with_hubs(members, _no_groups(docs.sparkSession), None, 0, percent))
-    links = found = scratch.save(confirm(docs, pairs, percent))
+    links = scratch.save(confirm(docs, pairs, percent))
     groups = connected_components(links, "hub", "id")
-    turn = 0
-    while not found.isEmpty():
-        turn += 1
+    for turn in range(1, HUB_TURNS):
         pairs = scratch.save(_with_hubs(members, groups, tested, turn, percent))
         if pairs.isEmpty():
             break
         tested = tested.union(pairs)
-        found = scratch.save(confirm(docs, pairs, percent))
-        links = links.union(found)
+        links = links.union(scratch.save(confirm(docs, pairs, percent)))
         groups = connected_components(links, "hub", "id")
 
     # The closest pairs first, as a link between two groups settles the others.
@@ -293,7 +303,7 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFr
     classes = scratch.save(
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(
             F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("a").alias("a"),
-            F.first("b").alias("b"), F.first("sketch").alias("sketch"),
+            F.first("b").alias("b"), F.first("marks").alias("marks"), F.first("sketch").alias("sketch"),
         )
     )
     copies = signed.where("n_shingles > 0").select("doc_id", "digest").join(
