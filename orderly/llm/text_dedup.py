@@ -74,7 +74,8 @@ def _signature(shingles: np.ndarray) -> tuple:
     least = mix64(np.array([(shingles * seed).min() for seed in _SEEDS])) >> np.uint64(32)
     keys = (least[0::2] << np.uint64(32) | least[1::2]).view(np.int64)
     digest = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-    marks = mix64(keys.view(np.uint64)).view(np.int32)[::2].tolist()  # short, to tell whether two keys are equal
+    # Short names of the hashes and their places, to tell which ones two sets share.
+    marks = mix64(keys.view(np.uint64) + np.arange(len(keys), dtype=np.uint64)).view(np.int32)[::2].tolist()
     return len(shingles), digest, keys[:COLLECTION].tolist(), keys[COLLECTION:].tolist(), marks, _sketch(shingles)
 
 
@@ -162,7 +163,7 @@ def _possible(one: Column, other: Column, percent: int) -> Column:
 def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
     """``members`` with the present group of each class in ``own``."""
     return members.join(groups, F.col("own.id") == F.col("node"), "left").select(
-        "key", "i", "j", F.col("own").withField("group", F.coalesce("component", "own.id")).alias("own")
+        "key", "earlier", F.col("own").withField("group", F.coalesce("component", "own.id")).alias("own")
     )
 
 
@@ -175,17 +176,6 @@ def _pair(one: Column, other: Column) -> list[Column]:
     ]
 
 
-def _first_shared(one: Column, other: Column) -> Column:
-    """Whether two classes share no hash before places ``i`` and ``j``. Each pair
-    is taken under its first shared key only."""
-    earlier = [
-        (F.lit(place % COLLECTION) < F.col("i" if place < COLLECTION else "j"))
-        & (one["marks"][place] == other["marks"][place])
-        for place in range(2 * COLLECTION)
-    ]
-    return ~reduce(Column.__or__, earlier)
-
-
 def _closest(pairs: DataFrame) -> DataFrame:
     """Of the pairs between the same two groups, the most similar ones."""
     closest = Window.partitionBy("g", "h").orderBy("differences", "hub", "id")
@@ -230,18 +220,18 @@ def _untested(members: DataFrame, groups: DataFrame, tested: DataFrame, percent:
         return F.pmod(F.xxhash64("own.id"), F.col(count)).cast("int")
 
     left = dealt.where(F.col("own.group") != F.col("main")).select(
-        "key", "i", "j", F.col("own").alias("one"), block("outside").alias("row"),
+        "key", "earlier", F.col("own").alias("one"), block("outside").alias("row"),
         F.explode(F.sequence(F.lit(0), F.col("inside") - 1)).alias("column"),
     )
     right = dealt.select(
-        "key", "main", F.col("own").alias("other"), block("inside").alias("column"),
+        "key", "main", F.col("earlier").alias("marks"), F.col("own").alias("other"), block("inside").alias("column"),
         F.explode(F.sequence(F.lit(0), F.col("outside") - 1)).alias("row"),
     )
     one, other = F.col("one"), F.col("other")
     once = (other["group"] == F.col("main")) | (one["id"] < other["id"])
     same = reduce(Column.__and__, [left[c] == right[c] for c in ("key", "row", "column")])
     return (
-        left.join(right, same & once & _possible(one, other, percent) & _first_shared(one, other))
+        left.join(right, same & once & _possible(one, other, percent) & ~F.arrays_overlap("earlier", "marks"))
         .select(*_pair(one, other))
         .join(tested, ["hub", "id"], "left_anti")
     )
@@ -258,9 +248,12 @@ def similar_links(docs: DataFrame, classes: DataFrame, percent: int = THRESHOLD_
     )
     # Most keys belong to one class; they are dropped where they are made.
     shared = scratch.save(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("key"))
-    own = classes.select(F.col("id").alias("_id"), F.struct("id", "n", "marks", "sketch").alias("own"))
+    own = classes.select(F.col("id").alias("_id"), "marks", F.struct("id", "n", "sketch").alias("own"))
+    # Two classes that share an earlier hash too have met under another key.
+    earlier = F.concat(F.slice("marks", 1, F.col("i")), F.slice("marks", 1 + COLLECTION, F.col("j"))).alias("earlier")
     members = scratch.save(
-        possible_rows(keyed, "key", shared).join(shared, "key").join(own, F.col("id") == F.col("_id")).select("key", "i", "j", "own")
+        possible_rows(keyed, "key", shared).join(shared, "key").join(own, F.col("id") == F.col("_id"))
+        .select("key", earlier, "own")
     )
 
     pairs = tested = scratch.save(_with_hubs(members, _no_groups(docs.sparkSession), None, 0, percent))
