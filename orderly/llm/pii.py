@@ -15,6 +15,8 @@ time linear in the text, also in very long words or digit runs.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,7 +96,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 def added_spans(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Spans that need a check sum over letters or a context word, where no
-    known span lies."""
+    known span (sorted by start) lies."""
     found = []
     for m in _IBAN.finditer(text):
         code = m.group().replace(" ", "")
@@ -110,7 +112,10 @@ def added_spans(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str,
                 found.append((kind, *m.span()))
     if not found:
         return found
-    return [s for s in found if not any(s[1] < e and b < s[2] for _, b, e in known)]
+    # Of the known spans that start before a new one ends, the farthest end decides.
+    starts, ends = [b for _, b, _ in known], list(accumulate((e for _, _, e in known), max))
+    before = [bisect_left(starts, end) for _, _, end in found]
+    return [s for s, n in zip(found, before) if not n or ends[n - 1] <= s[1]]
 
 
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:
