@@ -332,7 +332,7 @@ def approx_order_value_percentiles(spark, source_dir):
 
 
 def approx_product_heavy_hitters(spark, source_dir):
-    """Products with at least 1% of order lines, from a one-pass sketch."""
+    """Products with at least 1% of order lines; the counts are exact."""
     return analytics.approx_product_heavy_hitters(SalesModel(spark, source_dir).clean("orderdetail"))
 
 

@@ -8,7 +8,7 @@ sequence value resolve to the greatest struct of the tie columns (NULL
 lowest), so the result depends neither on arrival order nor on batch
 boundaries, and recomputing from (old history + new rows) equals
 recomputing from all rows -- which is what the incremental maintenance in
-``orderly.streaming.upserts`` relies on.
+``orderly.streaming.changes`` relies on.
 
 The "next value within a key" step is skew-safe: rows are ordered within
 (key, time bucket) groups, and only the small per-bucket summary is ordered

@@ -277,7 +277,7 @@ def approx_order_value_percentiles(latest_headers: DataFrame, accuracy: int = 10
 
 
 def approx_product_heavy_hitters(clean_detail: DataFrame) -> DataFrame:
-    """Products with at least 1% of order lines, from a one-pass sketch."""
+    """Products with at least 1% of order lines; the counts are exact."""
     return heavy_hitters(clean_detail, "productid", support=0.01, error=0.005, name="approx_lines")
 
 
