@@ -24,6 +24,8 @@ from orderly.operators.ranking import global_row_number
 from orderly.sources.scratch import Scratch
 
 CELLS = 1 << 12
+# A source is full when it misses its target by no more than this share of its words.
+CLOSE = 1e-3
 WEIGHTS = (3.0, 1.0, 2.0)
 TOTAL_SHARE = 1.5
 MAX_EPOCHS = 2.0
@@ -66,15 +68,53 @@ def _draw(seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "id", "size"), F.lit(CELLS)).cast("int")
 
 
+def _drawn(seed: int) -> Column:
+    """Whether one of the source's ``draws`` takes the text: it lies in the
+    draw's cells and is no longer than what was missing at that time."""
+    return F.exists("draws", lambda d: _draw(seed).between(d["first"], d["last"]) & (F.col("size") <= d["longest"]))
+
+
+def _with_source(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their source's only row in ``plan``."""
+    return rows.join(plan.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
+
+
+def _fill(sizes: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+    """Draw texts cell by cell into every source's ``gap`` until a cell does
+    not fit. Texts longer than the gap are passed over, so that a single long
+    one does not end the draw."""
+    running = Window.partitionBy("source").orderBy("cell")
+    cells = (
+        _with_source(sizes.where("size > 0"), plan.where("open").select("source", "gap", "next"))
+        .where((F.col("size") <= F.col("gap")) & (_draw(seed) >= F.col("next")))
+        .groupBy("source", "gap", _draw(seed).alias("cell")).agg(F.sum("size").alias("size"))
+        .withColumn("upto", F.sum("size").over(running))
+    )
+    fits = F.col("upto") <= F.col("gap")
+    filled = cells.groupBy("source").agg(
+        F.max(F.when(fits, F.col("cell"))).alias("last"), F.max(F.when(fits, F.col("upto"))).alias("filled"),
+        F.min("cell").alias("cell"),
+    )
+    draw = F.struct(F.col("next").alias("first"), "last", F.col("gap").alias("longest"))
+    left = F.col("gap") - F.coalesce("filled", F.lit(0))
+    return plan.join(filled.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")), "left").select(
+        "source", "source_size", "target", "whole", "but",
+        F.when(F.col("last").isNull(), F.col("draws")).otherwise(F.array_append("draws", draw)).alias("draws"),
+        (F.coalesce("last", "cell", F.col("next") - 1) + 1).alias("next"), left.alias("gap"),
+        (F.col("cell").isNotNull() & (left > CLOSE * F.col("source_size"))).alias("open"),
+    )
+
+
 def plan_mix(sizes: DataFrame, weights: DataFrame, total_share: float, max_epochs: float,
              seed: int = 17) -> DataFrame:
     """One row per source: its size, its target, how often every text is taken
-    (``whole``) and which texts are taken once more: those drawn below
-    ``below``, plus a few single ones (``extra``) that fill the rest; or, with
-    ``but``, all except these.
+    (``whole``) and which texts are taken once more: those of its ``draws``,
+    plus a few single ones (``extra``) that fill the rest; or, with ``but``,
+    all except these.
 
     ``sizes`` has columns source, id, size. The row count is the number of
-    sources, whatever the number of texts.
+    sources, whatever the number of texts. Rows repeated under one id are
+    taken or left together.
     """
     scratch = Scratch(sizes.sparkSession, "mix")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -95,28 +135,22 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, total_share: float, max_epoch
         "rest", F.when(F.col("but"), F.col("source_size") - F.col("rest")).otherwise(F.col("rest"))
     )
 
-    # Texts in drawn order, as far as they fit: at most CELLS sums per source.
-    cells = sizes.groupBy("source", _draw(seed).alias("cell")).agg(F.sum("size").alias("size"))
-    running = Window.partitionBy("source").orderBy("cell")
-    fitting = (
-        cells.withColumn("upto", F.sum("size").over(running))
-        .join(targets.select(F.col("source").alias("_s"), "rest"), F.col("source").eqNullSafe(F.col("_s")))
-        .where(F.col("upto") <= F.col("rest"))
-        .groupBy("source").agg(F.max("cell").alias("last"), F.max("upto").alias("filled"))
-    )
-    plan = scratch.save(
-        targets.join(fitting.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")), "left")
-        .select("source", "source_size", "target", "whole", "but",
-                (F.coalesce("last", F.lit(-1)) + 1).alias("below"),
-                (F.col("rest") - F.coalesce("filled", F.lit(0))).alias("gap"))
-    )
+    plan = scratch.save(targets.select(
+        "source", "source_size", "target", "whole", "but",
+        F.expr("cast(array() AS array<struct<first: int, last: int, longest: double>>)").alias("draws"),
+        F.lit(0).alias("next"), F.col("rest").alias("gap"), (F.col("rest") > 0).alias("open"),
+    ))
+    while not plan.where("open").isEmpty():
+        plan = scratch.save(_fill(sizes, plan, seed))
+
     # One candidate per narrow size class fills the gap, largest first.
-    step = F.floor(F.log2("size") * 8)
     spare = (
-        sizes.join(plan.select(F.col("source").alias("_s"), "below", "gap"), F.col("source").eqNullSafe(F.col("_s")))
-        .where((F.col("size") > 0) & (F.col("size") <= F.col("gap")) & (_draw(seed) >= F.col("below")))
-        .groupBy("source", step.alias("step"))
-        .agg(F.min_by(F.struct("size", "id"), F.struct(_draw(seed), "id", "size")).alias("text"))
+        _with_source(sizes.where("size > 0"), plan.select("source", "gap", "draws"))
+        .where((F.col("size") <= F.col("gap")) & ~_drawn(seed))
+        .groupBy("source", "gap", "id", "size").agg(F.sum("size").alias("all"))
+        .where(F.col("all") <= F.col("gap"))
+        .groupBy("source", F.floor(F.log2("all") * 8).alias("step"))
+        .agg(F.min_by(F.struct(F.col("all").alias("size"), "id"), F.struct(_draw(seed), "id", "size")).alias("text"))
         .groupBy("source").agg(F.sort_array(F.collect_list("text"), asc=False).alias("texts"))
     )
     filled = (
@@ -128,7 +162,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, total_share: float, max_epoch
         ))
     )
     return scratch.save(filled.select(
-        "source", "source_size", "target", "whole", "but", "below",
+        "source", "source_size", "target", "whole", "but", "draws",
         F.coalesce("extra", F.expr("cast(array() AS array<bigint>)")).alias("extra"),
     ))
 
@@ -136,7 +170,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, total_share: float, max_epoch
 def apply_mix(texts: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
     """Add ``source_size``, ``target`` and ``epochs`` (how often the mix takes
     the text) to rows that have source, id and size."""
-    chosen = (_draw(seed) < F.col("below")) | F.coalesce(F.array_contains("extra", F.col("id")), F.lit(False))
+    chosen = _drawn(seed) | F.coalesce(F.array_contains("extra", F.col("id")), F.lit(False))
     columns = [F.col(f"t.{c}") for c in texts.columns]
     return (
         texts.alias("t")

@@ -50,6 +50,39 @@ def test_mix_reaches_its_targets(spark):
         assert target <= 2 * size + 1e-6 and abs(taken - target) <= max(2, 0.02 * target)
 
 
+def water_filling(sizes, weights, total, most):
+    """Targets by plain bisection on the level that all sources share."""
+    low, high = 0.0, 1e9
+    for _ in range(200):
+        level = (low + high) / 2
+        if sum(min(most * sizes[s], level * weights[s]) for s in sizes) < total:
+            low = level
+        else:
+            high = level
+    return {s: min(most * sizes[s], low * weights[s]) for s in sizes}
+
+
+def test_mix_with_a_very_long_text_and_repeated_rows(spark):
+    rng = random.Random(31)
+    texts = ["w " * 44_000] + [invented(rng, rng.randint(50, 150)) for _ in range(1200)]
+    docs = documents(spark, texts, ["a"]).withColumn("source", F.when(F.col("doc_id") % 3 == 0, "a").otherwise("b"))
+    docs = docs.union(docs.where("doc_id IN (3, 4)"))
+    sizes = mixing.measured(docs)
+    weights = mixing.cyclic_weights(sizes.select("source").distinct())
+    for share in (0.3, 0.9, 1.3, 1.5, 1.8):
+        rows = mixing.apply_mix(sizes, mixing.plan_mix(sizes, weights, share, 2.0)).collect()
+        assert len(rows) == len(texts) + 2
+        own = {s: sum(r["size"] for r in rows if r.source == s) for s in "ab"}
+        targets = water_filling(own, {"a": 3.0, "b": 1.0}, share * sum(own.values()), 2.0)
+        for source, target in targets.items():
+            of = [r for r in rows if r.source == source]
+            assert of[0].target == pytest.approx(target, rel=1e-6) and of[0].source_size == own[source]
+            # All that fits beside the long text: the others hold less than half of its source.
+            taken, long = sum(r["size"] * r.epochs for r in of), max(r["size"] for r in of)
+            others = own[source] - long
+            assert abs(taken - target) <= (0.01 * target if source == "b" else max(0.01 * target, long - others)), share
+
+
 def test_mix_of_nothing(spark):
     empty = documents(spark, ["x"]).where("false")
     assert mixing.mix_documents(empty).count() == 0
@@ -319,6 +352,65 @@ def test_text_shared_by_a_few_pages_stays(spark):
     assert found == {i: f"{h}\n\n{b}" for i, (h, b) in enumerate(zip(heads, bodies))}
 
 
+def page_texts(spark, pages):
+    rows = [(i, f"http://h.example/{i}", page) for i, page in enumerate(pages)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in html_text.main_text(frame).collect()}
+    return [found[i] for i in range(len(pages))]
+
+
+def test_names_made_from_headings_lose_no_text(spark):
+    pages = [
+        '<article><div class="article-header">Headline</div><h2 id="related-work">Related work</h2><p>Others did.</p>'
+        '<section id="social-impact"><h3>Impact</h3><p>Large.</p></section>'
+        '<div class="reader-comments"><p>First!</p></div><ul id="share-buttons"><li>Post it</ul></article>',
+        "<article title=it's><p class=don't>Whole text</p><p title='a id=ads'>stays</p></article>",
+        "<article><p>Teaser</p></article><div><p>The story itself stands outside of it.</p></div>",
+        '<body class="has-sidebar"><article class="post comments-open"><p>Text</p></article><div class="sidebar">Side</div>',
+    ]
+    assert page_texts(spark, pages) == [
+        "Headline\n\nRelated work\n\nOthers did.\n\nImpact\n\nLarge.", "Whole text\n\nstays",
+        "Teaser\n\nThe story itself stands outside of it.", "Text",
+    ]
+
+
+def test_repeats_confirm_a_hint_inside_an_article(spark):
+    rng = random.Random(23)
+    offer, quoted = invented(rng, 20), invented(rng, 20)
+    bodies = [invented(rng, 30) for _ in range(5)]
+    pages = [f'<article><p>{b}</p><p>{quoted}</p><div class="promo-summer">{offer}</div></article>' for b in bodies]
+    assert page_texts(spark, pages) == [f"{b}\n\n{quoted}" for b in bodies]
+
+
+def test_runs_equal_a_search_for_repeated_substrings(spark):
+    rng = random.Random(29)
+    shared = [invented(rng, n).split() for n in (7, 8, 15, 40)]
+    pages = []
+    for i in range(12):
+        words = invented(rng, 10).split()
+        for run in shared:
+            if rng.random() < 0.6:
+                words += run[rng.randint(0, 2):] + invented(rng, rng.randint(1, 6)).split()
+        pages.append(words)
+    places = {}
+    for i, words in enumerate(pages):
+        for start in range(len(words) - html_text.RUN_TOKENS + 1):
+            places.setdefault(tuple(words[start : start + html_text.RUN_TOKENS]), set()).add(i)
+    expected = []
+    for words in pages:
+        covered = set()
+        for start in range(len(words) - html_text.RUN_TOKENS + 1):
+            if len(places[tuple(words[start : start + html_text.RUN_TOKENS])]) >= html_text.LEAST_PAGES:
+                covered |= set(range(start, start + html_text.RUN_TOKENS))
+        expected.append(" ".join(w for i, w in enumerate(words) if i not in covered))
+    assert page_texts(spark, [f"<div>{' '.join(words)}</div>" for words in pages]) == expected
+    assert any(len(e.split()) < len(words) for e, words in zip(expected, pages))
+
+
+def test_no_pages_no_texts(spark):
+    assert html_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 # -- chats -----------------------------------------------------------------------
 
 def test_formats_are_read_back(spark):
