@@ -4,13 +4,13 @@ Alternating star contraction: every node hands its least neighbour to its
 larger neighbours, then to its smaller ones. Each step replaces edges by
 edges to smaller nodes of the same component, until every component is a
 star around its least node. A chain of n nodes shrinks by a constant factor
-per round, so the number of rounds grows with log(n), and the loop runs
-until nothing changes.
+per round, so the number of rounds grows with log(n), and the loop ends as
+soon as only stars are left.
 
 Least neighbours are grouped minima (combined map-side) joined back by
 equality, so a node with very many neighbours is never collected into one
 group. Each round is written to the shared folder and the one before it is
-deleted; only a count and a checksum reach Spark's driver.
+deleted; only whether stars are all that is left reaches Spark's driver.
 """
 
 from __future__ import annotations
@@ -39,6 +39,15 @@ def _to_smaller(edges: DataFrame) -> DataFrame:
     return least.select("u", "v").union(rest).distinct()
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour or only larger ones."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("v", F.lit(0), F.lit(1))
+    )
+    roles = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return roles.where("up + down > 1 AND up > 0").isEmpty()
+
+
 def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """``(node, component)`` for every node that an edge connects to another
     one; ``component`` is the least node id in reach. Edges with a null end
@@ -49,14 +58,7 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
         .select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
         .distinct()
     )
-    state = None
-    while True:
-        found = current.agg(
-            F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))
-        ).first()
-        if tuple(found) == state or found[0] == 0:
-            break
-        state = tuple(found)
+    while not _only_stars(current):
         current = scratch.save(_to_smaller(_to_larger(current)))
         scratch.drop_before_last()
     centres = current.select(F.col("v").alias("node")).distinct()
