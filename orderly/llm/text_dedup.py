@@ -44,7 +44,7 @@ MINHASHES = 2 * COLLECTION * HASHES_PER_KEY
 SKETCH_WORDS = 4
 SKETCH_DEVIATIONS = 6.0
 COMPARISONS_PER_TASK = 500
-HUB_TURNS = 3
+HUB_TURNS = 2
 TESTS_PER_TURN = 16
 BLOCK_CLASSES = 1024
 
@@ -237,9 +237,9 @@ def _untested(members: DataFrame, groups: DataFrame, tested: DataFrame, percent:
     )
 
 
-def similar_links(docs: DataFrame, classes: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
-    """Confirmed links that connect every group of near duplicates, between
-    ``classes`` (id, n, a, b, sketch)."""
+def similar_groups(docs: DataFrame, classes: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
+    """Groups of near duplicates among ``classes`` (id, n, a, b, marks, sketch):
+    ``node`` and ``component``, its least id, for every class that links."""
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     keyed = (
         classes.select("id", F.posexplode("a").alias("i", "left"), "b")
@@ -275,7 +275,7 @@ def similar_links(docs: DataFrame, classes: DataFrame, percent: int = THRESHOLD_
         tested = tested.union(pairs)
         links = links.union(scratch.save(confirm(docs, pairs, percent)))
         groups = connected_components(links, "hub", "id")
-    return links
+    return groups
 
 
 def _no_groups(spark: SparkSession) -> DataFrame:
@@ -299,14 +299,14 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFr
             F.first("b").alias("b"), F.first("marks").alias("marks"), F.first("sketch").alias("sketch"),
         )
     )
-    copies = signed.where("n_shingles > 0").select("doc_id", "digest").join(
-        classes.select("digest", "id"), "digest"
-    ).where("doc_id != id").select(F.col("id").alias("hub"), F.col("doc_id").alias("id"))
-    groups = connected_components(similar_links(docs, classes, percent).union(copies), "hub", "id")
+    # A class goes by its least id, so the least class of a group has the group's least id.
+    groups = classes.select("digest", "id").join(
+        similar_groups(docs, classes, percent), F.col("id") == F.col("node"), "left"
+    ).select("digest", F.coalesce("component", "id").alias("component"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (
-        signed.select("doc_id", "n_shingles")
-        .join(groups, F.col("doc_id") == F.col("node"), "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+        signed.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left")
+        .select("doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 
