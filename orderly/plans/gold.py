@@ -5,11 +5,10 @@ recomputed), quantity the sum of ``orderqty`` and orders the exact number
 of distinct ``salesorderid``; ``totaldue`` repeats on every line of an
 order and is never summed.
 
-Where a join multiplies fact lines (customer versions, several addresses,
-product versions), the fact is first reduced to one row per
-(join key, order) so the shuffle into the join carries orders, not lines;
-distinct order counts stay exact because the order id survives the
-reduction.
+Where a join multiplies fact lines (customer versions, several addresses),
+the fact is first reduced to one row per (join key, order) so the shuffle
+into the join carries orders, not lines; distinct order counts stay exact
+because the order id survives the reduction.
 """
 
 from __future__ import annotations
@@ -185,16 +184,22 @@ def revenue_by_region_rollup(fact: DataFrame, regions: DataFrame) -> DataFrame:
     return rolled.select(level.alias("level"), *REGION, "total_revenue", "total_orders")
 
 
+def with_category(fact: DataFrame, categories: DataFrame) -> DataFrame:
+    """Fact lines with each ``productcategoryid`` and ``category_name`` of
+    their product. Lines are not summed per (product, order) first: an order
+    rarely has a product twice, so that would only keep all of them in memory
+    once more."""
+    dim = categories.select(F.col("productid").alias("__p_id"), "productcategoryid", "category_name")
+    return fact.join(dim, fact["productid"] == F.col("__p_id"), "left")
+
+
 def sales_by_category(fact: DataFrame, product_dim: DataFrame) -> DataFrame:
     """Fact lines joined to every product_dim row of their product (price
     versions and renamed categories repeat lines), summed by direct
     category id and name; unknown products form the NULL group."""
-    dim = product_dim.select(F.col("productid").alias("__p_id"), "productcategoryid", "category_name")
-    orders_ = per_order(fact, "productid")
-    joined = orders_.join(dim, orders_["productid"] == F.col("__p_id"), "left")
-    return joined.groupBy("productcategoryid", "category_name").agg(
-        F.sum("rev").cast(MONEY).alias("category_revenue"),
-        F.sum("qty").cast("bigint").alias("total_quantity_sold"),
+    return with_category(fact, product_dim).groupBy("productcategoryid", "category_name").agg(
+        revenue().alias("category_revenue"),
+        quantity().alias("total_quantity_sold"),
         orders().alias("total_orders"),
     )
 

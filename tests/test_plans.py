@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from orderly.jobs import batch
 from orderly.jobs.model import SalesModel
+from orderly.plans import analytics, gold
 
 from conftest import data_dir
 
@@ -58,3 +59,24 @@ def test_filters_and_columns_reach_the_scan(spark):
 def test_latest_rows_need_one_shuffle(spark):
     plan = plan_of(batch.latest_order_revision(spark, data_dir("sf0.001")))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def lines_and_products(spark):
+    lines = spark.sql("""SELECT id % 5 AS salesorderid, id AS productid, timestamp '2025-01-01' AS orderdate,
+        CAST(2 AS decimal(19,4)) AS linetotal, 1 AS orderqty FROM range(10)""")
+    products = spark.sql("""SELECT id AS productid, CAST(id % 2 AS int) AS productcategoryid,
+        concat('c', id % 2) AS category_name FROM range(9)""")
+    return lines, products
+
+
+def aggregations(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [")
+
+
+def test_sales_by_category_keeps_lines_in_one_aggregation(spark):
+    lines, products = lines_and_products(spark)
+    found = gold.sales_by_category(lines, products)
+    assert aggregations(found) == 1
+    assert sorted((tuple(r)[1:] for r in found.collect()), key=str) == [
+        ('c0', 10, 5, 5), ('c1', 8, 4, 4), (None, 2, 1, 1)
+    ]
