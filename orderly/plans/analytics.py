@@ -16,19 +16,16 @@ from orderly.operators.hierarchy import walk_to_root
 from orderly.operators.history import as_of_join, versions_as_of
 from orderly.operators.ranking import ntile_scores
 from orderly.operators.sketches import heavy_hitters
-from orderly.plans.gold import MONEY, average, orders, per_order, revenue
+from orderly.plans.gold import MONEY, average, orders, per_order, quantity, revenue, with_category
 
 
 def monthly_revenue_by_category(fact: DataFrame, product_dim: DataFrame) -> DataFrame:
     """Per UTC month and direct category (fact joined to every product_dim
     row of the product, as in sales by category)."""
     monthly = fact.withColumn("order_month", utc_month(F.col("orderdate")))
-    orders_ = per_order(monthly, "order_month", "productid")
-    dim = product_dim.select(F.col("productid").alias("__p_id"), "productcategoryid", "category_name")
-    joined = orders_.join(dim, orders_["productid"] == F.col("__p_id"), "left")
-    return joined.groupBy("order_month", "productcategoryid", "category_name").agg(
-        F.sum("rev").cast(MONEY).alias("revenue"),
-        F.sum("qty").cast("bigint").alias("quantity"),
+    return with_category(monthly, product_dim).groupBy("order_month", "productcategoryid", "category_name").agg(
+        revenue().alias("revenue"),
+        quantity().alias("quantity"),
         orders().alias("orders"),
     )
 
