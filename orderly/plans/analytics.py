@@ -326,11 +326,8 @@ def current_product_categories(clean_product: DataFrame, clean_category: DataFra
 def category_revenue_latest(fact_latest: DataFrame, categories: DataFrame) -> DataFrame:
     """Revenue per current category: one category per product, so the
     totals add up exactly to the revision-free fact's revenue."""
-    orders_ = per_order(fact_latest, "productid")
-    c = categories.withColumnRenamed("productid", "__p_id")
-    joined = orders_.join(c, orders_["productid"] == F.col("__p_id"), "left")
-    return joined.groupBy("productcategoryid", "category_name").agg(
-        F.sum("rev").cast(MONEY).alias("revenue"),
-        F.sum("qty").cast("bigint").alias("quantity"),
+    return with_category(fact_latest, categories).groupBy("productcategoryid", "category_name").agg(
+        revenue().alias("revenue"),
+        quantity().alias("quantity"),
         orders().alias("orders"),
     )

@@ -89,3 +89,12 @@ def test_monthly_revenue_by_category_keeps_lines_in_one_aggregation(spark):
     assert sorted((tuple(r)[2:] for r in found.collect()), key=str) == [
         ('c0', 10, 5, 5), ('c1', 8, 4, 4), (None, 2, 1, 1)
     ]
+
+
+def test_category_revenue_latest_keeps_lines_in_one_aggregation(spark):
+    lines, products = lines_and_products(spark)
+    found = analytics.category_revenue_latest(lines, products)
+    assert aggregations(found) == 1
+    assert sorted((tuple(r)[1:] for r in found.collect()), key=str) == [
+        ('c0', 10, 5, 5), ('c1', 8, 4, 4), (None, 2, 1, 1)
+    ]
