@@ -16,7 +16,7 @@ from orderly.operators.hierarchy import walk_to_root
 from orderly.operators.history import as_of_join, versions_as_of
 from orderly.operators.ranking import ntile_scores
 from orderly.operators.sketches import heavy_hitters
-from orderly.plans.gold import MONEY, average, orders, per_order, quantity, revenue, with_category
+from orderly.plans.gold import average, orders, quantity, revenue, with_category
 
 
 def monthly_revenue_by_category(fact: DataFrame, product_dim: DataFrame) -> DataFrame:
@@ -228,11 +228,8 @@ def revenue_by_top_category(fact_latest: DataFrame, product_dim: DataFrame, path
         .select(F.col("productid").alias("__p_id"), F.col("root_id").cast("int").alias("root_category_id"))
         .distinct()
     )
-    orders_ = per_order(fact_latest, "productid")
-    joined = orders_.join(product_roots, orders_["productid"] == F.col("__p_id"), "left")
-    return joined.groupBy("root_category_id").agg(
-        F.sum("rev").cast(MONEY).alias("revenue"), orders().alias("orders")
-    )
+    joined = fact_latest.join(product_roots, fact_latest["productid"] == F.col("__p_id"), "left")
+    return joined.groupBy("root_category_id").agg(revenue().alias("revenue"), orders().alias("orders"))
 
 
 def shared_address_households(clean_bridge: DataFrame) -> DataFrame:

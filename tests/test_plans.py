@@ -98,3 +98,11 @@ def test_category_revenue_latest_keeps_lines_in_one_aggregation(spark):
     assert sorted((tuple(r)[1:] for r in found.collect()), key=str) == [
         ('c0', 10, 5, 5), ('c1', 8, 4, 4), (None, 2, 1, 1)
     ]
+
+
+def test_revenue_by_top_category_keeps_lines_in_one_aggregation(spark):
+    lines, products = lines_and_products(spark)
+    paths = spark.sql("SELECT CAST(id AS int) AS productcategoryid, 7 AS root_id FROM range(2)")
+    found = analytics.revenue_by_top_category(lines, products, paths)
+    assert aggregations(found) == 2  # one of them for the products
+    assert sorted(map(tuple, found.collect()), key=str) == [(7, 18, 5), (None, 2, 1)]
