@@ -229,10 +229,13 @@ def order_product_fact_latest(
     extra_line_columns: Sequence[str] = (),
 ) -> DataFrame:
     """The narrow fact without revision double counting: latest header per
-    order joined to one row per order line."""
+    order joined to one row per order line. Only columns that the fact has or
+    that tell which row is latest are shuffled."""
+    header = dict.fromkeys([*HEADER_FACT_COLUMNS, *extra_header_columns, "revisionnumber", "modifieddate", "rowguid"])
+    line = dict.fromkeys([*LINE_FACT_COLUMNS, *extra_line_columns, "salesorderdetailid", "modifieddate", "rowguid"])
     return order_product_fact(
-        latest_order_revision(clean_header),
-        latest_order_lines(clean_detail),
+        latest_order_revision(clean_header.select(*header)),
+        latest_order_lines(clean_detail.select(*line)),
         extra_header_columns=extra_header_columns,
         extra_line_columns=extra_line_columns,
     )

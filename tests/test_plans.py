@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from orderly.jobs import batch
 from orderly.jobs.model import SalesModel
-from orderly.plans import analytics, gold
+from orderly.plans import analytics, gold, silver
 
 from conftest import data_dir
 
@@ -106,3 +106,14 @@ def test_revenue_by_top_category_keeps_lines_in_one_aggregation(spark):
     found = analytics.revenue_by_top_category(lines, products, paths)
     assert aggregations(found) == 2  # one of them for the products
     assert sorted(map(tuple, found.collect()), key=str) == [(7, 18, 5), (None, 2, 1)]
+
+
+def test_latest_fact_shuffles_only_columns_it_needs(spark):
+    headers = spark.sql("""SELECT id AS salesorderid, id AS customerid, timestamp '2025-01-01' AS orderdate, 5 AS totaldue,
+        r AS revisionnumber, timestamp '2025-01-01' AS modifieddate, 'g' AS rowguid, uuid() AS comment
+        FROM range(3) CROSS JOIN (SELECT explode(sequence(1, 2)) AS r)""")
+    lines = spark.sql("""SELECT id AS salesorderid, id AS salesorderdetailid, id AS productid, 1 AS orderqty, 2 AS unitprice,
+        0 AS unitpricediscount, 2 AS linetotal, timestamp '2025-01-01' AS modifieddate, 'g' AS rowguid FROM range(3)""")
+    found = silver.order_product_fact_latest(headers, lines)
+    assert "comment" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.salesorderid for r in found.collect()) == [0, 1, 2]
