@@ -8,17 +8,21 @@ judged by the rest of their host. The token streams of the host's pages are comp
 array: suffixes that agree in their first ``RUN_TOKENS`` tokens start a long
 run, and a run on a real share of the host's pages is boilerplate. Such runs
 are cut out, and the rest of their block stays. An article found under several
-addresses counts as one page, so it is no repeat of itself.
+addresses counts as one page, so it is no repeat of itself. Text inside an article
+is compared too, but articles quote each other, so there only a run on most of the
+host's pages is cut.
 
 Only whether suffixes agree to that depth matters, so they are grouped by a
 hash of those tokens instead of sorted in full. Grouping combines map-side, so
-a host with a third of all pages is spread over all tasks.
+a host with a third of all pages is spread over all tasks. A run on most pages of
+a host is on most of them in some batch too, so only runs that are frequent in a
+batch of pages are counted over all pages.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import numpy as np
@@ -34,9 +38,10 @@ RUN_TOKENS = 8
 # A run is boilerplate from so many pages of different content and this share.
 LEAST_PAGES = 3
 PAGE_SHARE = 0.1
-# A block on so many pages and this share cannot be what a page is about.
+# Text on so many pages and this share cannot be what a page is about.
 COMMON_PAGES = 10
 COMMON_SHARE = 0.5
+PAGES_AT_A_TIME = 256
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title noscript template iframe svg math".split())
@@ -168,37 +173,67 @@ def blocks(html: str | None) -> list[tuple[int, str]]:
     return [(OPEN, text) for _, text in found]
 
 
+def _long_runs(texts: Iterable[str], in_article: Iterable[bool]) -> list[np.ndarray]:
+    """The hashes of all ``RUN_TOKENS``-token windows of each block in order,
+    with none for a shorter block or one outside the article."""
+    long = [text if sure and text.count(" ") + 1 >= RUN_TOKENS else "" for text, sure in zip(texts, in_article)]
+    return [found.view(np.int64) for found in shingles(long, RUN_TOKENS)]
+
+
+def _frequent_here(hosts: pd.Series, runs: list[np.ndarray]) -> list[np.ndarray]:
+    """The runs on at least ``COMMON_SHARE`` of a host's pages in this batch,
+    listed with the first of these pages."""
+    listed = [np.empty(0, dtype=np.int64)] * len(runs)
+    for places in hosts.reset_index(drop=True).groupby(hosts.to_numpy()).indices.values():
+        found = [runs[i] for i in places if len(runs[i])]
+        if found:
+            values, pages = np.unique(np.concatenate(found), return_counts=True)
+            listed[places[0]] = values[pages >= COMMON_SHARE * len(found)]
+    return listed
+
+
 def page_blocks(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and the page's blocks: ``texts``, whether all are
-    ``declared`` as article text, and for each that is not the hashes of its
-    ``RUN_TOKENS``-token windows in order (``runs``)."""
+    """``page_id``, ``url``, ``host`` and the page's blocks: ``texts``, whether
+    each is surely article text (``in_article``), and for each that is not the
+    hashes of its ``RUN_TOKENS``-token windows in order (``runs``). ``compared``
+    tells whether article text has such windows, and ``frequent`` lists those on
+    most of the host's pages in a batch."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [blocks(html) for html in batch["html"]]
             texts = [[text for _, text in page] for page in found]
-            declared = [bool(page) and all(kind == MAIN for kind, _ in page) for page in found]
+            in_article = [[kind == MAIN for kind, _ in page] for page in found]
             runs = [
-                [] if sure else [
+                [] if all(sure) else [
                     s.view(np.int64).tolist()
                     for s in shingles(["" if kind == MAIN else text for kind, text in page], RUN_TOKENS)
                 ]
-                for page, sure in zip(found, declared)
+                for page, sure in zip(found, in_article)
             ]
-            yield batch[["page_id", "url"]].assign(texts=texts, declared=declared, runs=runs)
-
-    return pages.select("page_id", "url", "html").mapInPandas(
-        run, "page_id long, url string, texts array<string>, declared boolean, runs array<array<long>>"
+            inside = [
+                np.unique(np.concatenate(_long_runs(*page))) if any(page[1]) else np.empty(0, dtype=np.int64)
+                for page in zip(texts, in_article)
+            ]
+            yield batch[["page_id", "url", "host"]].assign(
+                texts=texts, in_article=in_article, runs=runs, compared=[len(r) > 0 for r in inside],
+                frequent=_frequent_here(batch["host"], inside),
+            )
+
+    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
+    return pages.select("page_id", "url", host.alias("host"), "html").mapInPandas(
+        run, "page_id long, url string, host string, texts array<string>, in_article array<boolean>,"
+        " runs array<array<long>>, compared boolean, frequent array<long>"
     )
 
 
-def _contents(open_pages: DataFrame) -> DataFrame:
+def _contents(pages: DataFrame) -> DataFrame:
     """What every page is about, as ``content``: a hash of its longest block
     that is not on most pages of the host, which copies of an article share."""
-    found = open_pages.select("row", "page_id", "host", F.explode("texts").alias("text")).select(
+    found = pages.select("row", "page_id", "host", F.explode("texts").alias("text")).select(
         "row", "page_id", "host", F.length("text").alias("size"), F.xxhash64("text").alias("content")
     )
-    hosts = open_pages.groupBy("host").agg(F.count_distinct("page_id").alias("pages"))
+    hosts = pages.groupBy("host").agg(F.count_distinct("page_id").alias("pages"))
     common = (
         found.groupBy("host", "content").agg(F.count_distinct("page_id").alias("n"))
         .where(F.col("n") >= COMMON_PAGES).join(hosts, "host")
@@ -207,9 +242,51 @@ def _contents(open_pages: DataFrame) -> DataFrame:
     longest = found.join(common, ["host", "content"], "left_anti").groupBy("row").agg(
         F.max(F.struct("size", "content")).alias("longest")
     )
-    return open_pages.join(longest, "row", "left").select(
-        "row", "host", "runs", F.coalesce("longest.content", F.xxhash64("texts")).alias("content")
+    return pages.select("row", "host", "runs", F.xxhash64("texts").alias("whole")).join(longest, "row", "left").select(
+        "row", "host", "runs", F.coalesce("longest.content", "whole").alias("content")
+    )
+
+
+def _article_windows(pages: DataFrame) -> DataFrame:
+    """``row``, ``host``, ``place`` (block and token number in one) and ``hash``
+    of every ``RUN_TOKENS``-token window of article text."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), PAGES_AT_A_TIME):
+                part = batch.iloc[start : start + PAGES_AT_A_TIME]
+                runs = [_long_runs(*page) for page in zip(part["texts"], part["in_article"])]
+                sizes = [sum(map(len, page)) for page in runs]
+                places = [np.arange(len(r)) + (block << 32) for page in runs for block, r in enumerate(page)]
+                yield pd.DataFrame({
+                    "row": np.repeat(part["row"].to_numpy(), sizes), "host": np.repeat(part["host"].to_numpy(), sizes),
+                    "place": np.concatenate(places), "hash": np.concatenate([r for page in runs for r in page]),
+                })
+
+    return pages.select("row", "host", "texts", "in_article").mapInPandas(
+        run, "row long, host string, place long, hash long"
+    )
+
+
+def _article_cuts(parsed: DataFrame, scratch: Scratch) -> DataFrame:
+    """``row`` and ``place`` of the runs inside articles that are on most of the
+    host's pages, whether copies of an article count or not."""
+    frequent = scratch.save(parsed.select("host", F.explode("frequent").alias("hash")).distinct())
+    pages = parsed.where("compared").join(frequent.select("host").distinct(), "host", "left_semi")
+    contents = scratch.save(_contents(pages).select("row", "host", "content"))
+    found = scratch.save(_article_windows(pages).join(frequent, ["host", "hash"]))
+    hosts = contents.groupBy("host").agg(
+        F.count(F.lit(1)).alias("all_pages"), F.count_distinct("content").alias("all_contents")
+    )
+    common = (
+        found.join(contents.select("row", "content"), "row").groupBy("host", "hash")
+        .agg(F.count_distinct("row").alias("pages"), F.count_distinct("content").alias("contents"))
+        .where(F.col("contents") >= COMMON_PAGES).join(hosts, "host")
+        .where((F.col("pages") >= COMMON_SHARE * F.col("all_pages"))
+               & (F.col("contents") >= COMMON_SHARE * F.col("all_contents")))
+        .select("host", "hash")
     )
+    return found.join(common, ["host", "hash"]).select("row", "place")
 
 
 def _without_runs(pages: DataFrame) -> DataFrame:
@@ -241,10 +318,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     together. Pages of the same content count as one when runs are compared.
     """
     scratch = Scratch(pages.sparkSession, "pages")
-    parsed = scratch.save(page_blocks(pages).withColumn(
-        "host", F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    ).withColumn("row", F.monotonically_increasing_id()))
-    contents = scratch.save(_contents(parsed.where("NOT declared")))
+    parsed = scratch.save(page_blocks(pages).withColumn("row", F.monotonically_increasing_id()))
+    # A page without text has nothing to compare, but counts among its host's pages.
+    declared = (F.size("in_article") > 0) & F.forall("in_article", lambda sure: sure)
+    contents = scratch.save(_contents(parsed.where(~declared)))
     windows = (
         contents.select("row", "host", "content", F.posexplode("runs").alias("block", "hashes"))
         .select("row", "host", "content", "block", F.posexplode("hashes").alias("start", "hash"))
@@ -256,7 +333,10 @@ def main_text(pages: DataFrame) -> DataFrame:
         .where(F.col("n") >= PAGE_SHARE * F.col("pages")).select("host", "hash")
     )
     place = F.shiftleft(F.col("block").cast("long"), 32) + F.col("start")
-    cuts = scratch.save(windows.join(repeated, ["host", "hash"]).groupBy("row").agg(F.collect_list(place).alias("cuts")))
+    places = windows.join(repeated, ["host", "hash"]).select("row", place.alias("place"))
+    cuts = scratch.save(
+        places.union(_article_cuts(parsed, scratch)).groupBy("row").agg(F.collect_list("place").alias("cuts"))
+    )
     whole = parsed.join(cuts, "row", "left_anti").select("page_id", "url", F.array_join("texts", "\n\n").alias("text"))
     return whole.union(_without_runs(parsed.join(cuts, "row")))
 

@@ -407,6 +407,15 @@ def test_runs_equal_a_search_for_repeated_substrings(spark):
     assert any(len(e.split()) < len(words) for e, words in zip(expected, pages))
 
 
+def test_notice_inside_most_articles_of_a_host_is_cut(spark):
+    rng = random.Random(31)
+    notice, quoted, copied = invented(rng, 20), invented(rng, 20), invented(rng, 40)
+    bodies = [invented(rng, 30) + (f" {quoted}" if i < 5 else "") for i in range(14)]
+    pages = [f"<article><h2>Summary</h2><p>{b}</p><p>{notice}</p></article>" for b in bodies]
+    pages += [f"<article><p>{copied}</p></article>"] * 12  # one article under many addresses
+    assert page_texts(spark, pages) == [f"Summary\n\n{b}" for b in bodies] + [copied] * 12
+
+
 def test_no_pages_no_texts(spark):
     assert html_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
