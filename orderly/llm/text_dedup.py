@@ -42,6 +42,7 @@ COLLECTION = 8
 HASHES_PER_KEY = 2
 MINHASHES = 2 * COLLECTION * HASHES_PER_KEY
 SKETCH_WORDS = 4
+SKETCH_BITS = 64 * SKETCH_WORDS
 SKETCH_DEVIATIONS = 6.0
 COMPARISONS_PER_TASK = 500
 HUB_TURNS = 2
@@ -50,20 +51,22 @@ BLOCK_CLASSES = 1024
 
 _SEEDS = mix64(np.arange(1, MINHASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
-_BINS = np.arange(64 * SKETCH_WORDS, dtype=np.uint64) << np.uint64(64 - int(math.log2(64 * SKETCH_WORDS)))
+_BINS = np.arange(SKETCH_BITS, dtype=np.uint64) << np.uint64(64 - int(math.log2(SKETCH_BITS)))
 
-SKETCH = "struct<" + ", ".join(f"{side}{i}: long" for side in "vp" for i in range(SKETCH_WORDS)) + ">"
+SKETCH = "struct<" + ", ".join(f"{side}{i}: long" for side in "vo" for i in range(SKETCH_WORDS)) + ">"
 SIGNATURES = f"doc_id long, n_shingles long, digest binary, a array<long>, b array<long>, marks array<int>, sketch {SKETCH}"
 
 
 def _sketch(shingles: np.ndarray) -> dict[str, int]:
-    """One bit of the least hash in each of 256 equal ranges (``v``), and which
-    ranges have any (``p``). Hashes come sorted, so this needs no further ones."""
+    """One bit of the least hash in each of 256 equal ranges (``v``), and whether
+    the number of hashes in each of 256 other classes is odd (``o``). Hashes come
+    sorted, so this needs no further ones."""
     first = np.searchsorted(shingles, _BINS)
     present = first < np.append(first[1:], len(shingles))
     bits = (shingles[np.minimum(first, len(shingles) - 1)] & np.uint64(1)).astype(bool)
-    words = [np.packbits(b).view(np.int64).tolist() for b in (bits & present, present)]
-    return {f"{side}{i}": word for side, found in zip("vp", words) for i, word in enumerate(found)}
+    counts = np.bincount((shingles >> np.uint64(8) & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
+    words = [np.packbits(b).view(np.int64).tolist() for b in (bits & present, counts % 2 == 1)]
+    return {f"{side}{i}": word for side, found in zip("vo", words) for i, word in enumerate(found)}
 
 
 def _signature(shingles: np.ndarray) -> tuple:
@@ -137,27 +140,28 @@ def confirm(docs: DataFrame, pairs: DataFrame, percent: int = THRESHOLD_PERCENT)
     )
 
 
-def _differences(one: Column, other: Column) -> tuple[Column, Column]:
-    """Number of ranges that both sketches have, and of those that differ."""
-    both = [one["sketch"][f"p{i}"].bitwiseAND(other["sketch"][f"p{i}"]) for i in range(SKETCH_WORDS)]
-    changed = [
-        one["sketch"][f"v{i}"].bitwiseXOR(other["sketch"][f"v{i}"]).bitwiseAND(b) for i, b in enumerate(both)
-    ]
-    return tuple(reduce(Column.__add__, map(F.bit_count, words)) for words in (both, changed))
+def _differences(one: Column, other: Column, side: str) -> Column:
+    """Number of bits that differ between two sketches."""
+    words = [f"{side}{i}" for i in range(SKETCH_WORDS)]
+    return reduce(Column.__add__, [F.bit_count(one["sketch"][w].bitwiseXOR(other["sketch"][w])) for w in words])
 
 
 def _possible(one: Column, other: Column, percent: int) -> Column:
     """Whether two classes lie in different groups and may be similar enough.
 
-    The least hashes of a range are equal with the sets' similarity, and half of
-    the others agree in their bit. More differences than ``SKETCH_DEVIATIONS``
-    standard deviations above the mean at the threshold rule a pair out.
+    Every shingle that only one of two sets has turns one odd count, so sets never
+    differ in fewer shingles than in odd counts. This is sharp for up to some
+    hundred shingles. For larger sets the least hashes of the ranges tell more:
+    they are equal with the sets' similarity, and half of the others agree in
+    their bit. More differences than ``SKETCH_DEVIATIONS`` standard deviations
+    above the mean at the threshold rule a pair out.
     """
     sizes_fit = 100 * F.least(one["n"], other["n"]) >= percent * F.greatest(one["n"], other["n"])
+    sets_fit = (100 + percent) * _differences(one, other, "o") <= (100 - percent) * (one["n"] + other["n"])
     chance = (1 - percent / 100) / 2
-    common, changed = _differences(one, other)
-    most = common * chance + F.sqrt(common * (chance * (1 - chance))) * SKETCH_DEVIATIONS + 2
-    return (one["group"] != other["group"]) & sizes_fit & (changed <= most)
+    most = SKETCH_BITS * chance + math.sqrt(SKETCH_BITS * chance * (1 - chance)) * SKETCH_DEVIATIONS + 2
+    ranges_fit = _differences(one, other, "v") <= most
+    return (one["group"] != other["group"]) & sizes_fit & sets_fit & ranges_fit
 
 
 def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -172,7 +176,7 @@ def _pair(one: Column, other: Column) -> list[Column]:
     return [
         F.least(one["id"], other["id"]).alias("hub"), F.greatest(one["id"], other["id"]).alias("id"),
         F.least(one["group"], other["group"]).alias("g"), F.greatest(one["group"], other["group"]).alias("h"),
-        _differences(one, other)[1].alias("differences"),
+        (_differences(one, other, "v") + _differences(one, other, "o")).alias("differences"),
     ]
 
 

@@ -192,6 +192,33 @@ def test_links_among_many_near_misses(spark):
     assert found == {i: copies.get(i, i) for i in range(len(texts))}
 
 
+def test_near_misses_are_not_compared_in_full(spark, monkeypatch):
+    """Edits of one text that are all too different from each other: telling so
+    must not take a comparison of every two whole texts."""
+    rng = random.Random(34)
+    words = invented(rng, 150).split()
+    texts = []
+    for _ in range(200):
+        edited = list(words)
+        for place in rng.sample(range(5, 145, 7), 4):
+            edited[place] = invented(rng, 1) + "x"
+        texts.append(" ".join(edited))
+    compared = []
+    confirm = text_dedup.confirm
+
+    def counted(docs, pairs, percent):
+        compared.append(pairs.count())
+        return confirm(docs, pairs, percent)
+
+    monkeypatch.setattr(text_dedup, "confirm", counted)
+    found = text_dedup.near_duplicates(documents(spark, texts)).collect()
+    sets = [shingles(t) for t in texts]
+    linked = {i for i in range(len(texts)) for j in range(i)
+              if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])}
+    assert {r.doc_id for r in found if not r.kept} == linked
+    assert sum(compared) <= len(texts)
+
+
 def test_training_texts_have_no_copies_from_80_percent(spark):
     rng = random.Random(5)
     words = invented(rng, 204).split()
